@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from drillscope.jobs import feedback, integration, summary
+from drillscope.jobs import feedback, identity, integration, quality, summary, weekly
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -29,6 +29,18 @@ CASES = [
     (feedback.weak_subjects_ranked, feedback.WEAK_SUBJECTS_RANKED_SQL),
     (feedback.strong_subjects_ranked, feedback.STRONG_SUBJECTS_RANKED_SQL),
     (feedback.at_risk_learners, feedback.AT_RISK_LEARNERS_SQL),
+    (identity.name_forms, identity.NAME_FORMS_SQL),
+    (identity.identity_votes, identity.IDENTITY_VOTES_SQL),
+    (identity.preferred_name_by_id, identity.PREFERRED_NAME_BY_ID_SQL),
+    (identity.prefix_merges, identity.PREFIX_MERGES_SQL),
+    (quality.dedupe_attempts, quality.DEDUPE_ATTEMPTS_SQL),
+    (quality.file_quality, quality.FILE_QUALITY_SQL),
+    (quality.study_hour_profile, quality.STUDY_HOUR_PROFILE_SQL),
+    (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
+    (weekly.weekly_subject_rates, weekly.WEEKLY_SUBJECT_RATES_SQL),
+    (weekly.learner_weekly_progress, weekly.LEARNER_WEEKLY_PROGRESS_SQL),
+    (weekly.learning_gain, weekly.LEARNING_GAIN_SQL),
+    (weekly.subject_coverage, weekly.SUBJECT_COVERAGE_SQL),
 ]
 
 

@@ -115,3 +115,40 @@ def subject_highlights(profiles: DataFrame, k: int = 3, placeholder: str = "該
         return F.when(F.size(names) > 0, names).otherwise(F.array(F.lit(placeholder)))
 
     return profiles.select("name", top("strong").alias("strong_top"), top("weak").alias("weak_top"))
+
+
+def template_map(templates: DataFrame, max_rows: int = 10_000) -> Column:
+    """The template table as a literal map column (code -> text).
+
+    The table is fixed configuration; it is read to the driver only after its
+    size is checked, so the map is a constant inside every expression.
+    """
+    rows = templates.select("code", "text").limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"template table exceeds {max_rows} rows")
+    pairs = []
+    for r in rows:
+        pairs += [F.lit(r["code"]), F.lit(r["text"])]
+    if not pairs:
+        return F.create_map().cast("map<string,string>")
+    return F.create_map(*pairs)
+
+
+def with_comment_texts(profiles: DataFrame, templates: Column) -> DataFrame:
+    """Add strict_texts, warm_texts and advice_texts (filled templates) to coded profiles."""
+    p = _placeholders()
+
+    def texts(codes: str) -> Column:
+        def fill(code: Column) -> Column:
+            uses_best = code == F.lit("warm_accuracy_1")
+            values = {
+                "correct": p["correct"], "accuracy": p["accuracy"], "weak_list": p["weak_list"],
+                "subject": F.when(uses_best, p["best_subject"]).otherwise(p["worst_subject"]),
+                "score": F.when(uses_best, p["best_score"]).otherwise(p["worst_score"]),
+                "gap": p["worst_gap"],
+            }
+            return _fill(F.coalesce(F.element_at(templates, code), F.lit("")), values)
+        return F.transform(F.col(codes), fill)
+
+    return profiles.withColumns({"strict_texts": texts("strict_codes"), "warm_texts": texts("warm_codes"),
+                                 "advice_texts": texts("advice_codes")})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from drillscope.jobs import feedback, identity, integration, quality, summary, weekly
+from drillscope.jobs import feedback, identity, integration, matrices, quality, summary, weekly
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -41,6 +41,10 @@ CASES = [
     (weekly.learner_weekly_progress, weekly.LEARNER_WEEKLY_PROGRESS_SQL),
     (weekly.learning_gain, weekly.LEARNING_GAIN_SQL),
     (weekly.subject_coverage, weekly.SUBJECT_COVERAGE_SQL),
+    (matrices.matrix_questions, matrices.MATRIX_QUESTIONS_SQL),
+    (matrices.matrix_correct, matrices.MATRIX_CORRECT_SQL),
+    (matrices.matrix_rate, matrices.MATRIX_RATE_SQL),
+    (matrices.matrix_daily, matrices.MATRIX_DAILY_SQL),
 ]
 
 

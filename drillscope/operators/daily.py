@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from drillscope.functions.dates import parse_date_lenient, parse_date_strict
 from drillscope.functions.numbers import number_or_zero, rate_int, rate_one_decimal
-from drillscope.functions.text import id_prefix, name_squash
-from drillscope.operators.identity import modal_id_by_name, preferred_name_by_prefix
+from drillscope.functions.text import has_kanji, id_prefix, name_compact, name_squash
+from drillscope.session import materialize
 
 DAILY_BY_NAME_COLUMNS = ["learner_id", "name", "study_date", "subject", "questions", "correct", "rate"]
 DAILY_BY_ID_COLUMNS = DAILY_BY_NAME_COLUMNS
@@ -29,16 +29,37 @@ class UnparsableDateError(ValueError):
     """Raised when the strict date rule meets text it cannot read."""
 
 
-def check_strict_dates(rows: DataFrame, date_col: str = "study_date") -> None:
-    """Fail the run when some non-null date text is not a valid yyyy/M/d date.
+def name_day_cells(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """One pass over the rows: per (name, typed ID, date, subject) sums, rows and bad dates.
 
-    Runs as its own small job before anything is computed or written; only
-    the date column is read.
+    Names are squashed, dates parsed strictly, counts coerced. Null keys stay
+    as their own groups, so both the ID votes (over all rows) and the daily
+    sums (rows with name, date and subject) derive from this one aggregation,
+    and ``bad_dates`` counts every non-null date text that did not parse.
     """
-    bad = rows.where(F.col(date_col).isNotNull() & parse_date_strict(date_col).isNull())
-    sample = bad.select(date_col).limit(1).collect()
-    if sample:
-        raise UnparsableDateError(f"unparsable study_date: {sample[0][0]!r}")
+    by = list(by or [])
+    date = parse_date_strict("study_date")
+    prepared = rows.select(
+        *by,
+        name_squash("name").alias("name"),
+        "learner_id",
+        date.alias("study_date"),
+        "subject",
+        number_or_zero("questions").alias("questions"),
+        number_or_zero("correct").alias("correct"),
+        (F.col("study_date").isNotNull() & date.isNull()).alias("_bad"),
+    )
+    return prepared.groupBy(*by, "name", "learner_id", "study_date", "subject").agg(
+        F.sum("questions").alias("questions"), F.sum("correct").alias("correct"),
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("_bad").alias("bad_dates"),
+    )
+
+
+def check_no_bad_dates(cells: DataFrame) -> None:
+    """Fail the run when some non-null date text is not a valid yyyy/M/d date."""
+    bad = cells.where(F.col("bad_dates") > 0).select("name").limit(1).collect()
+    if bad:
+        raise UnparsableDateError(f"unparsable study_date on rows of learner {bad[0][0]!r}")
 
 
 def daily_by_name(rows: DataFrame, by: list[str] | None = None, validate: bool = True) -> DataFrame:
@@ -46,54 +67,63 @@ def daily_by_name(rows: DataFrame, by: list[str] | None = None, validate: bool =
 
     ``rows`` are landed attempt rows already restricted to the files this job
     reads. Names are squashed; dates must be strict yyyy/M/d (any other
-    non-null text fails the run when ``validate``); counts are coerced.
+    non-null text fails the run when ``validate``, before anything is
+    returned); counts are coerced. The single pre-aggregation is checkpointed
+    and both the ID election and the daily sums are read from it.
     """
     by = list(by or [])
+    cells = materialize(name_day_cells(rows, by))
     if validate:
-        check_strict_dates(rows)
-    prepared = rows.select(
-        *by,
-        name_squash("name").alias("name"),
-        "learner_id",
-        parse_date_strict("study_date").alias("study_date"),
-        "subject",
-        number_or_zero("questions").alias("questions"),
-        number_or_zero("correct").alias("correct"),
-    )
-    modal = modal_id_by_name(prepared, "name", extra_keys=by)
-    daily = (prepared
+        check_no_bad_dates(cells)
+    votes = (cells.where(F.col("name").isNotNull() & F.col("learner_id").isNotNull())
+             .groupBy(*by, "name", "learner_id").agg(F.sum("n_rows").alias("_votes")))
+    best = F.min(F.struct((-F.col("_votes")).alias("nv"), F.col("learner_id").alias("v")))
+    modal = votes.groupBy(*by, "name").agg(best["v"].alias("learner_id"))
+    daily = (cells
              .where(F.col("name").isNotNull() & F.col("study_date").isNotNull() & F.col("subject").isNotNull())
              .groupBy(*by, "name", "study_date", "subject")
              .agg(F.sum("questions").alias("questions"), F.sum("correct").alias("correct")))
-    labelled = daily.join(modal.select(*by, "name", F.col("modal_id").alias("learner_id")), [*by, "name"], "left")
+    labelled = daily.join(modal, [*by, "name"], "left")
     return labelled.select(*by, "learner_id", "name", "study_date", "subject", "questions", "correct",
                            rate_one_decimal("correct", "questions").alias("rate"))
 
 
-def daily_by_id(rows: DataFrame, by: list[str] | None = None, prefix_len: int = 6) -> DataFrame:
-    """ID-keyed daily facts (sums, integer rate, preferred kanji name).
-
-    Dates are read leniently (slash or dash, optional time); unreadable dates,
-    null IDs and null subjects leave the row out. Prefixes without any name
-    are left out.
-    """
+def id_day_cells(rows: DataFrame, by: list[str] | None = None, prefix_len: int = 6) -> DataFrame:
+    """One pass: per (ID prefix, compacted name, lenient date, subject) sums and rows."""
     by = list(by or [])
-    prepared = rows.select(
+    prepared = rows.where(F.col("learner_id").isNotNull()).select(
         *by,
         id_prefix("learner_id", prefix_len).alias("learner_id"),
+        name_compact("name").alias("cname"),
         parse_date_lenient("study_date").alias("study_date"),
         "subject",
         number_or_zero("questions").alias("questions"),
         number_or_zero("correct").alias("correct"),
     )
-    names = preferred_name_by_prefix(rows, prefix_len, extra_keys=by)
-    daily = (prepared
-             .where(F.col("learner_id").isNotNull() & F.col("study_date").isNotNull() & F.col("subject").isNotNull())
+    return prepared.groupBy(*by, "learner_id", "cname", "study_date", "subject").agg(
+        F.sum("questions").alias("questions"), F.sum("correct").alias("correct"),
+        F.count(F.lit(1)).alias("n_rows"))
+
+
+def daily_by_id(rows: DataFrame, by: list[str] | None = None, prefix_len: int = 6) -> DataFrame:
+    """ID-keyed daily facts (sums, integer rate, preferred kanji name).
+
+    Dates are read leniently (slash or dash, optional time); unreadable dates,
+    null IDs and null subjects leave the row out. Prefixes without any name
+    are left out. Name votes and daily sums come from one checkpointed
+    pre-aggregation.
+    """
+    by = list(by or [])
+    cells = materialize(id_day_cells(rows, by, prefix_len))
+    votes = (cells.where(F.col("cname").isNotNull())
+             .groupBy(*by, "learner_id", "cname").agg(F.sum("n_rows").alias("votes")))
+    rank = F.struct(F.when(has_kanji("cname"), F.lit(0)).otherwise(F.lit(1)).alias("k"),
+                    (-F.col("votes")).alias("nv"), F.col("cname").alias("n"))
+    names = votes.groupBy(*by, "learner_id").agg(F.min(rank)["n"].alias("name"))
+    daily = (cells.where(F.col("study_date").isNotNull() & F.col("subject").isNotNull())
              .groupBy(*by, "learner_id", "study_date", "subject")
              .agg(F.sum("questions").alias("questions"), F.sum("correct").alias("correct")))
-    labelled = daily.join(
-        names.select(*by, F.col("id_prefix").alias("learner_id"), F.col("preferred").alias("name")),
-        [*by, "learner_id"], "inner")
+    labelled = daily.join(names, [*by, "learner_id"], "inner")
     return labelled.select(*by, "learner_id", "name", "study_date", "subject", "questions", "correct",
                            rate_int("correct", "questions").alias("rate"))
 

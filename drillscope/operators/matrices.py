@@ -2,10 +2,9 @@
 
 A matrix has one row per learner and one column per observed cell key
 (a (date, subject) pair or a subject). The long form emits every grid cell:
-each learner's own cells are gathered into a map (bounded by the number of
-columns), the column universe is one small array attached to every learner
-row, and ``explode`` walks it. No join of the grid against the facts and no
-Cartesian product of two tables is planned.
+the column universe is one small array attached to every learner row and
+``explode`` walks it; the learner's values are attached by an equi-join on
+the cell key. No Cartesian product of two tables is planned.
 
 The wide form - one physical column per cell key - is produced for
 publishing by ``pivot`` with the explicit, sorted list of keys.
@@ -26,21 +25,26 @@ def grid_long(cells: DataFrame, row_keys: list[str], col_keys: list[str],
     ``measures`` maps a measure label to a value column of ``cells``. With a
     single measure the output has ``value``; with several, ``measure`` and
     ``value``. Missing cells get ``fill`` (null when ``fill`` is None).
+
+    The grid is generated per matrix row by exploding the column universe
+    (one small array attached to every row), then the cells are attached by
+    an equi-join on the full cell key - linear in the grid size.
     """
     key = F.struct(*[F.col(k) for k in col_keys])
-    vals = F.struct(*[F.col(c).cast("double").alias(m) for m, c in measures.items()])
-    per_row = cells.groupBy(*row_keys).agg(F.map_from_entries(F.collect_list(F.struct(key, vals))).alias("_cells"))
+    rows = cells.select(*row_keys).distinct()
     universe = cells.agg(F.array_sort(F.collect_set(key)).alias("_cols"))
-    grid = attach_scalar(per_row, universe).select(*row_keys, "_cells", F.explode("_cols").alias("_col"))
-    found = F.element_at(F.col("_cells"), F.col("_col"))
-    out_cols = [*row_keys, *[F.col("_col")[k].alias(k) for k in col_keys]]
+    grid = attach_scalar(rows, universe).select(*row_keys, F.explode("_cols").alias("_col"))
+    grid = grid.select(*row_keys, *[F.col("_col")[k].alias(k) for k in col_keys])
+    vals = cells.select(*row_keys, *col_keys, *[F.col(c).cast("double").alias(f"_m{i}")
+                                                for i, c in enumerate(measures.values())])
+    joined = grid.join(vals, [*row_keys, *col_keys], "left")
     fill_value = fill if fill is not None else F.lit(None).cast("double")
+    out_cols = [*row_keys, *col_keys]
     if len(measures) == 1:
-        (m,) = measures
-        return grid.select(*out_cols, F.coalesce(found[m], fill_value).alias("value"))
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.coalesce(found[m], fill_value).alias("value"))
-                      for m in measures])
-    return grid.select(*out_cols, F.inline(pairs))
+        return joined.select(*out_cols, F.coalesce(F.col("_m0"), fill_value).alias("value"))
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.coalesce(F.col(f"_m{i}"), fill_value).alias("value"))
+                      for i, m in enumerate(measures)])
+    return joined.select(*out_cols, F.inline(pairs))
 
 
 def matrix_from_daily(daily: DataFrame, value: str, fill: float | None = 0.0, agg: str = "sum") -> DataFrame:

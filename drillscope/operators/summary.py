@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from drillscope.functions.dates import format_date, parse_date_fixed
 from drillscope.functions.numbers import number_or_zero, rate_one_decimal
 from drillscope.operators.cleaning import dedupe_attempts, exclude_by_name
-from drillscope.operators.identity import modal_id_by_name
 from drillscope.functions.text import name_collapse
 from drillscope.operators.joins import attach_scalar
 from drillscope.operators.ordering import with_positions
+from drillscope.session import materialize
 
 MIN_ELIGIBLE_QUESTIONS = 10
 NO_SUBJECT = "N/A"
@@ -46,35 +46,51 @@ def summary_rows(selected: DataFrame, excluded: DataFrame) -> DataFrame:
     })
 
 
-def learner_subject_aggregate(rows: DataFrame) -> DataFrame:
+def learner_cells(rows: DataFrame) -> DataFrame:
+    """One checkpointed pass: per (name, typed ID, subject) sums, rows and date range.
+
+    Null IDs and null subjects stay as their own groups. The learner summary,
+    the subject detail and the ID election are all read from this table.
+    """
+    cells = (rows.where(F.col("name").isNotNull())
+             .groupBy("name", "learner_id", "subject")
+             .agg(F.sum("q").alias("questions"), F.sum("c").alias("correct"),
+                  F.count(F.lit(1)).alias("attempts"),
+                  F.min("date").alias("first_date"), F.max("date").alias("last_date")))
+    return materialize(cells)
+
+
+def learner_subject_aggregate(cells: DataFrame) -> DataFrame:
     """Per (name, subject) including a null-subject group: sums, rows, date range."""
-    return (rows.where(F.col("name").isNotNull())
-            .groupBy("name", "subject")
-            .agg(F.sum("q").alias("questions"), F.sum("c").alias("correct"),
-                 F.count(F.lit(1)).alias("attempts"),
-                 F.min("date").alias("first_date"), F.max("date").alias("last_date")))
+    return cells.groupBy("name", "subject").agg(
+        F.sum("questions").alias("questions"), F.sum("correct").alias("correct"),
+        F.sum("attempts").alias("attempts"),
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
 
 
-def learner_modal_ids(rows: DataFrame) -> DataFrame:
-    return modal_id_by_name(rows.where(F.col("name").isNotNull()), "name").select(
-        "name", F.col("modal_id").alias("learner_id"))
+def learner_modal_ids(cells: DataFrame) -> DataFrame:
+    """Each name's most frequent typed ID (ties to the smallest), null if none."""
+    votes = (cells.where(F.col("learner_id").isNotNull())
+             .groupBy("name", "learner_id").agg(F.sum("attempts").alias("_votes")))
+    best = F.min(F.struct((-F.col("_votes")).alias("nv"), F.col("learner_id").alias("v")))
+    return votes.groupBy("name").agg(best["v"].alias("learner_id"))
 
 
-def learner_subject_stats(rows: DataFrame, agg: DataFrame | None = None) -> DataFrame:
+def learner_subject_stats(cells: DataFrame) -> DataFrame:
     """Per (name, subject), both non-null: sums, attempts, rate, eligibility, modal ID."""
-    agg = agg if agg is not None else learner_subject_aggregate(rows)
+    agg = learner_subject_aggregate(cells)
     stats = agg.where(F.col("subject").isNotNull()).select(
-        "name", "subject", "questions", "correct", "attempts",
+        "name", "subject", "questions", "correct", F.col("attempts").cast("long").alias("attempts"),
         rate_one_decimal("correct", "questions").alias("rate"),
         (F.col("questions") >= MIN_ELIGIBLE_QUESTIONS).alias("eligible"),
     )
-    out = stats.join(learner_modal_ids(rows), "name", "left")
+    out = stats.join(learner_modal_ids(cells), "name", "left")
     return out.select("name", "learner_id", "subject", "questions", "correct", "attempts", "rate", "eligible")
 
 
-def learner_summary(rows: DataFrame, agg: DataFrame | None = None) -> DataFrame:
+def learner_summary(cells: DataFrame) -> DataFrame:
     """One row per cleaned name with the twelve summary columns."""
-    agg = agg if agg is not None else learner_subject_aggregate(rows)
+    agg = learner_subject_aggregate(cells)
     subj_rate = rate_one_decimal("correct", "questions")
     eligible = F.col("subject").isNotNull() & (F.col("questions") >= MIN_ELIGIBLE_QUESTIONS)
     weakest = F.min(F.when(eligible, F.struct(subj_rate.alias("r"), F.col("subject").alias("s"))))
@@ -104,15 +120,18 @@ def learner_summary(rows: DataFrame, agg: DataFrame | None = None) -> DataFrame:
         period.alias("period"),
         F.col("n_attempts").cast("long").alias("n_attempts"),
     )
-    return out.join(learner_modal_ids(rows), "name", "left").select(*SUMMARY_COLUMNS)
+    return out.join(learner_modal_ids(cells), "name", "left").select(*SUMMARY_COLUMNS)
 
 
 def subject_overview(rows: DataFrame) -> DataFrame:
-    """Per non-null subject over the summary rows: sums, distinct learners, rate."""
-    return (rows.where(F.col("subject").isNotNull())
-            .groupBy("subject")
-            .agg(F.sum("q").alias("questions"), F.sum("c").alias("correct"),
-                 F.count_distinct("name").alias("learners"))
+    """Per non-null subject over the summary rows: sums, distinct learners, rate.
+
+    Rows with a null name count in the sums but not among the learners.
+    """
+    per = (rows.where(F.col("subject").isNotNull())
+           .groupBy("subject", "name").agg(F.sum("q").alias("q"), F.sum("c").alias("c")))
+    return (per.groupBy("subject")
+            .agg(F.sum("q").alias("questions"), F.sum("c").alias("correct"), F.count("name").alias("learners"))
             .withColumn("rate", rate_one_decimal("correct", "questions")))
 
 

@@ -91,7 +91,7 @@ def learner_summary_rows(attempts: DataFrame, excluded: DataFrame) -> DataFrame:
 
 def learner_summary(attempts: DataFrame, excluded: DataFrame) -> DataFrame:
     """Per-learner summary: totals, rate, subject extremes, study period, attempts."""
-    return summary_ops.learner_summary(learner_summary_rows(attempts, excluded))
+    return summary_ops.learner_summary(summary_ops.learner_cells(learner_summary_rows(attempts, excluded)))
 
 
 def learner_feedback_profiles(daily: DataFrame, excluded: DataFrame, by: list[str] | None = None) -> DataFrame:

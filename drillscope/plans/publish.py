@@ -91,9 +91,9 @@ def publish_organize(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 def summary_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The summary job's three published tables, in publishing order."""
     rows = pipelines.learner_summary_rows(tables.attempts(spark, data_dir), tables.excluded_learners(spark, data_dir))
-    agg = summary_ops.learner_subject_aggregate(rows)
-    summary = summary_ops.learner_summary(rows, agg)
-    detail = summary_ops.learner_subject_stats(rows, agg)
+    cells = summary_ops.learner_cells(rows)
+    summary = summary_ops.learner_summary(cells)
+    detail = summary_ops.learner_subject_stats(cells)
     order = [F.col("name").asc_nulls_last(), parse_date_strict("study_date").asc_nulls_last(),
              F.col("study_time").asc(), F.col("source_file").asc(), F.col("line_no").asc()]
     all_rows = with_positions(rows, order).select("pos", "name", "learner_id", "study_date", "study_time", "subject")

@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Remove reliable-checkpoint files once their DataFrames are garbage collected.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -52,3 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's state."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Reliably checkpoint ``df`` into the shared checkpoint folder and return it.
+
+    Used for small pre-aggregated intermediates that several outputs read: the
+    input is scanned and shuffled once, lineage is cut, and a lost executor
+    re-reads the checkpoint files instead of recomputing from the raw rows.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

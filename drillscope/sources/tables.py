@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ATTEMPT_SOURCE_COLUMNS = [
     "learner_id", "name", "study_date", "study_time", "subject",
@@ -32,9 +33,30 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has task slots.
+
+    A small table stored as one Parquet row group scans as a single task, so
+    all row-level parsing before the first shuffle would run on one core. In
+    that case the rows are round-robin repartitioned over the task slots; a
+    large table already scans in many splits and is returned unchanged, so no
+    extra shuffle is planned at scale.
+
+    Column pruning still reaches the scan. Row predicates are held above the
+    exchange by a no-op filter on ``spark_partition_id()`` (nondeterministic,
+    so the optimizer does not move predicates past it); otherwise the
+    regex-heavy parsing predicates would be pushed back into the single scan
+    task. This only applies to the small, under-split case.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots).where(F.spark_partition_id() >= 0)
+    return df
+
+
 def attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed drill attempts: one row per data line of an export file."""
-    return load(spark, data_dir, "drill_attempts")
+    return spread(load(spark, data_dir, "drill_attempts"))
 
 
 def excluded_learners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +72,4 @@ def feedback_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "export_files")
+    return spread(load(spark, data_dir, "export_files"))

@@ -30,13 +30,13 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def summary_rows(selected: DataFrame, excluded: DataFrame) -> DataFrame:
+def summary_rows(selected: DataFrame, excluded: DataFrame, keep_provenance: bool = False) -> DataFrame:
     """Deduplicated rows with collapsed names, after exclusion (null names kept).
 
-    Keeps the raw text columns, the landing position of the first copy and
-    the coerced counts.
+    Keeps the raw text columns and the coerced counts; with
+    ``keep_provenance`` also the landing position of the first copy.
     """
-    deduped = dedupe_attempts(selected, keep_provenance=True)
+    deduped = dedupe_attempts(selected, keep_provenance=keep_provenance)
     cleaned = deduped.withColumn("name", name_collapse("name"))
     kept = exclude_by_name(cleaned, excluded, "name")
     return kept.withColumns({

@@ -85,8 +85,9 @@ def per_learner_split(rows: DataFrame) -> DataFrame:
     return g.withColumn("file_key", learner_file_key("learner_id", "name"))
 
 
-def learner_summary_rows(attempts: DataFrame, excluded: DataFrame) -> DataFrame:
-    return summary_ops.summary_rows(select_files(attempts, "summary"), excluded)
+def learner_summary_rows(attempts: DataFrame, excluded: DataFrame, keep_provenance: bool = False) -> DataFrame:
+    """The summary job's cleaned rows (see ``operators.summary.summary_rows``)."""
+    return summary_ops.summary_rows(select_files(attempts, "summary"), excluded, keep_provenance)
 
 
 def learner_summary(attempts: DataFrame, excluded: DataFrame) -> DataFrame:

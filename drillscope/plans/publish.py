@@ -90,7 +90,8 @@ def publish_organize(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 def summary_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The summary job's three published tables, in publishing order."""
-    rows = pipelines.learner_summary_rows(tables.attempts(spark, data_dir), tables.excluded_learners(spark, data_dir))
+    rows = pipelines.learner_summary_rows(tables.attempts(spark, data_dir), tables.excluded_learners(spark, data_dir),
+                                          keep_provenance=True)
     cells = summary_ops.learner_cells(rows)
     summary = summary_ops.learner_summary(cells)
     detail = summary_ops.learner_subject_stats(cells)

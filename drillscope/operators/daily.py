@@ -62,18 +62,27 @@ def check_no_bad_dates(cells: DataFrame) -> None:
         raise UnparsableDateError(f"unparsable study_date on rows of learner {bad[0][0]!r}")
 
 
-def daily_by_name(rows: DataFrame, by: list[str] | None = None, validate: bool = True) -> DataFrame:
+def daily_by_name(rows: DataFrame, by: list[str] | None = None, validate: bool = True,
+                  on_bad_dates: str = "raise") -> DataFrame:
     """Name-keyed daily facts (sums, one-decimal rate, modal ID).
 
     ``rows`` are landed attempt rows already restricted to the files this job
-    reads. Names are squashed; dates must be strict yyyy/M/d (any other
-    non-null text fails the run when ``validate``, before anything is
-    returned); counts are coerced. The single pre-aggregation is checkpointed
-    and both the ID election and the daily sums are read from it.
+    reads. Names are squashed; dates must be strict yyyy/M/d; counts are
+    coerced. The single pre-aggregation is checkpointed and both the ID
+    election and the daily sums are read from it.
+
+    When ``validate``, a non-null date text that does not parse fails the run
+    before anything is returned (``on_bad_dates='raise'``), or, with
+    ``on_bad_dates='drop_run'`` and grouping keys ``by``, only the runs (for
+    example report weeks) containing such a date produce no rows - as if each
+    run had been started and had failed on its own.
     """
     by = list(by or [])
     cells = materialize(name_day_cells(rows, by))
-    if validate:
+    if validate and on_bad_dates == "drop_run" and by:
+        failed = cells.where(F.col("bad_dates") > 0).select(*by).distinct()
+        cells = cells.join(failed, by, "left_anti")
+    elif validate:
         check_no_bad_dates(cells)
     votes = (cells.where(F.col("name").isNotNull() & F.col("learner_id").isNotNull())
              .groupBy(*by, "name", "learner_id").agg(F.sum("n_rows").alias("_votes")))

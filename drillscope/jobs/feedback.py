@@ -205,3 +205,97 @@ SELECT p.name, p.learner_id, p.accuracy,
   CAST(len(p.weak) AS BIGINT) AS n_weak, w1.subject AS worst_subject, w1.gap AS worst_gap
 FROM prof p LEFT JOIN w1 USING (name)
 WHERE p.accuracy < 35 OR len(p.weak) >= 3"""
+
+_PROFILE_TEXT_BASE = _COMPARED_BASE + """,
+w1 AS (SELECT name, subject, score, gap FROM (
+         SELECT *, row_number() OVER (PARTITION BY name ORDER BY gap, first_date, subject) AS rn
+         FROM cmp WHERE gap <= -10) WHERE rn = 1),
+s1 AS (SELECT name, subject, score FROM (
+         SELECT *, row_number() OVER (PARTITION BY name ORDER BY gap DESC, first_date, subject) AS rn
+         FROM cmp WHERE gap >= 5) WHERE rn = 1),
+pv AS (SELECT p.*, CAST(CAST(p.correct AS BIGINT) AS VARCHAR) AS v_correct, printf('%.1f', p.accuracy) AS v_acc,
+              array_to_string(p.weak, ', ') AS v_weak, w1.subject AS w_subject, printf('%.1f', w1.score) AS w_score,
+              printf('%.1f', abs(w1.gap)) AS w_gap, s1.subject AS s_subject, printf('%.1f', s1.score) AS s_score,
+              CASE WHEN p.correct >= 180 THEN '1' WHEN p.correct >= 120 THEN '2' WHEN p.correct >= 60 THEN '3'
+                   ELSE '4' END AS tier
+       FROM prof p LEFT JOIN w1 USING (name) LEFT JOIN s1 USING (name)),
+t AS (SELECT code, text FROM feedback_templates)"""
+
+
+def _fill_sql(text: str, subject: str, score: str) -> str:
+    return (f"replace(replace(replace(replace(replace(replace({text}, '{{correct}}', coalesce(v_correct, '')), "
+            f"'{{accuracy}}', coalesce(v_acc, '')), '{{weak_list}}', coalesce(v_weak, '')), "
+            f"'{{subject}}', coalesce({subject}, '')), '{{score}}', coalesce({score}, '')), "
+            f"'{{gap}}', coalesce(w_gap, ''))")
+
+
+STRICT_COMMENT_SQL = _PROFILE_TEXT_BASE + f""",
+c AS (
+  SELECT name, 1 AS line_no, 'strict_volume_' || tier AS code, pv.* FROM pv
+  UNION ALL
+  SELECT name, 2, CASE WHEN accuracy >= 70 THEN 'strict_accuracy_1'
+                       WHEN accuracy >= 50 AND len(weak) > 0 THEN 'strict_accuracy_2'
+                       WHEN accuracy >= 50 THEN 'strict_accuracy_3' WHEN accuracy >= 35 THEN 'strict_accuracy_4'
+                       ELSE 'strict_accuracy_5' END, pv.* FROM pv
+  UNION ALL
+  SELECT name, 3, 'strict_advice', pv.* FROM pv WHERE len(weak) > 0
+)
+SELECT c.name, CAST(c.line_no AS BIGINT) AS line_no, c.code, {_fill_sql('t.text', 'w_subject', 'w_score')} AS text
+FROM c LEFT JOIN t USING (code)"""
+
+WARM_COMMENT_SQL = _PROFILE_TEXT_BASE + f""",
+c AS (
+  SELECT name, 1 AS line_no, 'warm_volume_' || tier AS code, pv.* FROM pv
+  UNION ALL
+  SELECT name, 2, CASE WHEN len(strong) > 0 THEN 'warm_accuracy_1' WHEN accuracy >= 50 THEN 'warm_accuracy_2'
+                       ELSE 'warm_accuracy_3' END, pv.* FROM pv
+  UNION ALL
+  SELECT name, 3, CASE WHEN len(weak) > 0 THEN 'warm_advice_1' ELSE 'warm_advice_2' END, pv.* FROM pv
+)
+SELECT c.name, CAST(c.line_no AS BIGINT) AS line_no, c.code,
+  CASE WHEN c.code = 'warm_accuracy_1' THEN {_fill_sql('t.text', 's_subject', 's_score')}
+       ELSE {_fill_sql('t.text', 'w_subject', 'w_score')} END AS text
+FROM c LEFT JOIN t USING (code)"""
+
+STUDY_ADVICE_SQL = _PROFILE_TEXT_BASE + f""",
+cand AS (
+  SELECT name, 1 AS k, 'advice_basics' AS code, pv.* FROM pv WHERE accuracy < 50
+  UNION ALL SELECT name, 2, 'advice_review', pv.* FROM pv WHERE len(weak) > 0
+  UNION ALL SELECT name, 3, 'advice_strengths', pv.* FROM pv WHERE len(strong) > 0
+  UNION ALL SELECT name, 4, 'advice_habit', pv.* FROM pv
+),
+c AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY k) AS pos FROM cand)
+SELECT c.name, CAST(c.pos AS BIGINT) AS pos, c.code, {_fill_sql('t.text', 'w_subject', 'w_score')} AS text
+FROM c LEFT JOIN t USING (code) WHERE c.pos <= 3"""
+
+SUBJECT_HIGHLIGHTS_SQL = _COMPARED_BASE + """
+SELECT name, CASE WHEN len(strong) > 0 THEN strong[1:3] ELSE ['該当なし'] END AS strong_top,
+       CASE WHEN len(weak) > 0 THEN weak[1:3] ELSE ['該当なし'] END AS weak_top
+FROM prof"""
+
+SUBJECTS_BY_SCORE_SQL = _COMPARED_BASE + """
+SELECT name, row_number() OVER (PARTITION BY name ORDER BY score DESC, first_date, subject) AS pos, subject,
+  CASE WHEN gap >= 5 THEN 'strong' WHEN gap <= -10 THEN 'weak' ELSE 'none' END AS tag,
+  printf('%.1f', score) || '%' AS score_text,
+  CASE WHEN gap >= 0 THEN '+' ELSE '' END || printf('%.1f', gap) AS gap_text
+FROM cmp"""
+
+REPORT_FILE_NAMES_SQL = _COMPARED_BASE + """,
+f AS (SELECT name, learner_id,
+             translate(coalesce(learner_id, '') || '_' || replace(name, ' ', '_') || '.html', '/\\', '__')
+               AS file_name FROM prof)
+SELECT name, learner_id, file_name, count(*) OVER (PARTITION BY file_name) AS collision FROM f"""
+
+LEARNER_GRADES_SQL = _COMPARED_BASE + """,
+g AS (SELECT CASE WHEN accuracy >= 70 THEN '優秀' WHEN accuracy >= 50 THEN '良好' WHEN accuracy >= 35 THEN '要注意'
+                  ELSE '要改善' END AS grade,
+             'tier' || CASE WHEN correct >= 180 THEN '1' WHEN correct >= 120 THEN '2' WHEN correct >= 60 THEN '3'
+                            ELSE '4' END AS tier FROM prof),
+labels AS (SELECT * FROM (VALUES ('grade', '優秀', 'evaluation-excellent'), ('grade', '良好', 'evaluation-good'),
+                                 ('grade', '要注意', 'evaluation-warning'), ('grade', '要改善', 'evaluation-critical'),
+                                 ('volume', 'tier1', ''), ('volume', 'tier2', ''), ('volume', 'tier3', ''),
+                                 ('volume', 'tier4', '')) v(kind, label, css))
+SELECT l.kind, l.label, l.css,
+  CASE WHEN l.kind = 'grade' THEN (SELECT count(*) FROM g WHERE g.grade = l.label)
+       ELSE (SELECT count(*) FROM g WHERE g.tier = l.label) END AS learners
+FROM labels l"""

@@ -138,3 +138,55 @@ PREFIX_MERGES_SQL = f"""WITH t AS (SELECT {_sql.strip('learner_id')} AS tid FROM
                                    WHERE learner_id IS NOT NULL)
 SELECT substr(tid, 1, 6) AS id_prefix, list_sort(list(DISTINCT tid)) AS ids, count(*) AS n_rows
 FROM t GROUP BY 1 HAVING count(DISTINCT tid) >= 2"""
+
+PARSE_STUDY_DATES_SQL = f"""SELECT study_date, {_sql.strict_date('study_date')} AS strict,
+  {_sql.lenient_date('study_date')} AS lenient, {_sql.strict_date('study_date')} IS NOT NULL AS valid_strict,
+  strftime({_sql.strict_date('study_date')}, '%Y/%m/%d') AS padded,
+  CAST(year({_sql.lenient_date('study_date')}) AS VARCHAR) || '/' || CAST(month({_sql.lenient_date('study_date')}) AS VARCHAR)
+    || '/' || CAST(day({_sql.lenient_date('study_date')}) AS VARCHAR) AS unpadded,
+  strftime({_sql.strict_date('study_date')}, '%m/%d') AS month_day, count(*) AS n_rows
+FROM drill_attempts WHERE study_date IS NOT NULL GROUP BY study_date"""
+
+COERCE_MEASURES_SQL = f"""SELECT 'questions' AS measure, questions AS text, {_sql.num('questions')} AS value,
+  questions IS NOT NULL AND NOT coalesce(regexp_matches({_sql.strip('questions')}, '^[+-]?[0-9]+(\\.[0-9]+)?$'), false)
+    AS is_junk, count(*) AS n_rows
+FROM drill_attempts GROUP BY questions
+UNION ALL
+SELECT 'correct', correct, {_sql.num('correct')},
+  correct IS NOT NULL AND NOT coalesce(regexp_matches({_sql.strip('correct')}, '^[+-]?[0-9]+(\\.[0-9]+)?$'), false),
+  count(*)
+FROM drill_attempts GROUP BY correct"""
+
+RATE_FORMS_SQL = f"""WITH p AS (SELECT {_sql.num('correct')} AS correct, {_sql.num('questions')} AS questions
+                                FROM drill_attempts)
+SELECT correct, questions, {_sql.rate_raw('correct', 'questions')} AS raw,
+  {_sql.rate_1dp('correct', 'questions')} AS one_decimal, {_sql.rate_int('correct', 'questions')} AS integer,
+  printf('%.1f', {_sql.rate_raw('correct', 'questions')}) AS display, count(*) AS n_rows
+FROM p GROUP BY correct, questions"""
+
+MODAL_ID_BY_NAME_SQL = f"""WITH f AS (
+  SELECT 'raw' AS form, name, learner_id FROM drill_attempts
+  UNION ALL SELECT 'squashed', {_sql.squash('name')}, learner_id FROM drill_attempts
+  UNION ALL SELECT 'collapsed', {_sql.collapse('name')}, learner_id FROM drill_attempts
+), v AS (SELECT form, name, learner_id, count(*) AS n FROM f WHERE name IS NOT NULL GROUP BY ALL)
+SELECT form, name, arg_min(learner_id, (-n, learner_id)) FILTER (WHERE learner_id IS NOT NULL) AS modal_id,
+  count(learner_id) AS n_ids, max(n) FILTER (WHERE learner_id IS NOT NULL) AS top_votes
+FROM v GROUP BY form, name"""
+
+UNIFY_ID_BY_NAME_SQL = f"""WITH r AS (SELECT source_file, line_no, received_at, {_sql.squash('name')} AS name, learner_id
+                                     FROM drill_attempts),
+v AS (SELECT name, learner_id, count(*) AS n FROM r WHERE name IS NOT NULL AND learner_id IS NOT NULL GROUP BY ALL),
+m AS (SELECT name, arg_min(learner_id, (-n, learner_id)) AS modal FROM v GROUP BY name)
+SELECT r.source_file, r.line_no, r.received_at, r.name, m.modal AS learner_id FROM r LEFT JOIN m USING (name)"""
+
+UNIFY_NAME_BY_ID_SQL = PREFERRED_NAME_BY_ID_SQL.replace("SELECT id_prefix, arg_min", "SELECT id_prefix AS pfx, arg_min", 1)
+UNIFY_NAME_BY_ID_SQL = f"""WITH p AS ({UNIFY_NAME_BY_ID_SQL})
+SELECT a.source_file, a.line_no, a.received_at, substr(a.learner_id, 1, 6) AS learner_id, p.preferred AS name
+FROM drill_attempts a LEFT JOIN p ON p.pfx = substr(a.learner_id, 1, 6) WHERE a.learner_id IS NOT NULL"""
+
+IDENTITY_CONFLICTS_SQL = f"""WITH p AS (SELECT {_sql.squash('name')} AS sname, substr(learner_id, 1, 6) AS pfx
+                                      FROM drill_attempts WHERE name IS NOT NULL AND learner_id IS NOT NULL)
+SELECT 'name' AS kind, sname AS conflict_key, list_sort(list(DISTINCT pfx)) AS members, count(*) AS n_rows
+FROM p GROUP BY sname HAVING count(DISTINCT pfx) >= 2
+UNION ALL
+SELECT 'id', pfx, list_sort(list(DISTINCT sname)), count(*) FROM p GROUP BY pfx HAVING count(DISTINCT sname) >= 2"""

@@ -93,3 +93,23 @@ FROM daily_by_name"""
 SORT_DAILY_SQL = f"""WITH {_sql.DAILY_BY_NAME_CTE}
 SELECT row_number() OVER (ORDER BY learner_id NULLS LAST, study_date, subject, name) AS pos, *
 FROM daily_by_name"""
+
+_ORGANIZE_BASE = f"""WITH d AS (
+  SELECT {_sql.SOURCE_COLS}, min(received_at) AS first_received,
+         arg_min(source_file, (received_at, source_file, line_no)) AS sf,
+         arg_min(line_no, (received_at, source_file, line_no)) AS ln
+  FROM drill_attempts WHERE {_sql.ORGANIZE_RULE} GROUP BY ALL
+), v AS (SELECT name, learner_id, count(*) AS n FROM d WHERE name IS NOT NULL AND learner_id IS NOT NULL GROUP BY ALL),
+m AS (SELECT name, arg_min(learner_id, (-n, learner_id)) AS uid FROM v GROUP BY name),
+u AS (SELECT d.*, m.uid FROM d JOIN m USING (name)),
+g AS (SELECT uid AS learner_id, arg_min(name, (first_received, sf, ln)) AS name, count(*) AS n_rows,
+             count(DISTINCT subject) AS subjects, list_sort(list(DISTINCT name)) AS names
+      FROM u GROUP BY uid)"""
+
+FIRST_NAME_PER_ID_SQL = _ORGANIZE_BASE + """
+SELECT learner_id, name, replace(replace(name, ' ', '_'), '　', '_') || '_' || replace(learner_id, ' ', '') AS file_key,
+       n_rows FROM g"""
+
+PER_LEARNER_SPLIT_SQL = _ORGANIZE_BASE + """
+SELECT learner_id, replace(replace(name, ' ', '_'), '　', '_') || '_' || replace(learner_id, ' ', '') AS file_key,
+       n_rows, subjects, names FROM g"""

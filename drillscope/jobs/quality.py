@@ -105,3 +105,21 @@ SELECT w.week_id, count(*) AS late_rows, count(DISTINCT late.source_file) AS lat
        max(days) AS max_days_late
 FROM late JOIN report_weeks w ON late.d BETWEEN w.start_date AND w.start_date + 6
 GROUP BY w.week_id"""
+
+EXPORT_FILE_SELECTION_SQL = f"""SELECT source_file, {_sql.FILE_NAME} AS file_name, {_sql.IN_SUBFOLDER} AS in_subfolder,
+  {_sql.BY_NAME} AS by_name, true AS by_id, {_sql.ORGANIZE_RULE} AS organize, {_sql.SUMMARY_RULE} AS summary,
+  count(*) AS n_rows
+FROM drill_attempts GROUP BY source_file"""
+
+SUBJECT_LABEL_VARIANTS_SQL = f"""SELECT {_sql.strip('subject')} AS canonical, list_sort(list(DISTINCT subject)) AS variants,
+  count(*) AS n_rows
+FROM drill_attempts WHERE subject IS NOT NULL GROUP BY 1 HAVING count(DISTINCT subject) >= 2"""
+
+DUPLICATE_SOURCES_SQL = f"""WITH pf AS (
+  SELECT {_sql.SOURCE_COLS}, source_file, count(*) AS n FROM drill_attempts GROUP BY ALL
+), nf AS (
+  SELECT *, count(*) OVER (PARTITION BY {_sql.SOURCE_COLS}) AS n_files FROM pf
+)
+SELECT source_file, sum(n) AS n_rows, sum(CASE WHEN n_files > 1 THEN n ELSE 0 END) AS dup_in_other,
+  sum(n - 1) AS dup_in_self, contains({_sql.FILE_NAME}, 'コピー') AS is_copy
+FROM nf GROUP BY source_file"""

@@ -113,3 +113,16 @@ SELECT learner_id, CAST(len(mine) AS BIGINT) AS attempted,
        list_sort(list_filter(u.al, lambda s: NOT list_contains(mine, s))) AS missing,
        len(mine) / len(u.al) AS coverage
 FROM p, u"""
+
+LEARNER_ACTIVITY_SQL = f"""WITH {_sql.DAILY_BY_ID_CTE},
+d AS (SELECT DISTINCT learner_id, study_date FROM daily_by_id),
+wk AS (SELECT learner_id, (study_date - DATE '1970-01-05') AS n FROM d),
+ix AS (SELECT learner_id, (n // 7) * 5 + (n % 7) AS ix FROM wk WHERE n % 7 < 5),
+isl AS (SELECT learner_id, ix - row_number() OVER (PARTITION BY learner_id ORDER BY ix) AS grp FROM ix),
+runs AS (SELECT learner_id, max(c) AS longest_run FROM (SELECT learner_id, grp, count(*) AS c FROM isl GROUP BY ALL)
+         GROUP BY learner_id),
+base AS (SELECT learner_id, count(*) AS active_days, count(DISTINCT date_trunc('week', study_date)) AS active_weeks,
+                min(study_date) AS first_date, max(study_date) AS last_date FROM d GROUP BY learner_id)
+SELECT b.learner_id, b.active_days, b.active_weeks, b.first_date, b.last_date,
+       coalesce(r.longest_run, 0) AS longest_run
+FROM base b LEFT JOIN runs r USING (learner_id)"""

@@ -96,7 +96,7 @@ def summary_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     summary = summary_ops.learner_summary(cells)
     detail = summary_ops.learner_subject_stats(cells)
     order = [F.col("name").asc_nulls_last(), parse_date_strict("study_date").asc_nulls_last(),
-             F.col("study_time").asc(), F.col("source_file").asc(), F.col("line_no").asc()]
+             F.col("study_time").asc_nulls_last(), F.col("source_file").asc(), F.col("line_no").asc()]
     all_rows = with_positions(rows, order).select("pos", "name", "learner_id", "study_date", "study_time", "subject")
     return {"summary": summary, "detail": detail, "all_rows": all_rows}
 

@@ -45,6 +45,29 @@ CASES = [
     (matrices.matrix_correct, matrices.MATRIX_CORRECT_SQL),
     (matrices.matrix_rate, matrices.MATRIX_RATE_SQL),
     (matrices.matrix_daily, matrices.MATRIX_DAILY_SQL),
+    (identity.parse_study_dates, identity.PARSE_STUDY_DATES_SQL),
+    (identity.coerce_measures, identity.COERCE_MEASURES_SQL),
+    (identity.rate_forms, identity.RATE_FORMS_SQL),
+    (identity.modal_id_by_name, identity.MODAL_ID_BY_NAME_SQL),
+    (identity.unify_id_by_name, identity.UNIFY_ID_BY_NAME_SQL),
+    (identity.unify_name_by_id, identity.UNIFY_NAME_BY_ID_SQL),
+    (identity.identity_conflicts, identity.IDENTITY_CONFLICTS_SQL),
+    (quality.export_file_selection, quality.EXPORT_FILE_SELECTION_SQL),
+    (quality.subject_label_variants, quality.SUBJECT_LABEL_VARIANTS_SQL),
+    (quality.duplicate_sources, quality.DUPLICATE_SOURCES_SQL),
+    (summary.weakest_strongest_subject, summary.WEAKEST_STRONGEST_SUBJECT_SQL),
+    (summary.exclude_learners, summary.EXCLUDE_LEARNERS_SQL),
+    (summary.sort_attempts, summary.SORT_ATTEMPTS_SQL),
+    (integration.first_name_per_id, integration.FIRST_NAME_PER_ID_SQL),
+    (integration.per_learner_split, integration.PER_LEARNER_SPLIT_SQL),
+    (feedback.strict_comment, feedback.STRICT_COMMENT_SQL),
+    (feedback.warm_comment, feedback.WARM_COMMENT_SQL),
+    (feedback.study_advice, feedback.STUDY_ADVICE_SQL),
+    (feedback.subject_highlights, feedback.SUBJECT_HIGHLIGHTS_SQL),
+    (feedback.subjects_by_score, feedback.SUBJECTS_BY_SCORE_SQL),
+    (feedback.report_file_names, feedback.REPORT_FILE_NAMES_SQL),
+    (feedback.learner_grades, feedback.LEARNER_GRADES_SQL),
+    (weekly.learner_activity, weekly.LEARNER_ACTIVITY_SQL),
 ]
 
 

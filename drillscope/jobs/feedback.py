@@ -299,3 +299,13 @@ SELECT l.kind, l.label, l.css,
   CASE WHEN l.kind = 'grade' THEN (SELECT count(*) FROM g WHERE g.grade = l.label)
        ELSE (SELECT count(*) FROM g WHERE g.tier = l.label) END AS learners
 FROM labels l"""
+
+LEARNER_PROFILES_SQL = _COMPARED_BASE + """,
+sc AS (SELECT name, list(struct_pack(subject := subject, score := score, cohort_rate := cohort_rate, gap := gap,
+                                     questions := questions, correct := correct, first_date := first_date)
+                         ORDER BY first_date, subject) AS scores
+       FROM cmp GROUP BY name)
+SELECT p.name, p.learner_id, p.questions, p.correct, p.accuracy,
+  CASE WHEN p.accuracy >= 70 THEN '優秀' WHEN p.accuracy >= 50 THEN '良好' WHEN p.accuracy >= 35 THEN '要注意'
+       ELSE '要改善' END AS grade, sc.scores, CAST(len(p.weak) AS BIGINT) AS n_weak
+FROM prof p JOIN sc USING (name)"""

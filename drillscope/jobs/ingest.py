@@ -34,3 +34,16 @@ def summary_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _summary_bundle_sql() -> str:
+    from drillscope.jobs import summary
+
+    return summary._SUMMARY_BASE + """
+SELECT 'summary' AS table_name, (SELECT count(*) FROM summary) AS n_rows
+UNION ALL SELECT 'detail', (SELECT count(*) FROM ns WHERE subject IS NOT NULL)
+UNION ALL SELECT 'all_rows', (SELECT count(*) FROM summary_rows)"""
+
+
+# DuckDB reference SQL over the landed tables registered as views.
+SUMMARY_BUNDLE_SQL = _summary_bundle_sql()

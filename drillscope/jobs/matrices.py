@@ -81,3 +81,30 @@ m AS (SELECT * FROM (VALUES ('問'), ('正'), ('率')) t(measure))
 SELECT r.learner_id, r.name, k.study_date, k.subject, m.measure,
        CASE m.measure WHEN '問' THEN d.questions WHEN '正' THEN d.correct ELSE CAST(d.rate AS DOUBLE) END AS value
 FROM r CROSS JOIN k CROSS JOIN m LEFT JOIN daily_by_id d USING (learner_id, name, study_date, subject)"""
+
+MATRIX_SUBJECT_SQL = f"""WITH d AS (
+  SELECT DISTINCT {_sql.SOURCE_COLS} FROM drill_attempts WHERE {_sql.ORGANIZE_RULE}
+), v AS (
+  SELECT name, learner_id, count(*) AS n FROM d WHERE name IS NOT NULL AND learner_id IS NOT NULL GROUP BY ALL
+), m AS (SELECT name, arg_min(learner_id, (-n, learner_id)) AS learner_id FROM v GROUP BY name),
+t AS (SELECT m.learner_id, d.name, d.subject, sum({_sql.num('d.questions')}) AS questions,
+             sum({_sql.num('d.correct')}) AS correct
+      FROM d JOIN m USING (name) WHERE d.subject IS NOT NULL GROUP BY ALL),
+r AS (SELECT DISTINCT learner_id, name FROM t),
+k AS (SELECT DISTINCT subject FROM t),
+ms AS (SELECT * FROM (VALUES ('questions'), ('correct')) x(measure))
+SELECT r.learner_id, r.name, k.subject, ms.measure,
+       CASE ms.measure WHEN 'questions' THEN t.questions ELSE t.correct END AS value
+FROM r CROSS JOIN k CROSS JOIN ms LEFT JOIN t USING (learner_id, name, subject)"""
+
+INTEGRATION_BUNDLE_SQL = f"""WITH {_sql.DAILY_BY_NAME_CTE},
+s AS (SELECT count(*) AS detail_rows,
+             (SELECT count(*) FROM (SELECT DISTINCT learner_id, name FROM daily_by_name
+                                    WHERE learner_id IS NOT NULL)) AS m_rows,
+             (SELECT count(*) FROM (SELECT DISTINCT study_date, subject FROM daily_by_name
+                                    WHERE learner_id IS NOT NULL)) AS m_cols
+      FROM daily_by_name)
+SELECT 'detail' AS table_name, detail_rows AS n_rows, CAST(7 AS BIGINT) AS n_columns FROM s
+UNION ALL SELECT 'questions', m_rows, m_cols + 2 FROM s
+UNION ALL SELECT 'correct', m_rows, m_cols + 2 FROM s
+UNION ALL SELECT 'rate', m_rows, m_cols + 2 FROM s"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from drillscope.jobs import feedback, identity, integration, matrices, quality, summary, weekly
+from drillscope.jobs import feedback, identity, ingest, integration, matrices, quality, summary, weekly
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -68,6 +68,10 @@ CASES = [
     (feedback.report_file_names, feedback.REPORT_FILE_NAMES_SQL),
     (feedback.learner_grades, feedback.LEARNER_GRADES_SQL),
     (weekly.learner_activity, weekly.LEARNER_ACTIVITY_SQL),
+    (feedback.learner_profiles, feedback.LEARNER_PROFILES_SQL),
+    (matrices.matrix_subject, matrices.MATRIX_SUBJECT_SQL),
+    (matrices.integration_bundle, matrices.INTEGRATION_BUNDLE_SQL),
+    (ingest.summary_bundle, ingest.SUMMARY_BUNDLE_SQL),
 ]
 
 

@@ -2,9 +2,10 @@
 
 A matrix has one row per learner and one column per observed cell key
 (a (date, subject) pair or a subject). The long form emits every grid cell:
-the column universe is one small array attached to every learner row and
-``explode`` walks it; the learner's values are attached by an equi-join on
-the cell key. No Cartesian product of two tables is planned.
+the column list (bounded metadata, read once like pivot values) is a
+constant array that ``explode`` walks for every learner row; the learner's
+values are attached by an equi-join on the cell key. No Cartesian product
+of two tables is planned.
 
 The wide form - one physical column per cell key - is produced for
 publishing by ``pivot`` with the explicit, sorted list of keys.
@@ -15,7 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drillscope.operators.joins import attach_scalar
+from drillscope.operators.joins import collect_bounded
+
+# Matrix width is bounded by the report period times the subject list; pivoting
+# refuses more columns than this.
+MAX_COLUMNS = 50_000
 
 
 def grid_long(cells: DataFrame, row_keys: list[str], col_keys: list[str],
@@ -30,10 +35,12 @@ def grid_long(cells: DataFrame, row_keys: list[str], col_keys: list[str],
     (one small array attached to every row), then the cells are attached by
     an equi-join on the full cell key - linear in the grid size.
     """
-    key = F.struct(*[F.col(k) for k in col_keys])
     rows = cells.select(*row_keys).distinct()
-    universe = cells.agg(F.array_sort(F.collect_set(key)).alias("_cols"))
-    grid = attach_scalar(rows, universe).select(*row_keys, F.explode("_cols").alias("_col"))
+    keys = collect_bounded(cells.select(*col_keys).distinct().orderBy(*col_keys), MAX_COLUMNS, "matrix columns")
+    universe = F.array(*[F.struct(*[F.lit(r[k]).alias(k) for k in col_keys]) for r in keys]) if keys else None
+    if universe is None:
+        return cells.sparkSession.createDataFrame([], _long_schema(cells, row_keys, col_keys, measures))
+    grid = rows.select(*row_keys, F.explode(universe).alias("_col"))
     grid = grid.select(*row_keys, *[F.col("_col")[k].alias(k) for k in col_keys])
     vals = cells.select(*row_keys, *col_keys, *[F.col(c).cast("double").alias(f"_m{i}")
                                                 for i, c in enumerate(measures.values())])
@@ -47,6 +54,14 @@ def grid_long(cells: DataFrame, row_keys: list[str], col_keys: list[str],
     return joined.select(*out_cols, F.inline(pairs))
 
 
+def _long_schema(cells: DataFrame, row_keys: list[str], col_keys: list[str], measures: dict[str, str]) -> str:
+    fields = {f.name: f.dataType.simpleString() for f in cells.schema.fields}
+    cols = [f"`{k}` {fields[k]}" for k in [*row_keys, *col_keys]]
+    if len(measures) > 1:
+        cols.append("measure string")
+    return ", ".join([*cols, "value double"])
+
+
 def matrix_from_daily(daily: DataFrame, value: str, fill: float | None = 0.0, agg: str = "sum") -> DataFrame:
     """Name-keyed learner x (date, subject) matrix of one measure, long form."""
     cells = daily.where(F.col("learner_id").isNotNull())

@@ -15,7 +15,6 @@ from drillscope.functions.dates import format_date, parse_date_fixed
 from drillscope.functions.numbers import number_or_zero, rate_one_decimal
 from drillscope.operators.cleaning import dedupe_attempts, exclude_by_name
 from drillscope.functions.text import name_collapse
-from drillscope.operators.joins import attach_scalar
 from drillscope.operators.ordering import with_positions
 from drillscope.session import materialize
 
@@ -135,19 +134,19 @@ def subject_overview(rows: DataFrame) -> DataFrame:
             .withColumn("rate", rate_one_decimal("correct", "questions")))
 
 
-def exact_median(values: DataFrame, col: str) -> DataFrame:
-    """Exact median of ``col`` as a one-row frame, without one task holding all values.
+def exact_median(values: DataFrame, col: str) -> float | None:
+    """Exact median of ``col`` without one task holding all values.
 
-    The values are range-sorted and numbered across partitions; only the one or
-    two middle positions are kept and averaged.
+    The values are range-sorted and numbered across partitions; only the one
+    or two middle positions are read back and averaged.
     """
     v = values.where(F.col(col).isNotNull()).select(F.col(col).alias("_v"))
-    n = v.agg(F.count(F.lit(1)).alias("_n"))
-    pos = with_positions(v, [F.col("_v")], "_pos")
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    middle = attach_scalar(pos, n).where((F.col("_pos") == lo) | (F.col("_pos") == hi))
-    return middle.agg(F.avg("_v").alias("median"))
+    n = v.count()
+    if n == 0:
+        return None
+    lo, hi = (n + 1) // 2, n // 2 + 1
+    middle = with_positions(v, [F.col("_v")], "_pos").where(F.col("_pos").isin(lo, hi))
+    return middle.agg(F.avg("_v")).first()[0]
 
 
 def cohort_stats(summary: DataFrame) -> DataFrame:
@@ -159,8 +158,7 @@ def cohort_stats(summary: DataFrame) -> DataFrame:
         F.min("rate").alias("min_rate"),
     )
     med = exact_median(summary, "rate")
-    return attach_scalar(basic, med, "left").select(
-        "learners", "mean", "median", "max_rate", "min_rate")
+    return basic.select("learners", "mean", F.lit(med).cast("double").alias("median"), "max_rate", "min_rate")
 
 
 def cohort_extremes(summary: DataFrame) -> DataFrame:

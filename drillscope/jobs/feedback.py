@@ -138,7 +138,7 @@ def at_risk_learners(spark: SparkSession, data_dir: str) -> DataFrame:
         worst["subject"].alias("worst_subject"), worst["gap"].alias("worst_gap"))
 
 
-# DuckDB reference SQL over the landed tables registered as views.
+# DuckDB SQL stating the expected rows, over the landed tables registered as views.
 _COMPARED_BASE = f"""WITH {_sql.DAILY_BY_NAME_CTE},
 fr AS (SELECT * FROM daily_by_name
        WHERE name NOT IN (SELECT name FROM excluded_learners WHERE name IS NOT NULL)),

@@ -117,7 +117,7 @@ def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.identity_components(rows)
 
 
-# DuckDB reference SQL over the landed tables registered as views.
+# DuckDB SQL stating the expected rows, over the landed tables registered as views.
 NAME_FORMS_SQL = f"""SELECT name, {_sql.squash('name')} AS squashed, {_sql.compact('name')} AS compacted,
   {_sql.collapse('name')} AS collapsed, regexp_matches(name, '[\\x{{4E00}}-\\x{{9FAF}}]') AS has_kanji,
   count(*) AS n_rows

@@ -45,5 +45,5 @@ UNION ALL SELECT 'detail', (SELECT count(*) FROM ns WHERE subject IS NOT NULL)
 UNION ALL SELECT 'all_rows', (SELECT count(*) FROM summary_rows)"""
 
 
-# DuckDB reference SQL over the landed tables registered as views.
+# DuckDB SQL stating the expected rows, over the landed tables registered as views.
 SUMMARY_BUNDLE_SQL = _summary_bundle_sql()

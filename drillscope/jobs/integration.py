@@ -59,7 +59,7 @@ def first_name_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.select("learner_id", "name", "file_key", "n_rows")
 
 
-# DuckDB reference SQL over the landed tables registered as views.
+# DuckDB SQL stating the expected rows, over the landed tables registered as views.
 
 INTEGRATE_BY_NAME_SQL = f"WITH {_sql.DAILY_BY_NAME_CTE}\nSELECT * FROM daily_by_name"
 

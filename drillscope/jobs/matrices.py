@@ -59,7 +59,7 @@ def integration_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# DuckDB reference SQL over the landed tables registered as views.
+# DuckDB SQL stating the expected rows, over the landed tables registered as views.
 def _grid_sql(value: str, agg: str = "sum") -> str:
     return f"""WITH {_sql.DAILY_BY_NAME_CTE},
 c AS (SELECT learner_id, name, study_date, subject, {agg}({value}) AS v FROM daily_by_name

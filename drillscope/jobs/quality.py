@@ -69,7 +69,7 @@ def study_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.withColumn("rate", rate_raw("correct", "questions"))
 
 
-# DuckDB reference SQL over the landed tables registered as views.
+# DuckDB SQL stating the expected rows, over the landed tables registered as views.
 DEDUPE_ATTEMPTS_SQL = f"""SELECT {_sql.SOURCE_COLS}, count(*) AS copies, min(received_at) AS first_received
 FROM drill_attempts GROUP BY ALL"""
 

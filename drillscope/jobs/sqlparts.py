@@ -1,4 +1,4 @@
-"""Shared fragments of the DuckDB reference SQL that tests compare queries with.
+"""Shared fragments of the DuckDB SQL that states expected results for the tests.
 
 DuckDB's RE2 regexes spell code points as \\x{...}; the whitespace class is
 the same 29 characters as ``drillscope.functions.text.WHITESPACE``.

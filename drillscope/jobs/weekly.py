@@ -82,7 +82,7 @@ def subject_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.size("_mine") / F.lit(max(len(rows), 1))).alias("coverage"))
 
 
-# DuckDB reference SQL over the landed tables registered as views.
+# DuckDB SQL stating the expected rows, over the landed tables registered as views.
 _WEEKLY_BASE = f"""WITH {_sql.DAILY_BY_ID_CTE},
 wd AS (SELECT d.*, w.week_id FROM daily_by_id d
        JOIN report_weeks w ON d.study_date BETWEEN w.start_date AND w.start_date + 6)"""

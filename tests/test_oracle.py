@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly the SQL's rows on the landed tables."""
+"""Each query with expected-result SQL returns exactly the SQL's rows on the landed tables."""
 
 from __future__ import annotations
 
@@ -76,5 +76,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_medium, job, sql):
+def test_matches_expected_sql(spark, sf_medium, job, sql):
     assert_same(job(spark, sf_medium), duck(sf_medium), sql)

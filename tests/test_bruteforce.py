@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force computations in Python."""
+"""Queries without expected-result SQL, checked against brute-force computations in Python."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from drillscope.jobs import approx, feedback, identity
+from drillscope.jobs import approx, feedback, identity, trends
 from drillscope.plans import pipelines
 from drillscope.sources import tables
 
@@ -109,3 +109,27 @@ def test_weekly_run_equals_single_week_run(spark, sf_medium):
     got = sorted(tuple(r)[2:] for r in all_weeks.where(F.col("week_id") == week["week_id"]).collect())
     want = sorted(tuple(r) for r in alone.collect())
     assert got == want and len(got) > 0
+
+
+def test_learner_streaks_match_python_runs(spark, sf_medium):
+    from drillscope.jobs.weekly import _weekly_daily
+
+    weeks = defaultdict(set)
+    for r in _weekly_daily(spark, sf_medium).select("learner_id", "week_id").distinct().collect():
+        weeks[r["learner_id"]].add(r["week_id"])
+    latest = max(w for ws in weeks.values() for w in ws)
+    got = {r["learner_id"]: r for r in trends.learner_streaks(spark, sf_medium).collect()}
+    assert set(got) == set(weeks)
+    for learner, ws in weeks.items():
+        longest = run = 0
+        prev = None
+        for w in sorted(ws):
+            run = run + 1 if prev is not None and w == prev + 1 else 1
+            longest = max(longest, run)
+            prev = w
+        current = 0
+        w = latest
+        while w in ws:
+            current += 1
+            w -= 1
+        assert (got[learner]["longest_run"], got[learner]["current_run"]) == (longest, current)

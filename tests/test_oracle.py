@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from drillscope.jobs import feedback, identity, ingest, integration, matrices, quality, summary, weekly
+from drillscope.jobs import feedback, identity, ingest, integration, matrices, quality, summary, trends, weekly
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -72,6 +72,8 @@ CASES = [
     (matrices.matrix_subject, matrices.MATRIX_SUBJECT_SQL),
     (matrices.integration_bundle, matrices.INTEGRATION_BUNDLE_SQL),
     (ingest.summary_bundle, ingest.SUMMARY_BUNDLE_SQL),
+    (trends.subject_difficulty_trend, trends.SUBJECT_DIFFICULTY_TREND_SQL),
+    (trends.copy_file_audit, trends.COPY_FILE_AUDIT_SQL),
 ]
 
 

@@ -25,20 +25,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _ymd_to_date(text: Column) -> Column:
-    ymd = F.concat_ws(
-        "-",
-        F.regexp_extract(text, _DATE_PART, 1),
-        F.regexp_extract(text, _DATE_PART, 2),
-        F.regexp_extract(text, _DATE_PART, 3),
-    )
-    return F.try_to_date(ymd, "yyyy-M-d")
-
-
 def parse_date_strict(c: Column | str) -> Column:
-    """A valid calendar date written yyyy/M/d (padding optional), else null."""
+    """A valid calendar date written yyyy/M/d (padding optional), else null.
+
+    The shape check rejects anything but digits and slashes; Spark's
+    'yyyy/M/d' parser accepts padded and unpadded fields and rejects
+    impossible dates such as 2026/02/30.
+    """
     c = _col(c)
-    return F.when(c.rlike(STRICT_SHAPE), _ymd_to_date(c))
+    return F.when(c.rlike(STRICT_SHAPE), F.try_to_date(c, "yyyy/M/d"))
 
 
 def parse_date_fixed(c: Column | str) -> Column:
@@ -49,7 +44,8 @@ def parse_date_fixed(c: Column | str) -> Column:
 def parse_date_lenient(c: Column | str) -> Column:
     """Also accepts '-' separators and a trailing time; keeps the date part."""
     c = _col(c)
-    return F.when(c.rlike(LENIENT_SHAPE), _ymd_to_date(c))
+    date_part = F.translate(F.regexp_extract(c, _DATE_PART, 0), "-", "/")
+    return F.when(c.rlike(LENIENT_SHAPE), F.try_to_date(date_part, "yyyy/M/d"))
 
 
 DATE_STYLES = {

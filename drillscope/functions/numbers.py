@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from drillscope.functions.text import strip_whitespace
+from drillscope.functions.text import WHITESPACE
 
-# A plain decimal number: optional sign, ASCII digits, optional fraction.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# A plain decimal number (optional sign, ASCII digits, optional fraction),
+# possibly surrounded by whitespace; group 1 is the number.
+PLAIN_NUMBER = rf"^[{WHITESPACE}]*([+-]?[0-9]+(\.[0-9]+)?)[{WHITESPACE}]*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,14 +28,14 @@ def number_or_zero(c: Column | str) -> Column:
     '10', ' 7', '10.0' and '-3' parse; 'abc', '1,0', '10問', 'NaN', '' and
     full-width digits do not.
     """
-    t = strip_whitespace(c)
-    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double")).otherwise(F.lit(0.0))
+    number = F.regexp_extract(_col(c), PLAIN_NUMBER, 1)
+    return F.coalesce(F.when(number != "", number.try_cast("double")), F.lit(0.0))
 
 
 def is_junk(c: Column | str) -> Column:
     """True for non-null text that is not a plain number."""
     c = _col(c)
-    return c.isNotNull() & ~F.coalesce(strip_whitespace(c).rlike(PLAIN_NUMBER), F.lit(False))
+    return c.isNotNull() & ~c.rlike(PLAIN_NUMBER)
 
 
 def rate_raw(correct: Column | str, questions: Column | str) -> Column:

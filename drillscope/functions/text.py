@@ -48,9 +48,11 @@ def name_collapse(c: Column | str) -> Column:
     """Trim, then turn every inner whitespace run into one ASCII space.
 
     Spaced and unspaced spellings stay distinct: '試験 一郎' and '試験一郎'
-    are different names under this rule.
+    are different names under this rule. Every run, outer ones included,
+    first becomes a single ASCII space, which ``trim`` then removes at the
+    ends: one regex pass per value.
     """
-    return F.regexp_replace(strip_whitespace(c), f"[{WHITESPACE}]+", " ")
+    return F.trim(F.regexp_replace(_col(c), f"[{WHITESPACE}]+", " "))
 
 
 def has_kanji(c: Column | str) -> Column:

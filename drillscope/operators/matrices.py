@@ -36,10 +36,14 @@ def grid_long(cells: DataFrame, row_keys: list[str], col_keys: list[str],
     an equi-join on the full cell key - linear in the grid size.
     """
     rows = cells.select(*row_keys).distinct()
-    keys = collect_bounded(cells.select(*col_keys).distinct().orderBy(*col_keys), MAX_COLUMNS, "matrix columns")
-    universe = F.array(*[F.struct(*[F.lit(r[k]).alias(k) for k in col_keys]) for r in keys]) if keys else None
-    if universe is None:
+    keys = collect_bounded(cells.select(F.to_json(F.struct(*col_keys)).alias("_k")).distinct(),
+                           MAX_COLUMNS, "matrix columns")
+    if not keys:
         return cells.sparkSession.createDataFrame([], _long_schema(cells, row_keys, col_keys, measures))
+    fields = {f.name: f.dataType.simpleString() for f in cells.schema.fields}
+    key_type = "array<struct<" + ",".join(f"`{k}`:{fields[k]}" for k in col_keys) + ">>"
+    # One JSON literal, parsed once when the plan is optimised: a single constant array.
+    universe = F.from_json(F.lit("[" + ",".join(r[0] for r in keys) + "]"), key_type)
     grid = rows.select(*row_keys, F.explode(universe).alias("_col"))
     grid = grid.select(*row_keys, *[F.col("_col")[k].alias(k) for k in col_keys])
     vals = cells.select(*row_keys, *col_keys, *[F.col(c).cast("double").alias(f"_m{i}")

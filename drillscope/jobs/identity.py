@@ -12,6 +12,7 @@ from drillscope.functions.text import has_kanji, id_prefix, name_collapse, name_
 from drillscope.jobs import sqlparts as _sql
 from drillscope.operators import graph
 from drillscope.operators import identity as ident
+from drillscope.operators.joins import lookup_join
 from drillscope.sources import tables
 
 NAME_FORMS = {"raw": lambda c: F.col(c), "squashed": name_squash, "collapsed": name_collapse}
@@ -97,7 +98,8 @@ def unify_name_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
                                                      F.col("preferred").alias("name"))
     rows = a.where(F.col("learner_id").isNotNull()).select(
         "source_file", "line_no", "received_at", id_prefix("learner_id").alias("learner_id"))
-    return rows.join(names, "learner_id", "left").select("source_file", "line_no", "received_at", "learner_id", "name")
+    out = lookup_join(rows, names, ["learner_id"], ["source_file", "line_no"], "left")
+    return out.select("source_file", "line_no", "received_at", "learner_id", "name")
 
 
 def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,11 +45,19 @@ def modal_id_by_name(df: DataFrame, name_col: str = "name", extra_keys: list[str
 
 
 def unify_id_by_name(df: DataFrame, modal: DataFrame, name_col: str = "name",
-                     extra_keys: list[str] | None = None) -> DataFrame:
-    """Replace every row's ID with its name's modal ID (null names get null)."""
+                     extra_keys: list[str] | None = None,
+                     salt_cols: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
+    """Replace every row's ID with its name's modal ID (null names get null).
+
+    A row-level join: the per-name map is broadcast within its size bound and
+    salted beyond it (see ``joins.lookup_join``), so a hot name never lands
+    in one task.
+    """
+    from drillscope.operators.joins import lookup_join
+
     keys = [*(extra_keys or []), name_col]
     m = modal.select(*keys, F.col("modal_id").alias("_modal"))
-    out = df.join(m, keys, "left")
+    out = lookup_join(df, m, keys, list(salt_cols), "left")
     return out.withColumn("learner_id", F.col("_modal")).drop("_modal")
 
 

@@ -40,3 +40,30 @@ def literal_array(values: list, element_type: str):
     if not values:
         return F.array().cast(f"array<{element_type}>")
     return F.array(*[F.lit(v) for v in values]).cast(f"array<{element_type}>")
+
+
+# A per-key lookup table up to this many rows is broadcast; beyond it the
+# join is salted.
+LOOKUP_BROADCAST_ROWS = 2_000_000
+SALT_BUCKETS = 16
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], salt_cols: list[str], how: str = "left",
+                max_broadcast_rows: int = LOOKUP_BROADCAST_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Attach a one-row-per-key lookup to every row, safe for a key holding a large share of rows.
+
+    The lookup is checkpointed once (it is an aggregate of the input) and
+    counted. Within the bound it is broadcast and ``rows`` is never shuffled.
+    Beyond it, the join is salted: each lookup row is copied into
+    ``buckets`` salt values and each input row picks one by hashing its
+    ``salt_cols``, so a hot key's rows spread over ``buckets`` tasks.
+    """
+    from drillscope.session import materialize
+
+    lookup = materialize(lookup)
+    if lookup.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(lookup), on, how)
+    salt = "_salt"
+    salted_rows = rows.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(buckets)))
+    salted_lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    return salted_rows.join(salted_lookup, [*on, salt], how).drop(salt)

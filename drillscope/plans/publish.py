@@ -16,6 +16,7 @@ from drillscope.operators import daily as daily_ops
 from drillscope.operators import feedback as feedback_ops
 from drillscope.operators import matrices
 from drillscope.operators import summary as summary_ops
+from drillscope.operators.joins import lookup_join
 from drillscope.operators.ordering import ranked_top, with_positions
 from drillscope.functions.dates import parse_date_strict
 from drillscope.plans import pipelines
@@ -78,7 +79,7 @@ def publish_organize(spark: SparkSession, data_dir: str, out_dir: str) -> None:
         raise ValueError(f"cannot split per learner without columns {sorted(missing)}")
     rows = pipelines.organize_rows(attempts)
     split = pipelines.per_learner_split(rows).select("learner_id", "file_key")
-    out = rows.join(split, "learner_id", "inner").select(
+    out = lookup_join(rows, split, ["learner_id"], ["source_file", "line_no"], "inner").select(
         "file_key", F.col("typed_id").alias("learner_id_typed"), "learner_id", "name", "study_date", "study_time",
         "subject", "questions", "correct", "rate", "note")
     writers.write_per_learner(out, f"{out_dir}/student_data")

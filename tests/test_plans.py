@@ -36,3 +36,19 @@ def test_filters_reach_a_well_split_scan(spark, sf_small):
 
     plan = _plan(preferred_name_by_prefix(tables.load(spark, sf_small, "drill_attempts")))
     assert "PushedFilters: [IsNotNull(learner_id), IsNotNull(name)]" in plan
+
+
+def test_lookup_join_salts_beyond_the_bound(spark):
+    from pyspark.sql import functions as F
+
+    from drillscope.operators.joins import lookup_join
+
+    # Made-up rows: one hot key holding most rows, and a per-key lookup.
+    rows = spark.range(2000).select(F.when(F.col("id") % 3 == 0, F.lit("k1")).otherwise(F.lit("hot")).alias("k"),
+                                    F.col("id").alias("line_no"), F.lit("f.csv").alias("source_file"))
+    lookup = spark.createDataFrame([("hot", 1), ("k1", 2), ("k2", 3)], "k string, v int")
+    salted = lookup_join(rows, lookup, ["k"], ["source_file", "line_no"], max_broadcast_rows=1)
+    broadcast = lookup_join(rows, lookup, ["k"], ["source_file", "line_no"])
+    assert "_salt" in _plan(salted) and "BroadcastHashJoin" in _plan(broadcast)
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, broadcast.collect()))
+    assert salted.count() == 2000

@@ -140,3 +140,46 @@ def publish_feedback(spark: SparkSession, data_dir: str, out_dir: str, period: s
                      as_of: str | None = None) -> DataFrame:
     """Write one HTML report per learner; returns the list of reports written."""
     return writers.write_documents(feedback_documents(spark, data_dir, period, as_of), f"{out_dir}/reports")
+
+
+def publish_merged_exports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Merge a new batch of raw export files into the landed attempts and publish it.
+
+    The batch is parsed and validated first (the manifest is computed before
+    any write); the merged table and the batch manifest are then published
+    together or not at all. Files replace earlier loads of the same path
+    wholly, so publishing the same batch again yields the same table.
+    Returns the manifest.
+    """
+    from drillscope.sources import exports
+
+    files = tables.export_files(spark, data_dir)
+    parsed = exports.parse_exports(files)
+    manifest = exports.ingest_manifest(files, parsed)
+    merged = exports.merge_new_exports(tables.attempts(spark, data_dir), files)
+    writers.publish_bundle({"drill_attempts": merged, "ingest_manifest": manifest}, f"{out_dir}/merged")
+    return spark.read.parquet(f"{out_dir}/merged/ingest_manifest")
+
+
+def publish_weekly_feedback(spark: SparkSession, data_dir: str, out_dir: str, week_id: int,
+                            as_of: str | None = None) -> DataFrame:
+    """One report week: its daily facts (BOM CSV) and one HTML report per learner.
+
+    Only rows whose source file lies in the week's folder count; the week's
+    label is the report period. Returns the list of reports written.
+    """
+    weeks = tables.report_weeks(spark, data_dir).where(F.col("week_id") == week_id).collect()
+    if not weeks:
+        raise ValueError(f"unknown report week {week_id}")
+    week = weeks[0]
+    attempts = tables.attempts(spark, data_dir).where(F.col("source_file").startswith(week["folder"] + "/"))
+    excluded = tables.excluded_learners(spark, data_dir)
+    daily = pipelines.integrate_by_name(attempts)
+    writers.write_flat_csv(daily.orderBy(F.col("learner_id").asc_nulls_last(), "study_date", "subject", "name"),
+                           f"{out_dir}/week_{week_id}/daily_csv")
+    compared = cohort_ops.compare_to_cohort(cohort_ops.feedback_rows(daily, excluded))
+    profiles = feedback_ops.with_feedback_codes(cohort_ops.learner_profiles(compared))
+    texts = feedback_ops.with_comment_texts(profiles,
+                                            feedback_ops.template_map(tables.feedback_templates(spark, data_dir)))
+    docs = render_learner_html(texts, F.lit(week["label"]), F.lit(_today(as_of))).select("file_name", "html")
+    return writers.write_documents(docs, f"{out_dir}/week_{week_id}/reports")

@@ -76,3 +76,21 @@ def test_feedback_reports(spark, sf_small):
     assert rows and all(r["file_name"].endswith(".html") for r in rows)
     doc = spark.read.parquet(f"{out}/reports").first()["html"]
     assert doc.startswith("<!DOCTYPE html>") and "テスト期間" in doc
+
+
+def test_merged_exports_publish_together(spark, sf_small):
+    out = _fresh()
+    manifest = publish.publish_merged_exports(spark, sf_small, out)
+    assert manifest.count() > 0
+    merged = spark.read.parquet(f"{out}/merged/drill_attempts")
+    loaded = manifest.where("status = 'loaded'").agg({"n_lines": "sum"}).first()[0]
+    assert merged.where(merged.source_file.startswith("exports/")).count() == loaded
+
+
+def test_weekly_feedback_reports(spark, sf_small):
+    out = _fresh()
+    listing = publish.publish_weekly_feedback(spark, sf_small, out, week_id=10, as_of="2026-03-14")
+    assert os.path.isdir(f"{out}/week_10/daily_csv")
+    docs = spark.read.parquet(f"{out}/week_10/reports").collect()
+    assert len(docs) == listing.count()
+    assert all("年" in d["html"] for d in docs)

@@ -84,3 +84,31 @@ def test_merge_replaces_whole_files_and_is_repeatable(spark):
     assert got == [("exports/w1/a.csv", 1, "試験 一郎"), ("exports/w1/z.csv", 1, "残")]
     twice = exports.merge_new_exports(once, batch)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_ingest_matches_pandas_reading_each_file(spark, sf_small):
+    import io
+
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    from drillscope.jobs import ingest
+
+    got = {}
+    for r in ingest.ingest_exports(spark, sf_small).collect():
+        got[(r["file_id"], r["line_no"])] = tuple(r[c] for c in exports.HEADER_COLUMNS.values())
+    manifest = {r["file_id"]: r for r in ingest.ingest_manifest(spark, sf_small).collect()}
+    want = {}
+    for f in pq.read_table(f"{sf_small}/export_files.parquet").to_pylist():
+        raw = f["content"]
+        if manifest[f["file_id"]]["status"] != "loaded":
+            continue
+        try:
+            text = raw.decode("utf-8-sig")
+        except UnicodeDecodeError:
+            text = raw.decode("cp932")
+        frame = pd.read_csv(io.StringIO(text), dtype=str, keep_default_na=False)
+        assert len(frame) == manifest[f["file_id"]]["n_lines"]
+        for i, rec in enumerate(frame.to_dict("records"), start=1):
+            want[(f["file_id"], i)] = tuple((rec.get(h) or None) for h in exports.HEADER_COLUMNS)
+    assert got == want

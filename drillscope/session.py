@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job is written for: adaptive execution re-plans joins and
@@ -42,18 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     progress there. The setting belongs to the cluster; this raises when it
     is missing rather than falling back to a machine-local folder.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run's state."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def materialize(df):

@@ -33,14 +33,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has task slots.
 
     A small table stored as one Parquet row group scans as a single task, so
     all row-level parsing before the first shuffle would run on one core. In
-    that case the rows are round-robin repartitioned over the task slots; a
-    large table already scans in many splits and is returned unchanged, so no
-    extra shuffle is planned at scale.
+    that case the rows are hash-partitioned on their identity ``keys`` over
+    the task slots (deterministic, and unlike round-robin it needs no sort);
+    a large table already scans in many splits and is returned unchanged, so
+    no extra shuffle is planned at scale.
 
     Column pruning still reaches the scan. Row predicates are held above the
     exchange by a no-op filter on ``spark_partition_id()`` (nondeterministic,
@@ -50,13 +51,13 @@ def spread(df: DataFrame) -> DataFrame:
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots).where(F.spark_partition_id() >= 0)
+        return df.repartition(slots, *keys).where(F.spark_partition_id() >= 0)
     return df
 
 
 def attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed drill attempts: one row per data line of an export file."""
-    return spread(load(spark, data_dir, "drill_attempts"))
+    return spread(load(spark, data_dir, "drill_attempts"), ["source_file", "line_no"])
 
 
 def excluded_learners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +73,4 @@ def feedback_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "export_files"))
+    return spread(load(spark, data_dir, "export_files"), ["file_id"])

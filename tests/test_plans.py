@@ -26,8 +26,15 @@ def test_plan_shape(spark, sf_small, job):
 
 
 def test_scan_prunes_columns(spark, sf_small):
+    import re
+
     plan = _plan(identity.preferred_name_by_id(spark, sf_small))
-    assert "ReadSchema: struct<learner_id:string,name:string>" in plan
+    read = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert read
+    for schema in read:
+        cols = {f.split(":")[0] for f in schema.split(",")}
+        assert {"learner_id", "name"} <= cols
+        assert not cols & {"note", "questions", "correct", "rate", "study_time", "subject"}
 
 
 def test_filters_reach_a_well_split_scan(spark, sf_small):

@@ -68,10 +68,12 @@ def publish_integration_by_id(spark: SparkSession, data_dir: str, out_dir: str,
     writers.publish_bundle({"matrix": wide, "detail": daily, "totals": totals}, f"{out_dir}/bundle_{stamp}")
 
 
-def publish_organize(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def publish_organize(spark: SparkSession, data_dir: str, out_dir: str, named_files: bool = True) -> None:
     """Per-learner CSVs of deduplicated rows, and the wide subject matrix.
 
-    Refuses to split when the landed table lacks the name or ID column.
+    With ``named_files`` each learner's rows land in ``student_data/{file_key}.csv``;
+    otherwise in one partition folder per learner. Refuses to split when the
+    landed table lacks the name or ID column.
     """
     attempts = tables.attempts(spark, data_dir)
     missing = {"name", "learner_id"} - set(attempts.columns)
@@ -82,7 +84,10 @@ def publish_organize(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     out = lookup_join(rows, split, ["learner_id"], ["source_file", "line_no"], "inner").select(
         "file_key", F.col("typed_id").alias("learner_id_typed"), "learner_id", "name", "study_date", "study_time",
         "subject", "questions", "correct", "rate", "note")
-    writers.write_per_learner(out, f"{out_dir}/student_data")
+    if named_files:
+        writers.write_per_learner_files(out, f"{out_dir}/student_data")
+    else:
+        writers.write_per_learner(out, f"{out_dir}/student_data")
     long = matrices.matrix_subject(pipelines.organize_learners(attempts))
     wide = matrices.to_wide(long, ["learner_id", "name"], ["subject"], F.col("subject"),
                             list(matrices.SUBJECT_MEASURES), measure_major=True)
@@ -137,9 +142,16 @@ def feedback_documents(spark: SparkSession, data_dir: str, period: str, as_of: s
 
 
 def publish_feedback(spark: SparkSession, data_dir: str, out_dir: str, period: str,
-                     as_of: str | None = None) -> DataFrame:
-    """Write one HTML report per learner; returns the list of reports written."""
-    return writers.write_documents(feedback_documents(spark, data_dir, period, as_of), f"{out_dir}/reports")
+                     as_of: str | None = None, html_files: bool = False) -> DataFrame:
+    """Write one HTML report per learner; returns the list of reports written.
+
+    Reports are stored as a (file_name, html) table; with ``html_files`` each
+    is also written as its own ``{id}_{name}.html`` file under ``html/``.
+    """
+    listing = writers.write_documents(feedback_documents(spark, data_dir, period, as_of), f"{out_dir}/reports")
+    if html_files:
+        writers.write_document_files(spark.read.parquet(f"{out_dir}/reports"), f"{out_dir}/html")
+    return listing
 
 
 def publish_merged_exports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

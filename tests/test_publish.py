@@ -45,9 +45,21 @@ def test_integration_by_id_names_outputs_with_run_date(spark, sf_small):
     assert m.columns[2].endswith("_問") and m.columns[3].endswith("_正") and m.columns[4].endswith("_率")
 
 
-def test_organize_writes_one_folder_per_learner(spark, sf_small):
+def test_organize_writes_one_named_csv_per_learner(spark, sf_small):
+    from drillscope.jobs import integration
+
     out = _fresh()
     publish.publish_organize(spark, sf_small, out)
+    files = sorted(f for f in os.listdir(f"{out}/student_data") if not f.startswith("."))
+    keys = sorted(r["file_key"] + ".csv" for r in integration.per_learner_split(spark, sf_small).collect())
+    assert files == keys
+    text = open(os.path.join(out, "student_data", files[0]), encoding="utf-8").read()
+    assert text.startswith("learner_id_typed,")
+
+
+def test_organize_writes_one_folder_per_learner(spark, sf_small):
+    out = _fresh()
+    publish.publish_organize(spark, sf_small, out, named_files=False)
     dirs = [d for d in os.listdir(f"{out}/student_data") if d.startswith("file_key=")]
     assert dirs
     for d in dirs:
@@ -71,9 +83,12 @@ def test_summary_bundle_and_markdown(spark, sf_small):
 
 def test_feedback_reports(spark, sf_small):
     out = _fresh()
-    listing = publish.publish_feedback(spark, sf_small, out, period="テスト期間", as_of="2026-03-14")
+    listing = publish.publish_feedback(spark, sf_small, out, period="テスト期間", as_of="2026-03-14",
+                                       html_files=True)
     rows = listing.collect()
     assert rows and all(r["file_name"].endswith(".html") for r in rows)
+    written = sorted(f for f in os.listdir(f"{out}/html") if not f.startswith("."))
+    assert written == sorted(r["file_name"] for r in rows)
     doc = spark.read.parquet(f"{out}/reports").first()["html"]
     assert doc.startswith("<!DOCTYPE html>") and "テスト期間" in doc
 

@@ -187,3 +187,15 @@ def stage_counts(selected: DataFrame, excluded: DataFrame) -> DataFrame:
             .unionByName(kept_n.select(F.lit("after_exclusion").alias("stage"), F.col("after_exclusion").alias("n")))
             .unionByName(kept_n.select(F.lit("null_name").alias("stage"), F.col("null_name").alias("n")))
             .unionByName(kept_n.select(F.lit("learners").alias("stage"), F.col("learners").alias("n"))))
+
+
+def all_rows_order() -> list:
+    """The published order of the cleaned rows: name, date, time, landing position.
+
+    Names and parsed dates sort with nulls last; the remaining source
+    columns complete the order where a landing position repeats.
+    """
+    tie_break = ["study_date", "learner_id", "subject", "questions", "correct", "rate", "note"]
+    return [F.col("name").asc_nulls_last(), parse_date_fixed("study_date").asc_nulls_last(),
+            F.col("study_time").asc_nulls_last(), F.col("source_file").asc(), F.col("line_no").asc(),
+            *[F.col(c).asc_nulls_last() for c in tie_break]]

@@ -18,7 +18,6 @@ from drillscope.operators import matrices
 from drillscope.operators import summary as summary_ops
 from drillscope.operators.joins import lookup_join
 from drillscope.operators.ordering import ranked_top, with_positions
-from drillscope.functions.dates import parse_date_strict
 from drillscope.plans import pipelines
 from drillscope.reports.html import render_learner_html
 from drillscope.reports.markdown import render_summary_markdown
@@ -101,8 +100,7 @@ def summary_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     cells = summary_ops.learner_cells(rows)
     summary = summary_ops.learner_summary(cells)
     detail = summary_ops.learner_subject_stats(cells)
-    order = [F.col("name").asc_nulls_last(), parse_date_strict("study_date").asc_nulls_last(),
-             F.col("study_time").asc_nulls_last(), F.col("source_file").asc(), F.col("line_no").asc()]
+    order = summary_ops.all_rows_order()
     all_rows = with_positions(rows, order).select("pos", "name", "learner_id", "study_date", "study_time", "subject")
     return {"summary": summary, "detail": detail, "all_rows": all_rows}
 

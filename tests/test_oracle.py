@@ -80,3 +80,31 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_expected_sql(spark, sf_medium, job, sql):
     assert_same(job(spark, sf_medium), duck(sf_medium), sql)
+
+
+ODD_CASES = [
+    (quality.dedupe_attempts, quality.DEDUPE_ATTEMPTS_SQL),
+    (quality.file_quality, quality.FILE_QUALITY_SQL),
+    (quality.duplicate_sources, quality.DUPLICATE_SOURCES_SQL),
+    (identity.coerce_measures, identity.COERCE_MEASURES_SQL),
+    (identity.unify_id_by_name, identity.UNIFY_ID_BY_NAME_SQL),
+    (identity.identity_conflicts, identity.IDENTITY_CONFLICTS_SQL),
+    (summary.exclude_learners, summary.EXCLUDE_LEARNERS_SQL),
+    (summary.sort_attempts, summary.SORT_ATTEMPTS_SQL),
+    (summary.learner_summary, summary.LEARNER_SUMMARY_SQL),
+    (summary.stage_counts, summary.STAGE_COUNTS_SQL),
+    (integration.integrate_by_id, integration.INTEGRATE_BY_ID_SQL),
+    (integration.per_learner_split, integration.PER_LEARNER_SPLIT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_name_keyed_facts_refuse_unparsable_dates(spark, odd_dir):
+    from drillscope.operators.daily import UnparsableDateError
+
+    with pytest.raises(UnparsableDateError):
+        integration.integrate_by_name(spark, odd_dir)

@@ -11,6 +11,7 @@ from drillscope.functions.text import (
     file_name_of,
 )
 from drillscope.functions.numbers import (
+    format_count,
     format_one_decimal,
     format_signed_one_decimal,
     is_junk,
@@ -18,6 +19,7 @@ from drillscope.functions.numbers import (
     rate_int,
     rate_one_decimal,
     rate_raw,
+    run_stamp,
 )
 from drillscope.functions.dates import (
     parse_date_fixed,
@@ -41,6 +43,7 @@ __all__ = [
     "name_squash",
     "strip_whitespace",
     "file_name_of",
+    "format_count",
     "format_one_decimal",
     "format_signed_one_decimal",
     "is_junk",
@@ -48,6 +51,7 @@ __all__ = [
     "rate_int",
     "rate_one_decimal",
     "rate_raw",
+    "run_stamp",
     "parse_date_fixed",
     "parse_date_lenient",
     "parse_date_strict",

@@ -76,3 +76,14 @@ def format_signed_one_decimal(c: Column | str) -> Column:
     """One decimal with a leading '+' when the value is >= 0."""
     c = _col(c)
     return F.concat(F.when(c >= 0, F.lit("+")).otherwise(F.lit("")), format_one_decimal(c))
+
+
+def format_count(c: Column | str) -> Column:
+    """A count with thousands separators and no decimals ('12,345')."""
+    return F.format_number(_col(c).cast("double"), 0)
+
+
+def run_stamp(as_of: str | None = None, pattern: str = "yyyy-MM-dd") -> Column:
+    """The run date (or time) for output names and report headers; now when ``as_of`` is None."""
+    ts = F.current_timestamp() if as_of is None else F.to_timestamp(F.lit(as_of))
+    return F.date_format(ts, pattern)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from drillscope.functions.keys import report_file_name
 from drillscope.functions.labels import grade_class
-from drillscope.functions.numbers import format_one_decimal, format_signed_one_decimal
+from drillscope.functions.numbers import format_count, format_one_decimal, format_signed_one_decimal
 
 DEFAULT_STYLESHEET = (
     "body{font-family:sans-serif;margin:24px;color:#222}"
@@ -38,10 +38,6 @@ def _lines(texts: Column) -> Column:
     return F.array_join(F.transform(texts, lambda t: escape_html(t)), "<br>")
 
 
-def _count(c: Column) -> Column:
-    return F.format_number(c, 0)
-
-
 def render_learner_html(fb: DataFrame, period: Column, as_of: Column,
                         stylesheet: str = DEFAULT_STYLESHEET) -> DataFrame:
     """Add ``file_name`` and ``html`` to feedback rows.
@@ -70,8 +66,8 @@ def render_learner_html(fb: DataFrame, period: Column, as_of: Column,
         escape_html(F.col("name")), F.lit("</title><style>"), F.lit(stylesheet), F.lit("</style></head><body>"),
         F.lit("<header><p class=\"period\">"), escape_html(period), F.lit("</p><h1>"), escape_html(F.col("name")),
         F.lit("</h1></header><section class=\"tiles\">"),
-        F.lit("<div class=\"tile\">問題数 "), _count(F.col("questions")), F.lit("</div>"),
-        F.lit("<div class=\"tile\">正答数 "), _count(F.col("correct")), F.lit("</div>"),
+        F.lit("<div class=\"tile\">問題数 "), format_count("questions"), F.lit("</div>"),
+        F.lit("<div class=\"tile\">正答数 "), format_count("correct"), F.lit("</div>"),
         F.lit("<div class=\"tile\">正答率 "), format_one_decimal("accuracy"), F.lit("%</div>"),
         F.lit("<div class=\"tile "), grade_class("grade"), F.lit("\">評価 "), escape_html(F.col("grade")),
         F.lit("</div></section><section><h2>分野別</h2><ul>"), F.array_join(by_score, ""), F.lit("</ul></section>"),

@@ -44,6 +44,7 @@ HEADER_COLUMNS = {
 # A file can feed the summary job only when its header has both of these.
 SUBJECT_HEADER = "分野"
 NAME_HEADER = "氏名"
+SUMMARY_HEADERS = (NAME_HEADER, SUBJECT_HEADER)
 
 PARSED_SCHEMA = (
     "file_id long, kind string, encoding string, header array<string>, status string, "
@@ -126,10 +127,23 @@ def ingest_manifest(export_files: DataFrame, parsed: DataFrame | None = None) ->
                       has_subject.alias("has_subject"), is_copy("path").alias("is_copy"))
 
 
-def ingest_exports(export_files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """One row per data line of every readable export, the nine columns as text."""
+def ingest_exports(export_files: DataFrame, parsed: DataFrame | None = None,
+                   required_headers: tuple[str, ...] = ()) -> DataFrame:
+    """One row per data line of every readable export, the nine columns as text.
+
+    With ``required_headers`` only files whose header holds all of them are
+    read (the summary job reads a file only when it has both the name and
+    the subject header).
+    """
     parsed = parsed if parsed is not None else parse_exports(export_files)
-    return parsed.where(F.col("kind") == "line").select("file_id", "line_no", *ATTEMPT_SOURCE_COLUMNS)
+    lines = parsed.where(F.col("kind") == "line")
+    if required_headers:
+        ok = F.lit(True)
+        for h in required_headers:
+            ok = ok & F.array_contains("header", h)
+        gated = parsed.where((F.col("kind") == "file") & ok).select("file_id")
+        lines = lines.join(gated, "file_id", "left_semi")
+    return lines.select("file_id", "line_no", *ATTEMPT_SOURCE_COLUMNS)
 
 
 def merge_new_exports(attempts: DataFrame, export_files: DataFrame) -> DataFrame:

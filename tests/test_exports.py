@@ -61,6 +61,8 @@ def test_spark_ingest_aligns_columns_by_header(spark):
     assert set(rows) == {1, 2, 4}
     assert rows[1].asDict() == rows[2].asDict() | {"file_id": 1}
     assert rows[4]["subject"] is None and rows[4]["rate"] is None and rows[4]["questions"] == "10"
+    gated = {r["file_id"] for r in exports.ingest_exports(df, required_headers=exports.SUMMARY_HEADERS).collect()}
+    assert gated == {1, 2}
     man = {r["file_id"]: r for r in exports.ingest_manifest(df).collect()}
     assert man[3]["status"] == "empty" and man[3]["header"] == [] and man[3]["n_lines"] == 0
     assert man[5]["status"] == "bad_row"

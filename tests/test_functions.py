@@ -120,3 +120,11 @@ def test_cleaning_laws(spark, s):
     assert r["cl"] == r["cl2"] and r["co"] == r["co2"]
     assert r["cl"] == " ".join(s.split())
     assert r["co"] == "".join(s.split())
+
+
+def test_count_format_and_run_stamp(spark):
+    df = spark.createDataFrame([(12345.0,)], "v double")
+    r = df.select(fx.format_count("v").alias("c"), fx.run_stamp("2026-03-14 10:30:00", "yyyyMMdd").alias("d"),
+                  fx.run_stamp(None).alias("now")).first()
+    assert (r["c"], r["d"]) == ("12,345", "20260314")
+    assert len(r["now"]) == 10

@@ -4,7 +4,8 @@ Nodes are squashed names and six-character ID prefixes; an edge joins a name
 and a prefix that co-occur on some row. Each round every node takes the
 smallest label among itself and its neighbours (a join of the edge list with
 the labels, then a grouped ``min`` with map-side combining); rounds stop when
-no label changes. Labels are checkpointed into the shared checkpoint folder
+no label changes; a shortcut step (each node also takes its label's label)
+keeps the number of rounds low on long chains. Labels are checkpointed into the shared checkpoint folder
 every round so lineage stays one round deep and a lost executor only
 recomputes the current round.
 """
@@ -37,9 +38,15 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     for _ in range(max_rounds):
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        nxt = (labels.join(offered, "node", "left")
-               .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("changed")))
+        stepped = (labels.join(offered, "node", "left")
+                   .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+                           (F.col("offer") < F.col("label")).alias("changed")))
+        # Shortcut: a node also takes its label's own label (still in the same component),
+        # so long chains converge in a logarithmic number of rounds.
+        jumps = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+        nxt = (stepped.join(jumps, "label", "left")
+               .select("node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"),
+                       (F.col("changed") | F.coalesce(F.col("jump") < F.col("label"), F.lit(False))).alias("changed")))
         nxt = nxt.checkpoint()
         if nxt.where(F.col("changed")).limit(1).count() == 0:
             return nxt.select("node", "label")

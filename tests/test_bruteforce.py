@@ -133,3 +133,15 @@ def test_learner_streaks_match_python_runs(spark, sf_medium):
             current += 1
             w -= 1
         assert (got[learner]["longest_run"], got[learner]["current_run"]) == (longest, current)
+
+
+def test_components_on_a_long_chain(spark):
+    from drillscope.operators.graph import identity_components
+
+    # A made-up chain name0 - id0 - name1 - id1 - ... of 40 links, plus one isolated name.
+    pairs = [(f"n{i:03d}", f"P{i:05d}") for i in range(40)] + [(f"n{i + 1:03d}", f"P{i:05d}") for i in range(39)]
+    pairs.append(("lonely", None))
+    rows = spark.createDataFrame(pairs, "sname string, pfx string")
+    got = {(r["node_kind"], r["node"]): r["component"] for r in identity_components(rows).collect()}
+    assert got[("name", "lonely")] == "name:lonely"
+    assert {v for k, v in got.items() if k[1] != "lonely"} == {"P00000"}

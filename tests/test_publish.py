@@ -109,3 +109,28 @@ def test_weekly_feedback_reports(spark, sf_small):
     docs = spark.read.parquet(f"{out}/week_10/reports").collect()
     assert len(docs) == listing.count()
     assert all("年" in d["html"] for d in docs)
+
+
+def test_bundle_is_all_or_nothing(spark):
+    from pyspark.sql import functions as F
+
+    from drillscope.sinks.writers import publish_bundle
+
+    out = _fresh() + "/bundle"
+    good = spark.range(5)
+    bad = spark.range(5).select(F.when(F.col("id") == 3, F.raise_error(F.lit("made-up failure")))
+                                .otherwise(F.col("id")).alias("id"))
+    try:
+        publish_bundle({"good": good, "bad": bad}, out)
+        raised = False
+    except Exception:
+        raised = True
+    assert raised and not os.path.exists(out)
+    publish_bundle({"good": good}, out)
+    assert spark.read.parquet(f"{out}/good").count() == 5
+    try:
+        publish_bundle({"good": good}, out)
+        exists_error = False
+    except FileExistsError:
+        exists_error = True
+    assert exists_error

@@ -70,14 +70,20 @@ def publish_bundle(tables: dict[str, DataFrame], path: str, fmt: str = "parquet"
     if fs.exists(target):
         raise FileExistsError(path)
     staging = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".staging-{target.getName()}-{uuid.uuid4().hex}")
-    for name, df in tables.items():
-        dest = staging.toString() + "/" + name
-        if fmt == "csv":
-            write_flat_csv(df, dest)
-        else:
-            df.write.format(fmt).save(dest)
-    if not fs.rename(staging, target):
-        raise OSError(f"could not publish {path}")
+    try:
+        for name, df in tables.items():
+            dest = staging.toString() + "/" + name
+            if fmt == "csv":
+                write_flat_csv(df, dest)
+            else:
+                df.write.format(fmt).save(dest)
+        if not fs.rename(staging, target):
+            raise OSError(f"could not publish {path}")
+    except Exception:
+        # The staging folder was created by this call; nothing of it is kept.
+        if fs.exists(staging):
+            fs.delete(staging, True)
+        raise
     return path
 
 

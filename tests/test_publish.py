@@ -126,6 +126,7 @@ def test_bundle_is_all_or_nothing(spark):
     except Exception:
         raised = True
     assert raised and not os.path.exists(out)
+    assert not [f for f in os.listdir(os.path.dirname(out)) if f.startswith(".staging")]
     publish_bundle({"good": good}, out)
     assert spark.read.parquet(f"{out}/good").count() == 5
     try:

@@ -130,23 +130,27 @@ def write_named_files(df: DataFrame, key: str, path: str, fmt: str = "csv", suff
     spark = df.sparkSession
     fs, target, jvm = _fs(spark, path)
     staging = f"{path.rstrip('/')}/.staging-{uuid.uuid4().hex}"
-    writer = df.repartition(key).write.partitionBy(key).options(**(options or {}))
-    writer.format(fmt).save(staging)
     fs_staging = jvm.org.apache.hadoop.fs.Path(staging)
     count = 0
-    for status in fs.listStatus(fs_staging):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(f"{key}="):
-            continue
-        value = _unescape_partition_value(name[len(key) + 1:])
-        parts = [p for p in fs.listStatus(status.getPath()) if p.getPath().getName().startswith("part-")]
-        if len(parts) != 1:
-            raise OSError(f"expected one part file for {value!r}, found {len(parts)}")
-        dest = jvm.org.apache.hadoop.fs.Path(target, value + suffix)
-        if not fs.rename(parts[0].getPath(), dest):
-            raise OSError(f"could not move the file for {value!r}")
-        count += 1
-    fs.delete(fs_staging, True)
+    try:
+        writer = df.repartition(key).write.partitionBy(key).options(**(options or {}))
+        writer.format(fmt).save(staging)
+        for status in fs.listStatus(fs_staging):
+            name = status.getPath().getName()
+            if not status.isDirectory() or not name.startswith(f"{key}="):
+                continue
+            value = _unescape_partition_value(name[len(key) + 1:])
+            parts = [p for p in fs.listStatus(status.getPath()) if p.getPath().getName().startswith("part-")]
+            if len(parts) != 1:
+                raise OSError(f"expected one part file for {value!r}, found {len(parts)}")
+            dest = jvm.org.apache.hadoop.fs.Path(target, value + suffix)
+            if not fs.rename(parts[0].getPath(), dest):
+                raise OSError(f"could not move the file for {value!r}")
+            count += 1
+    finally:
+        # The staging folder was created by this call.
+        if fs.exists(fs_staging):
+            fs.delete(fs_staging, True)
     return count
 
 

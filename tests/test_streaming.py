@@ -72,3 +72,14 @@ def test_dedupe_keeps_earliest_copy(spark):
     jobs.run_dedupe(spark, f"{landing}/*", table, ckpt, 1)
     got = jobs.dedupe_current(spark, table).collect()
     assert len(got) == 1 and got[0]["source_file"] == "w1/a.csv"
+
+
+def test_compaction_keeps_the_current_state(spark):
+    base = tempfile.mkdtemp(prefix="drillscope-compact-")
+    write = changelog.changelog_writer(f"{base}/log")
+    write(spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double"), 0)
+    write(spark.createDataFrame([("a", 5.0)], "k string, v double"), 1)
+    changelog.compact(spark, f"{base}/log", ["k"], f"{base}/compacted")
+    before = sorted(map(tuple, changelog.current(spark, f"{base}/log", ["k"]).collect()))
+    after = sorted(map(tuple, changelog.current(spark, f"{base}/compacted", ["k"]).collect()))
+    assert before == after == [("a", 5.0), ("b", 2.0)]

@@ -34,9 +34,9 @@ from drillscope.llm.texts import utf8_buffer
 #: Bytes of the substrings whose smallest hash names a bucket.
 GRAM = 32
 #: A bucket of more runs than this is split by whole strings.
-LARGE = 1000
+LARGE = 50_000
 #: Bytes of run texts that one task sorts at a time.
-SORTED_BYTES = 8 << 20
+SORTED_BYTES = 2 << 20
 #: Text bytes hashed at a time.
 BLOCK = 1 << 17
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drillscope.operators.graph import min_label_components
+from drillscope.session import materialize
 
 
 def spanning_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -28,6 +29,6 @@ def spanning_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every end of the edges (a, b); a component is named by its smallest node."""
-    edges = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
+    edges = materialize(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("label", F.col("node"))
     return min_label_components(nodes, edges).withColumnRenamed("label", "component")

@@ -117,6 +117,11 @@ def _cut_runs(length: int):
             order = order[np.lexsort((start[order], doc[row[order]]))]
             row, start, n, bucket, large = (x[order] for x in (row, start, n, bucket, large))
             new = _first_copies(text, offsets[row] + start, n + length - 1)
+            if len(row):  # neighbouring runs that are known to repeat go on as one
+                on = np.concatenate([[False], ~new[1:] & ~new[:-1] & (row[1:] == row[:-1]) & (start[1:] == start[:-1] + n[:-1])])
+                head = np.flatnonzero(~on)
+                n = np.add.reduceat(n, head)
+                row, start, bucket, large, new = (x[head] for x in (row, start, bucket, large, new))
             split = new & large.astype(bool)
             if split.any():
                 own = np.repeat(np.flatnonzero(split), n[split])

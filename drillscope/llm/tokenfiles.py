@@ -3,7 +3,7 @@
 A file holds equal-length sequences: ``ids`` and ``mask`` are fixed-size lists, so any
 sequence is found by its number and read without a copy. Documents follow each other in
 ascending id without padding between them; only the last sequence of a file is filled
-up, with mask 0. ``documents`` lists the documents that end in a sequence and where.
+up, with a false mask. Ids take 16 bits each where the vocabulary allows. ``documents`` lists the documents that end in a sequence and where.
 """
 
 from __future__ import annotations
@@ -18,16 +18,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drillscope.llm.tokens import token_blocks
+from drillscope.llm.tokens import token_blocks, vocabulary_size
 from drillscope.session import materialize
 
 #: Sequences of a record batch.
 BATCH = 512
 
 
-def file_schema(size: int) -> pa.Schema:
+def file_schema(size: int, ids: pa.DataType) -> pa.Schema:
     ends = pa.list_(pa.struct([("doc", pa.int64()), ("end", pa.int32())]))
-    return pa.schema([("ids", pa.list_(pa.uint32(), size)), ("mask", pa.list_(pa.uint8(), size)), ("documents", ends)])
+    return pa.schema([("ids", pa.list_(ids, size)), ("mask", pa.list_(pa.bool_(), size)), ("documents", ends)])
 
 
 def store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -37,16 +37,16 @@ def store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
-def _sequences(ids: np.ndarray, docs: list[tuple[int | None, int]], size: int) -> pa.RecordBatch:
+def _sequences(ids: np.ndarray, docs: list[tuple[int | None, int]], schema: pa.Schema) -> pa.RecordBatch:
     """Ids from a sequence's start on, the last sequence filled up; ``docs`` has (document, end among the ids)."""
+    size = schema.field("ids").type.list_size
     n = -(-len(ids) // size)
-    full, mask = np.zeros(n * size, np.uint32), np.zeros(n * size, np.uint8)
-    full[:len(ids)], mask[:len(ids)] = ids, 1
+    full, mask = np.zeros(n * size, schema.field("ids").type.value_type.to_pandas_dtype()), np.arange(n * size) < len(ids)
+    full[:len(ids)] = ids
     end = np.array([e for _, e in docs], np.int64)
     offsets = np.searchsorted(end, np.arange(n + 1) * size, "right")
     offsets[0] = 0
     entries = pa.StructArray.from_arrays([pa.array([d for d, _ in docs], pa.int64()), pa.array(end - np.maximum(end - 1, 0) // size * size, pa.int32())], ["doc", "end"])
-    schema = file_schema(size)
     return pa.record_batch([pa.FixedSizeListArray.from_arrays(pa.array(full), size), pa.FixedSizeListArray.from_arrays(pa.array(mask), size),
                             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries).cast(schema.field("documents").type)], schema=schema)
 
@@ -62,23 +62,24 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         place, path = store(folder)
         task = TaskContext.get()
         name = f"part-{task.partitionId():05d}-{task.taskAttemptId()}.arrow"
+        schema = file_schema(size, pa.uint16() if vocabulary_size(tokenizer) <= 1 << 16 else pa.uint32())
         out, ids, ends, total = None, np.zeros(0, np.uint32), [], 0
         for batch in batches:
             doc = batch.column("doc").to_pylist()
             for rows, new, offsets in token_blocks(batch.column("text"), tokenizer, end_id):
                 if out is None:
                     sink = place.open_output_stream(f"{path}/{name}")
-                    out = pa.ipc.new_file(sink, file_schema(size))
+                    out = pa.ipc.new_file(sink, schema)
                 ends += zip(doc[rows], (offsets[1:] + len(ids)).tolist())
                 ids = np.concatenate([ids, new])
                 total += len(new)
                 while len(ids) > BATCH * size:
                     cut = BATCH * size
                     done = sum(e <= cut for _, e in ends)
-                    out.write_batch(_sequences(ids[:cut], ends[:done], size))
+                    out.write_batch(_sequences(ids[:cut], ends[:done], schema))
                     ids, ends = ids[cut:], [(d, e - cut) for d, e in ends[done:]]
         if out is not None:
-            out.write_batch(_sequences(ids, ends, size))
+            out.write_batch(_sequences(ids, ends, schema))
             out.close()
             sink.close()
             yield pa.record_batch({"part": pa.array([task.partitionId()], pa.int32()), "file": [name], "tokens": [total]})
@@ -105,7 +106,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                 for i in range(file.num_record_batches):
                     batch = file.get_batch(i)
                     size = batch.schema.field("ids").type.list_size
-                    ids = batch.column("ids").flatten().to_numpy()[batch.column("mask").flatten().to_numpy() == 1].astype("<u4")
+                    ids = batch.column("ids").flatten().to_numpy()[batch.column("mask").flatten().to_numpy(zero_copy_only=False)].astype("<u4")
                     ends = batch.column("documents")
                     row = np.repeat(np.arange(len(batch)), ends.value_lengths().to_numpy())
                     end = ends.flatten().field("end").to_numpy() + row * size

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +14,12 @@ from drillscope.llm.texts import utf8_buffer
 
 #: Text bytes encoded at a time; a longer text is still encoded whole.
 BLOCK = 1 << 21
-#: Words remembered by a process before it starts afresh.
-REMEMBERED = 700_000
+#: Words, and parts of words, remembered by a process before it starts afresh.
+WORDS, PARTS = 300_000, 600_000
+
+#: Places where a tokenizer always cuts: before ASCII punctuation (without the apostrophe) that
+#: follows a letter or digit, and around a line break between other characters.
+_CUTS = re.compile(r"(?<=[^\W_])(?=[!-&(-/:-@\[-`{-~])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=[^\W_])")
 
 
 class _Codes(dict):
@@ -29,7 +35,8 @@ class WordTokenizer:
 
     The tokenizer files this is for split a text before each space that stands between other
     characters, so a word with its leading space gets the same ids wherever it occurs. White space
-    on both sides of a space may be grouped otherwise; such a text is encoded as a whole.
+    on both sides of a space may be grouped otherwise; such a text is encoded as a whole. A new word
+    is put together from parts without punctuation, which are known more often.
     """
 
     def __init__(self, path: str):
@@ -37,6 +44,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.parts: dict[str, list[int]] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -48,20 +56,25 @@ class WordTokenizer:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self) -> None:
-        words = list(self.codes)[self.known:]
-        found = self._encode(words)
+        words = list(islice(self.codes, self.known, None))
+        cut = [[w] if "<|" in w else _CUTS.split(w) for w in words]  # special tokens stay whole
+        new = list({p for parts in cut for p in parts if p not in self.parts})
+        self.parts.update(zip(new, self._encode(new)))
+        found = [self.parts[c[0]] if len(c) == 1 else [i for p in c for i in self.parts[p]] for c in cut]
         size = np.fromiter(map(len, found), np.int64, len(found))
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for f in found for i in f), np.uint32, size.sum())])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())])
         self.opens = np.concatenate([self.opens, np.array([w[1:2].isspace() or w == " " for w in words], bool)])
         self.ends = np.concatenate([self.ends, np.array([w[-1:].isspace() or not w for w in words], bool)])
         self.known = len(self.codes)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the n + 1 offsets of the texts among them."""
-        if self.known > REMEMBERED:
+        if self.known > WORDS:
             self.forget()
+        if len(self.parts) > PARTS:
+            self.parts.clear()
         parts, counts = [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             first, *rest = text.split(" ")
@@ -89,17 +102,26 @@ class WordTokenizer:
 _LOADED: dict[str, WordTokenizer] = {}
 
 
+def _tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, which is read once in a process."""
+    if path not in _LOADED:
+        _LOADED[path] = WordTokenizer(path)
+    return _LOADED[path]
+
+
+def vocabulary_size(path: str) -> int:
+    return _tokenizer(path).tokenizer.get_vocab_size()
+
+
 def token_blocks(column: pa.Array, path: str, end_id: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """The rows of a text column in blocks: (rows, ids, offsets of the rows), each row closed by ``end_id``.
 
-    Null texts count as empty. The tokenizer file is read once in a process.
+    Null texts count as empty.
     """
-    if path not in _LOADED:
-        _LOADED[path] = WordTokenizer(path)
     _, places = utf8_buffer(column)
     at = 0
     while at < len(column):
         to = max(at + 1, int(np.searchsorted(places, places[at] + BLOCK, "right")) - 1)
-        ids, offsets = _LOADED[path].encode([t or "" for t in column.slice(at, to - at).to_pylist()])
+        ids, offsets = _tokenizer(path).encode([t or "" for t in column.slice(at, to - at).to_pylist()])
         yield slice(at, to), np.insert(ids, offsets[1:], end_id).astype(np.uint32), offsets + np.arange(len(offsets))
         at = to

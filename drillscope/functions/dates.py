@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_SHAPE = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
+STRICT_SHAPE = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z"
 # Slash or dash (used consistently), optionally followed by ' H:mm' or ' H:mm:ss'.
 _TIME = r"( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?"
 LENIENT_SHAPE = (
-    rf"^([0-9]{{4}})/([0-9]{{1,2}})/([0-9]{{1,2}}){_TIME}$"
-    rf"|^([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}}){_TIME}$"
+    rf"^([0-9]{{4}})/([0-9]{{1,2}})/([0-9]{{1,2}}){_TIME}\z"
+    rf"|^([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}}){_TIME}\z"
 )
 _DATE_PART = r"^([0-9]{4})[/-]([0-9]{1,2})[/-]([0-9]{1,2})"
 

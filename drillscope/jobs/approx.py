@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from drillscope.functions.text import id_prefix
 from drillscope.jobs.feedback import _compared
 from drillscope.jobs.weekly import _weekly_daily
+from drillscope.session import materialize
 from drillscope.sources import tables
 
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
@@ -43,7 +44,7 @@ def approx_heavy_learners(spark: SparkSession, data_dir: str, min_share: float =
     """
     rows = tables.attempts(spark, data_dir).where(F.col("learner_id").isNotNull()) \
         .select(id_prefix("learner_id").alias("id_prefix"))
-    counts = rows.groupBy("id_prefix").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = rows.count()
+    counts = materialize(rows.groupBy("id_prefix").agg(F.count(F.lit(1)).alias("est_rows")))
+    total = counts.agg(F.sum("est_rows")).first()[0] or 0
     out = counts.withColumn("share", F.col("est_rows") / F.lit(max(total, 1)))
     return out.where(F.col("share") >= min_share).select("id_prefix", "est_rows", "share")

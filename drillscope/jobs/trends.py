@@ -55,25 +55,26 @@ def subject_difficulty_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hand-copied file: its original, its lines, and how many of them the original also holds.
 
-    The original is the same path with ' - コピー' removed before '.csv'.
+    The original is the same path without ' - コピー' or ' - コピー (2)' before '.csv'.
+    A line that the copy repeats must be repeated as often in the original.
     Lines are compared over the nine source columns (nulls equal); a copy is
     safe to drop when every line is matched and the original landed.
     """
     a = tables.attempts(spark, data_dir)
     per_file = a.groupBy("source_file", *ATTEMPT_SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     copies = per_file.where(is_copy("source_file")).withColumn(
-        "original", F.regexp_replace("source_file", f"{COPY_SUFFIX}(\\.csv)$", "$1"))
+        "original", F.regexp_replace("source_file", f"{COPY_SUFFIX}( \\([0-9]+\\))?(\\.csv)$", "$2")).where("original <> source_file")
     originals = per_file.select(F.col("source_file").alias("o_original"),
                                 *[F.col(c).alias(f"o_{c}") for c in ATTEMPT_SOURCE_COLUMNS],
-                                F.lit(True).alias("_found"))
+                                F.col("n").alias("o_n"))
     cond = [F.col("original") == F.col("o_original")] + \
         [F.col(c).eqNullSafe(F.col(f"o_{c}")) for c in ATTEMPT_SOURCE_COLUMNS]
     matched = copies.join(originals, cond, "left").select(
-        "source_file", "original", "n", F.col("_found").isNotNull().alias("found"))
+        "source_file", "original", "n", F.least("n", F.coalesce("o_n", F.lit(0))).alias("matched"))
     landed = a.select(F.col("source_file").alias("original")).distinct().withColumn("original_landed", F.lit(True))
     g = matched.groupBy("source_file", "original").agg(
         F.sum("n").cast("long").alias("lines"),
-        F.sum(F.when(F.col("found"), F.col("n")).otherwise(0)).cast("long").alias("matched_lines"))
+        F.sum("matched").cast("long").alias("matched_lines"))
     out = g.join(landed, "original", "left")
     return out.select("source_file", file_name_of("original").alias("original_name"), "original",
                       F.coalesce("original_landed", F.lit(False)).alias("original_landed"), "lines",
@@ -95,18 +96,18 @@ FROM wk JOIN yr USING (subject)"""
 COPY_FILE_AUDIT_SQL = f"""WITH pf AS (
   SELECT source_file, {_sql.SOURCE_COLS}, count(*) AS n FROM drill_attempts GROUP BY ALL
 ), c AS (
-  SELECT *, regexp_replace(source_file, ' - コピー(\\.csv)$', '\\1') AS original FROM pf
+  SELECT *, regexp_replace(source_file, ' - コピー( \\([0-9]+\\))?(\\.csv)$', '\\2') AS original FROM pf
   WHERE contains({_sql.FILE_NAME}, 'コピー')
 ), m AS (
   SELECT c.source_file, c.original, c.n,
-         EXISTS (SELECT 1 FROM pf o WHERE o.source_file = c.original
+         (SELECT coalesce(sum(o.n), 0) FROM pf o WHERE o.source_file = c.original
                  AND o.learner_id IS NOT DISTINCT FROM c.learner_id AND o.name IS NOT DISTINCT FROM c.name
                  AND o.study_date IS NOT DISTINCT FROM c.study_date AND o.study_time IS NOT DISTINCT FROM c.study_time
                  AND o.subject IS NOT DISTINCT FROM c.subject AND o.questions IS NOT DISTINCT FROM c.questions
                  AND o.correct IS NOT DISTINCT FROM c.correct AND o.rate IS NOT DISTINCT FROM c.rate
                  AND o.note IS NOT DISTINCT FROM c.note) AS found
   FROM c
-), g AS (SELECT source_file, original, sum(n) AS lines, sum(CASE WHEN found THEN n ELSE 0 END) AS matched_lines
+), g AS (SELECT source_file, original, sum(n) AS lines, sum(least(n, found)) AS matched_lines
          FROM m GROUP BY ALL)
 SELECT g.source_file, regexp_extract(g.original, '[^/]*$') AS original_name, g.original,
        g.original IN (SELECT source_file FROM drill_attempts) AS original_landed, g.lines, g.matched_lines,

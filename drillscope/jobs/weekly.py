@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 from drillscope.functions.numbers import rate_raw
 from drillscope.jobs import sqlparts as _sql
 from drillscope.operators import weekly
-from drillscope.operators.joins import collect_bounded, literal_array
 from drillscope.plans import pipelines
 from drillscope.sources import tables
 
 
-# The subject list is metadata: bounded by the curriculum, not by the data volume.
-MAX_SUBJECTS = 10_000
-
-
 def _weekly_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = pipelines.integrate_by_id(tables.attempts(spark, data_dir))
     return weekly.assign_weeks(daily, tables.report_weeks(spark, data_dir))
@@ -75,11 +70,10 @@ def subject_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per learner: subjects attempted, the observed subjects never attempted, coverage."""
     daily = pipelines.integrate_by_id(tables.attempts(spark, data_dir))
     per = daily.groupBy("learner_id").agg(F.collect_set("subject").alias("_mine"))
-    rows = collect_bounded(daily.select("subject").distinct().orderBy("subject"), MAX_SUBJECTS, "subject list")
-    universe = literal_array([r[0] for r in rows], "string")
+    universe = daily.agg(F.collect_set("subject")).scalar()
     return per.select("learner_id", F.size("_mine").cast("long").alias("attempted"),
-                      F.array_sort(F.array_except(universe, "_mine")).alias("missing"),
-                      (F.size("_mine") / F.lit(max(len(rows), 1))).alias("coverage"))
+                      F.sort_array(F.array_except(universe, "_mine")).alias("missing"),
+                      (F.size("_mine") / F.greatest(F.size(universe), F.lit(1))).alias("coverage"))
 
 
 # DuckDB SQL stating the expected rows, over the landed tables registered as views.

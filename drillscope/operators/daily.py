@@ -55,15 +55,15 @@ def name_day_cells(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
-def check_no_bad_dates(cells: DataFrame) -> None:
-    """Fail the run when some non-null date text is not a valid yyyy/M/d date."""
-    bad = cells.where(F.col("bad_dates") > 0).select("name").limit(1).collect()
+def check_no_bad_dates(cells: DataFrame, by: list[str]) -> None:
+    """Fail the run when some non-null date text is not a valid yyyy/M/d date, naming the run's keys ``by``."""
+    bad = cells.where(F.col("bad_dates") > 0).select("name", *by).orderBy(*by, "name").first()
     if bad:
-        raise UnparsableDateError(f"unparsable study_date on rows of learner {bad[0][0]!r}")
+        where = "".join(f", {k} {bad[k]!r}" for k in by)
+        raise UnparsableDateError(f"unparsable study_date on rows of learner {bad['name']!r}{where}")
 
 
-def daily_by_name(rows: DataFrame, by: list[str] | None = None, validate: bool = True,
-                  on_bad_dates: str = "raise") -> DataFrame:
+def daily_by_name(rows: DataFrame, by: list[str] | None = None, validate: bool = True) -> DataFrame:
     """Name-keyed daily facts (sums, one-decimal rate, modal ID).
 
     ``rows`` are landed attempt rows already restricted to the files this job
@@ -72,18 +72,12 @@ def daily_by_name(rows: DataFrame, by: list[str] | None = None, validate: bool =
     election and the daily sums are read from it.
 
     When ``validate``, a non-null date text that does not parse fails the run
-    before anything is returned (``on_bad_dates='raise'``), or, with
-    ``on_bad_dates='drop_run'`` and grouping keys ``by``, only the runs (for
-    example report weeks) containing such a date produce no rows - as if each
-    run had been started and had failed on its own.
+    before anything is returned.
     """
     by = list(by or [])
     cells = materialize(name_day_cells(rows, by))
-    if validate and on_bad_dates == "drop_run" and by:
-        failed = cells.where(F.col("bad_dates") > 0).select(*by).distinct()
-        cells = cells.join(failed, by, "left_anti")
-    elif validate:
-        check_no_bad_dates(cells)
+    if validate:
+        check_no_bad_dates(cells, by)
     votes = (cells.where(F.col("name").isNotNull() & F.col("learner_id").isNotNull())
              .groupBy(*by, "name", "learner_id").agg(F.sum("n_rows").alias("_votes")))
     best = F.min(F.struct((-F.col("_votes")).alias("nv"), F.col("learner_id").alias("v")))

@@ -117,15 +117,13 @@ def subject_highlights(profiles: DataFrame, k: int = 3, placeholder: str = "該
     return profiles.select("name", top("strong").alias("strong_top"), top("weak").alias("weak_top"))
 
 
-def template_map(templates: DataFrame, max_rows: int = 10_000) -> Column:
+def template_map(templates: DataFrame) -> Column:
     """The template table as a literal map column (code -> text).
 
-    The table is fixed configuration; it is read to the driver only after its
-    size is checked, so the map is a constant inside every expression.
+    The table is fixed configuration with a row for each rule outcome, so the
+    map is a constant inside every expression.
     """
-    rows = templates.select("code", "text").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"template table exceeds {max_rows} rows")
+    rows = templates.select("code", "text").collect()
     pairs = []
     for r in rows:
         pairs += [F.lit(r["code"]), F.lit(r["text"])]

@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 
 from drillscope.session import checkpoint_root
 
-MAX_ROUNDS = 100
-
 
 def _label(kind_rank: int, value_col: str) -> F.Column:
     return F.struct(F.lit(kind_rank).alias("r"), F.col(value_col).alias("v"))
 
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest label of each node's component.
 
     ``nodes``: (node, label) with a totally ordered label (here a struct);
@@ -35,7 +33,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
     labels = nodes.select("node", "label").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
         stepped = (labels.join(offered, "node", "left")
@@ -51,7 +49,6 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         if nxt.where(F.col("changed")).limit(1).count() == 0:
             return nxt.select("node", "label")
         labels = nxt.select("node", "label")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def identity_components(rows: DataFrame) -> DataFrame:

@@ -21,27 +21,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Read a small, provably bounded result to the driver (metadata, not data).
-
-    Used for global scalars (one row) and for column lists whose length is
-    bounded by the report period and the subject list. Raises when the bound
-    is exceeded instead of pulling more.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} exceeds {max_rows} rows")
-    return rows
-
-
-def literal_array(values: list, element_type: str):
-    """A constant array column built from collected values (folded to one literal)."""
-    if not values:
-        return F.array().cast(f"array<{element_type}>")
-    return F.array(*[F.lit(v) for v in values]).cast(f"array<{element_type}>")
-
-
 # A per-key lookup table up to this many rows is broadcast; beyond it the
 # join is salted.
 LOOKUP_BROADCAST_ROWS = 2_000_000

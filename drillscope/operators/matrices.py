@@ -16,12 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drillscope.operators.joins import collect_bounded
-
-# Matrix width is bounded by the report period times the subject list; pivoting
-# refuses more columns than this.
-MAX_COLUMNS = 50_000
-
 
 def grid_long(cells: DataFrame, row_keys: list[str], col_keys: list[str],
               measures: dict[str, str], fill: Column | None) -> DataFrame:
@@ -36,15 +30,8 @@ def grid_long(cells: DataFrame, row_keys: list[str], col_keys: list[str],
     an equi-join on the full cell key - linear in the grid size.
     """
     rows = cells.select(*row_keys).distinct()
-    keys = collect_bounded(cells.select(F.to_json(F.struct(*col_keys)).alias("_k")).distinct(),
-                           MAX_COLUMNS, "matrix columns")
-    if not keys:
-        return cells.sparkSession.createDataFrame([], _long_schema(cells, row_keys, col_keys, measures))
-    fields = {f.name: f.dataType.simpleString() for f in cells.schema.fields}
-    key_type = "array<struct<" + ",".join(f"`{k}`:{fields[k]}" for k in col_keys) + ">>"
-    # One JSON literal, parsed once when the plan is optimised: a single constant array.
-    universe = F.from_json(F.lit("[" + ",".join(r[0] for r in keys) + "]"), key_type)
-    grid = rows.select(*row_keys, F.explode(universe).alias("_col"))
+    universe = cells.select(F.struct(*col_keys).alias("_col")).distinct().agg(F.collect_list("_col"))
+    grid = rows.select(*row_keys, F.explode(universe.scalar()).alias("_col"))
     grid = grid.select(*row_keys, *[F.col("_col")[k].alias(k) for k in col_keys])
     vals = cells.select(*row_keys, *col_keys, *[F.col(c).cast("double").alias(f"_m{i}")
                                                 for i, c in enumerate(measures.values())])
@@ -58,14 +45,6 @@ def grid_long(cells: DataFrame, row_keys: list[str], col_keys: list[str],
     return joined.select(*out_cols, F.inline(pairs))
 
 
-def _long_schema(cells: DataFrame, row_keys: list[str], col_keys: list[str], measures: dict[str, str]) -> str:
-    fields = {f.name: f.dataType.simpleString() for f in cells.schema.fields}
-    cols = [f"`{k}` {fields[k]}" for k in [*row_keys, *col_keys]]
-    if len(measures) > 1:
-        cols.append("measure string")
-    return ", ".join([*cols, "value double"])
-
-
 def matrix_from_daily(daily: DataFrame, value: str, fill: float | None = 0.0, agg: str = "sum") -> DataFrame:
     """Name-keyed learner x (date, subject) matrix of one measure, long form."""
     cells = daily.where(F.col("learner_id").isNotNull())

@@ -65,7 +65,7 @@ def week_rates(daily: DataFrame, keys: list[str]) -> DataFrame:
             .withColumn("rate", rate_raw("correct", "questions")))
 
 
-HOUR_SHAPE = r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
+HOUR_SHAPE = r"^(([01]?[0-9]|2[0-3]):[0-5][0-9]|([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])\z"
 
 
 def study_hour(c: Column) -> Column:

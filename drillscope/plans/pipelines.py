@@ -115,9 +115,7 @@ def weekly_feedback_run(attempts: DataFrame, excluded: DataFrame, weeks: DataFra
 
     Rows count for a week when their source file lies in the week's folder.
     All weeks (or the listed ones) run in one pass, keyed by ``week_id``.
-    Listed weeks fail on an unparsable date like a single run; when all
-    weeks run together, a week with such a date produces no rows and the
-    other weeks are unaffected.
+    An unparsable date in a week's exports fails the run, naming the week.
     """
     from drillscope.operators.joins import broadcast_if_small
     from drillscope.sources.selection import by_name_rule
@@ -128,7 +126,6 @@ def weekly_feedback_run(attempts: DataFrame, excluded: DataFrame, weeks: DataFra
     rows = attempts.where(by_name_rule("source_file")).withColumn(
         "folder", F.substring_index("source_file", "/", 1))
     rows = rows.join(broadcast_if_small(w), "folder", "inner").drop("folder")
-    daily = daily_ops.daily_by_name(rows, by=["week_id", "period"], validate=validate,
-                                    on_bad_dates="raise" if week_ids is not None else "drop_run")
+    daily = daily_ops.daily_by_name(rows, by=["week_id", "period"], validate=validate)
     fb = learner_feedback(daily, excluded, by=["week_id", "period"])
     return fb.select("week_id", "period", *FEEDBACK_COLUMNS)

@@ -18,6 +18,8 @@ BOM = "﻿"
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
+    # A quotation mark within a field is doubled, as other readers expect.
+    "escape": '"',
     # Keep padded values exactly as landed.
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -34,19 +36,16 @@ def _stringify_dates(df: DataFrame, date_format: str | None) -> DataFrame:
 
 
 def write_flat_csv(df: DataFrame, path: str, bom: bool = True, date_format: str | None = None,
-                   mode: str = "errorifexists", single_file: bool = False) -> None:
+                   mode: str = "errorifexists") -> None:
     """Headed UTF-8 CSV; with ``bom`` the header starts with U+FEFF.
 
     Dates can be rendered with a pattern (for example 'yyyy/M/d'). Spark
-    writes a folder of part files; ``single_file`` funnels the output through
-    one task and is meant only for small, bounded outputs.
+    writes a folder of part files.
     """
     out = _stringify_dates(df, date_format)
     if bom:
         first = out.columns[0]
         out = out.withColumnRenamed(first, BOM + first)
-    if single_file:
-        out = out.coalesce(1)
     out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 

@@ -71,7 +71,7 @@ def decode_export(content: bytes) -> tuple[str, str | None]:
     try:
         return "cp932", content.decode("cp932")
     except UnicodeDecodeError:
-        return "undecodable", None
+        return "cp932", None
 
 
 def parse_export(content: bytes) -> tuple[str, list[str], str, list[list[str]]]:
@@ -81,7 +81,11 @@ def parse_export(content: bytes) -> tuple[str, list[str], str, list[list[str]]]:
         return encoding, [], "empty", []
     if text is None:
         return encoding, [], "undecodable", []
-    records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    csv.field_size_limit(sys.maxsize)
+    try:
+        records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    except csv.Error:  # reported like any other file that can't be loaded
+        return encoding, [], "bad_row", []
     if not records:
         return encoding, [], "empty", []
     header, data = records[0], records[1:]
@@ -149,12 +153,13 @@ def ingest_exports(export_files: DataFrame, parsed: DataFrame | None = None,
 def merge_new_exports(attempts: DataFrame, export_files: DataFrame) -> DataFrame:
     """Landed attempts with every loaded export file's rows replaced by its new parse.
 
-    A file path that landed before is replaced wholly; files that fail to
-    parse change nothing. Rerunning the same batch gives the same table.
+    A file path that landed before is replaced wholly, also by a file without
+    data lines; files that fail to parse change nothing. Rerunning the same batch gives the same table.
     """
     parsed = parse_exports(export_files)
     meta = export_files.select("file_id", F.col("path").alias("source_file"), F.col("modified_at").alias("received_at"))
     new_rows = ingest_exports(export_files, parsed).join(meta, "file_id", "inner").select(*ATTEMPT_COLUMNS)
-    kept_paths = new_rows.select("source_file").distinct()
-    old = attempts.join(kept_paths, "source_file", "left_anti").select(*ATTEMPT_COLUMNS)
+    loaded = parsed.where((F.col("kind") == "file") & (F.col("status") == "loaded")).select("file_id")
+    loaded_paths = meta.join(loaded, "file_id", "left_semi").select("source_file")
+    old = attempts.join(loaded_paths, "source_file", "left_anti").select(*ATTEMPT_COLUMNS)
     return old.unionByName(new_rows)

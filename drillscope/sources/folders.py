@@ -39,11 +39,13 @@ def read_export_folder(spark: SparkSession, roots: str | list[str], pattern: str
 
 
 def summary_job_files(spark: SparkSession, week_folder: str) -> DataFrame:
-    """A week folder's own files without 'コピー' in the name, plus its student_data/ files."""
-    top = read_export_folder(spark, week_folder, recursive=False)
-    top = top.where(~file_name_of(F.col("path")).contains(COPY_MARKER))
-    sub = read_export_folder(spark, f"{week_folder.rstrip('/')}/{SUBFOLDER}", recursive=False)
-    return top.unionByName(sub)
+    """A week folder's own files without 'コピー' in the name, plus its student_data/ files, if there are any."""
+    files = read_export_folder(spark, week_folder)
+    folder = F.split("path", "/")
+    week, parent = F.element_at(folder, -3), F.element_at(folder, -2)
+    name = F.lit(week_folder.rstrip("/").rpartition("/")[2])
+    own = (parent == name) & ~file_name_of(F.col("path")).contains(COPY_MARKER)
+    return files.where(own | ((parent == SUBFOLDER) & (week == name)))
 
 
 def filtered_exports(files: DataFrame) -> DataFrame:

@@ -114,3 +114,21 @@ def test_ingest_matches_pandas_reading_each_file(spark, sf_small):
         for i, rec in enumerate(frame.to_dict("records"), start=1):
             want[(f["file_id"], i)] = tuple((rec.get(h) or None) for h in exports.HEADER_COLUMNS)
     assert got == want
+
+
+def test_unparsable_export_is_reported_and_others_load():
+    # Made up for the test: a stray quotation mark opens a field that never ends, and a NUL-free long field.
+    long_field = _file([HEADER + ",備考", ROW + ',"' + "x" * 200_000 + '"'])
+    assert exports.parse_export(long_field)[2] == "loaded"
+    assert exports.parse_export(b"\x81\xff\xff")[:3] == ("cp932", [], "undecodable")
+
+
+def test_header_only_file_clears_its_old_rows(spark):
+    at = datetime.datetime(2026, 2, 14, 12, 0)
+    columns = ", ".join(f"{c} string" for c in exports.ATTEMPT_SOURCE_COLUMNS)
+    # Learners and rows are made up for the test.
+    old = [("w1/a.csv", 1, *["x"] * 9, at), ("w1/b.csv", 1, *["y"] * 9, at)]
+    attempts = spark.createDataFrame(old, f"source_file string, line_no long, {columns}, received_at timestamp_ntz")
+    files = spark.createDataFrame([(1, "w1/a.csv", at, bytearray(_file([HEADER]))), (2, "w1/b.csv", at, bytearray(b""))],
+                                  "file_id long, path string, modified_at timestamp_ntz, content binary")
+    assert [r.source_file for r in exports.merge_new_exports(attempts, files).collect()] == ["w1/b.csv"]

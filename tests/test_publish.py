@@ -135,3 +135,16 @@ def test_bundle_is_all_or_nothing(spark):
     except FileExistsError:
         exists_error = True
     assert exists_error
+
+
+def test_csv_text_survives_other_readers(spark, tmp_path):
+    import csv
+    import glob
+
+    from drillscope.sinks.writers import write_flat_csv
+
+    # Made up for the test.
+    texts = ['he said "hi", ok', " padded ", "two\nlines", "a,b"]
+    write_flat_csv(spark.createDataFrame([(t,) for t in texts], "note string").coalesce(1), str(tmp_path / "out"))
+    with open(glob.glob(str(tmp_path / "out/part-*.csv"))[0], encoding="utf-8-sig", newline="") as f:
+        assert [r[0] for r in csv.reader(f)][1:] == texts

@@ -121,7 +121,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                         held, ids = [], joined[bounds[-1]:]
                     held.append(ids)
 
-    return files.repartition("file").mapInArrow(read, "doc long, start long, n_tokens long, ids binary")
+    # As many tasks as files: the rows are too small for Spark to see the work behind them.
+    return files.repartition(max(1, files.count()), "file").mapInArrow(read, "doc long, start long, n_tokens long, ids binary")
 
 
 def scratch_folder(root: str) -> str:

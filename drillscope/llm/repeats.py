@@ -110,7 +110,7 @@ def _cut_runs(length: int):
             runs = lists.flatten()
             row = np.repeat(np.arange(len(batch)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             at, bucket, large = (runs.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-            doc = batch.column("doc").to_numpy(zero_copy_only=False)
+            doc = batch.column("doc").fill_null(0).to_numpy()  # rows without an id have no runs
             start, n = at >> 8, at & 255
             ok = start + n + length - 1 <= (offsets[1:] - offsets[:-1])[row]
             order = np.flatnonzero(ok)

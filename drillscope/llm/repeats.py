@@ -115,6 +115,8 @@ def _cut_runs(length: int):
             ok = start + n + length - 1 <= (offsets[1:] - offsets[:-1])[row]
             order = np.flatnonzero(ok)
             order = order[np.lexsort((start[order], doc[row[order]]))]
+            if len(order):  # a repeated row is not a repeat of its text
+                order = order[np.concatenate([[True], (doc[row[order[1:]]] != doc[row[order[:-1]]]) | (start[order[1:]] != start[order[:-1]])])]
             row, start, n, bucket, large = (x[order] for x in (row, start, n, bucket, large))
             new = _first_copies(text, offsets[row] + start, n + length - 1)
             if len(row):  # neighbouring runs that are known to repeat go on as one

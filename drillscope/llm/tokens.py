@@ -13,9 +13,9 @@ import pyarrow as pa
 from drillscope.llm.texts import utf8_buffer
 
 #: Text bytes encoded at a time; a longer text is still encoded whole.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 #: Words, and parts of words, remembered by a process before it starts afresh.
-WORDS, PARTS = 300_000, 600_000
+WORDS, PARTS = 200_000, 300_000
 
 #: Places where a tokenizer always cuts: before ASCII punctuation (without the apostrophe) that
 #: follows a letter or digit, and around a line break between other characters.

@@ -15,13 +15,18 @@ from drillscope.llm.texts import utf8_buffer
 #: Text bytes encoded at a time; a longer text is still encoded whole.
 BLOCK = 1 << 20
 #: Words, and parts of words, remembered by a process before it starts afresh.
-WORDS, PARTS = 200_000, 300_000
+WORDS, PARTS = 150_000, 150_000
 
 #: Places where a tokenizer always cuts: before ASCII punctuation (without the apostrophe) that
 #: follows a letter or digit, and around a line break between other characters.
 _CUTS = re.compile(r"(?<=[^\W_])(?=[!-&(-/:-@\[-`{-~])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=[^\W_])")
 
 
+def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``size`` of them, in a row."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 class _Codes(dict):
     """Numbers words in the order in which they are first asked for."""
 
@@ -30,6 +35,21 @@ class _Codes(dict):
         return code
 
 
+class _Memory:
+    """The ids of known words, in a row, by the number of each word."""
+
+    def __init__(self):
+        self.codes = _Codes()
+        self.ids, self.start, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, ids: np.ndarray, size: np.ndarray) -> None:
+        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
+        self.size, self.ids = np.concatenate([self.size, size]), np.concatenate([self.ids, ids])
+
+    def found(self, code: np.ndarray) -> np.ndarray:
+        return self.ids[_runs(self.start[code], self.size[code])]
+
+
 class WordTokenizer:
     """Encodes texts word by word and remembers the ids of each word.
 
@@ -44,51 +64,70 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.parts: dict[str, list[int]] = {}
+        self.parts = _Memory()
+        stop = self._encode([" ."])[0]
+        self.stop = stop[0] if len(stop) == 1 else -1
         self.forget()
 
     def forget(self) -> None:
-        self.codes, self.known = _Codes(), 0
-        self.ids, self.start, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.opens, self.ends = np.zeros(0, bool), np.zeros(0, bool)
+        self.words, self.opens, self.ends = _Memory(), np.zeros(0, bool), np.zeros(0, bool)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn_parts(self) -> None:
+        """Encode the parts that are new.
+
+        Those with a leading space and no punctuation are encoded as one text with a full stop
+        between them, which is much cheaper than a text for each.
+        """
+        new = list(islice(self.parts.codes, len(self.parts.size), None))
+        plain = np.fromiter((p[:1] == " " and p[1:].isalnum() for p in new), bool, len(new))
+        words = [p for p, x in zip(new, plain) if x]
+        found = np.array(self._encode([" .".join(words)])[0], np.uint32)
+        stops = np.flatnonzero(found == self.stop)
+        if len(stops) != len(words) - 1:  # no words, or a tokenizer without such a full stop
+            plain[:], found, stops = False, found[:0], stops[:0]
+        own = self._encode([p for p, x in zip(new, plain) if not x])
+        size, start = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
+        if plain.any():
+            start[plain] = np.concatenate([[0], stops + 1])
+            size[plain] = np.diff(np.concatenate([[-1], stops, [len(found)]])) - 1
+        size[~plain] = lengths = np.fromiter(map(len, own), np.int64, len(own))
+        start[~plain] = len(found) + np.cumsum(lengths) - lengths
+        ids = np.concatenate([found, np.fromiter(chain.from_iterable(own), np.uint32, lengths.sum())])
+        self.parts.add(ids[_runs(start, size)], size)
+
     def _learn(self) -> None:
-        words = list(islice(self.codes, self.known, None))
-        cut = [[w] if "<|" in w else _CUTS.split(w) for w in words]  # special tokens stay whole
-        new = list({p for parts in cut for p in parts if p not in self.parts})
-        self.parts.update(zip(new, self._encode(new)))
-        found = [self.parts[c[0]] if len(c) == 1 else [i for p in c for i in self.parts[p]] for c in cut]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
-        self.size = np.concatenate([self.size, size])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())])
-        self.opens = np.concatenate([self.opens, np.array([w[1:2].isspace() or w == " " for w in words], bool)])
-        self.ends = np.concatenate([self.ends, np.array([w[-1:].isspace() or not w for w in words], bool)])
-        self.known = len(self.codes)
+        new = list(islice(self.words.codes, len(self.words.size), None))
+        # Special tokens stay whole.
+        cut = [(w,) if w[1:].isalnum() or "<|" in w else _CUTS.split(w) for w in new]
+        count = np.fromiter(map(len, cut), np.int64, len(cut))
+        code = np.fromiter(map(self.parts.codes.__getitem__, chain.from_iterable(cut)), np.int64, count.sum())
+        if len(self.parts.codes) > len(self.parts.size):
+            self._learn_parts()
+        self.words.add(self.parts.found(code), np.add.reduceat(self.parts.size[code], np.cumsum(count) - count))
+        self.opens = np.concatenate([self.opens, np.array([w[1:2].isspace() or w == " " for w in new], bool)])
+        self.ends = np.concatenate([self.ends, np.array([w[-1:].isspace() or not w for w in new], bool)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the n + 1 offsets of the texts among them."""
-        if self.known > WORDS:
+        if len(self.words.size) > WORDS:
             self.forget()
-        if len(self.parts) > PARTS:
-            self.parts.clear()
+        if len(self.parts.size) > PARTS:
+            self.parts = _Memory()
         parts, counts = [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             first, *rest = text.split(" ")
             parts.append(first)
             parts.extend([" " + w for w in rest])
             counts[i] = 1 + len(rest)
-        code = np.fromiter(map(self.codes.__getitem__, parts), np.int64, len(parts))
-        if len(self.codes) > self.known:
+        code = np.fromiter(map(self.words.codes.__getitem__, parts), np.int64, len(parts))
+        if len(self.words.codes) > len(self.words.size):
             self._learn()
         bounds = np.concatenate([[0], np.cumsum(counts)])
-        size = self.size[code]
-        total = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.repeat(self.start[code] - total[:-1], size) + np.arange(total[-1])]
-        offsets = total[bounds]
+        ids = self.words.found(code)
+        offsets = np.concatenate([[0], np.cumsum(self.words.size[code])])[bounds]
         loose = np.flatnonzero(self.ends[code[:-1]] & self.opens[code[1:]]) + 1
         whole = np.unique(np.searchsorted(bounds, loose[~np.isin(loose, bounds)], "right") - 1)
         if len(whole):
@@ -118,6 +157,7 @@ def token_blocks(column: pa.Array, path: str, end_id: int) -> Iterator[tuple[sli
 
     Null texts count as empty.
     """
+    pa.default_memory_pool().release_unused()  # earlier work of this process may hold much
     _, places = utf8_buffer(column)
     at = 0
     while at < len(column):

@@ -12,11 +12,11 @@ import argparse
 import inspect
 import sys
 
-from drillscope.jobs import (approx, feedback, identity, ingest, integration, matrices, quality, summary, trends,
+from drillscope.jobs import (approx, feedback, identity, ingest, integration, matrices, quality, review, summary, trends,
                              weekly)
 from drillscope.plans import publish
 
-MODULES = [integration, summary, feedback, identity, quality, weekly, approx, matrices, ingest, trends]
+MODULES = [integration, summary, feedback, identity, quality, weekly, approx, matrices, ingest, trends, review]
 
 PUBLISHERS = {
     "integration_by_name": lambda s, a: publish.publish_integration_by_name(s, a.data_dir, a.out_dir),

@@ -13,6 +13,7 @@ from drillscope.jobs import sqlparts as _sql
 from drillscope.operators import graph
 from drillscope.operators import identity as ident
 from drillscope.operators.joins import lookup_join
+from drillscope.session import materialize
 from drillscope.sources import tables
 
 NAME_FORMS = {"raw": lambda c: F.col(c), "squashed": name_squash, "collapsed": name_collapse}
@@ -40,10 +41,9 @@ def parse_study_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct questions/correct text and the count it stands for."""
-    a = tables.attempts(spark, data_dir)
-    parts = [a.groupBy(F.col(m).alias("text")).agg(F.count(F.lit(1)).alias("n_rows"))
-             .withColumn("measure", F.lit(m)) for m in ("questions", "correct")]
-    both = parts[0].unionByName(parts[1])
+    pairs = tables.attempts(spark, data_dir).groupBy("questions", "correct").agg(F.count(F.lit(1)).alias("n"))
+    texts = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("text")) for m in ("questions", "correct")])
+    both = pairs.select(F.explode(texts).alias("t"), "n").groupBy("t.measure", "t.text").agg(F.sum("n").alias("n_rows"))
     return both.select("measure", "text", number_or_zero("text").alias("value"), is_junk("text").alias("is_junk"),
                        "n_rows")
 
@@ -67,13 +67,14 @@ def identity_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modal_id_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Representative ID of each raw, squashed and collapsed name."""
-    a = tables.attempts(spark, data_dir)
-    forms = None
-    for form, fn in NAME_FORMS.items():
-        rows = a.select(fn("name").alias("name"), "learner_id")
-        m = ident.modal_id_by_name(rows, "name").withColumn("form", F.lit(form))
-        forms = m if forms is None else forms.unionByName(m)
-    return forms.select("form", "name", "modal_id", F.col("n_ids").cast("long"), F.col("top_votes").cast("long"))
+    pairs = (tables.attempts(spark, data_dir).where(F.col("name").isNotNull())
+             .groupBy("name", "learner_id").agg(F.count(F.lit(1)).alias("votes")))
+    forms = F.array(*[F.struct(F.lit(form).alias("form"), fn("name").alias("name")) for form, fn in NAME_FORMS.items()])
+    votes = (pairs.select(F.explode(forms).alias("f"), "learner_id", "votes")
+             .groupBy("f.form", "f.name", "learner_id").agg(F.sum("votes").alias("votes")))
+    best = F.min(F.when(F.col("learner_id").isNotNull(), F.struct((-F.col("votes")).alias("votes"), "learner_id")))
+    return (votes.groupBy("form", "name").agg(best.alias("best"), F.count("learner_id").alias("n_ids"))
+            .select("form", "name", F.col("best.learner_id").alias("modal_id"), "n_ids", (-F.col("best.votes")).alias("top_votes")))
 
 
 def preferred_name_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learners resolved transitively across names and ID prefixes."""
     rows = tables.attempts(spark, data_dir).select(name_squash("name").alias("sname"),
                                                    id_prefix("learner_id").alias("pfx"))
-    return graph.identity_components(rows)
+    return graph.identity_components(materialize(rows.distinct()))  # nodes and edges are read from these few pairs
 
 
 # DuckDB SQL stating the expected rows, over the landed tables registered as views.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drillscope.plans import pipelines
 from drillscope.sources import exports, tables
 
 
@@ -24,16 +25,19 @@ def merge_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the summary job's three published tables."""
-    from drillscope.plans.publish import summary_tables
-
-    t = summary_tables(spark, data_dir)
-    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
-             for name, df in t.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Row counts of the summary job's three published tables, counted without building them.
+
+    One pass groups the cleaned rows by name and subject: named groups with a subject are
+    the detail's rows, distinct names the summary's.
+    """
+    rows = pipelines.learner_summary_rows(tables.attempts(spark, data_dir), tables.excluded_learners(spark, data_dir))
+    names = (rows.groupBy("name", "subject").agg(F.count(F.lit(1)).alias("rows"))
+             .groupBy("name").agg(F.sum("rows").alias("all_rows"), F.count("subject").alias("detail")))
+    counts = {"summary": F.count("name"), "detail": F.sum(F.when(F.col("name").isNotNull(), F.col("detail"))),
+              "all_rows": F.sum("all_rows")}
+    row = names.agg(*[F.coalesce(n, F.lit(0)).alias(table) for table, n in counts.items()])
+    entries = [F.struct(F.lit(table).alias("table_name"), F.col(table).alias("n_rows")) for table in counts]
+    return row.select(F.explode(F.array(*entries)).alias("t")).select("t.*")
 
 
 def _summary_bundle_sql() -> str:

@@ -9,7 +9,6 @@ from drillscope.functions.dates import parse_date_lenient
 from drillscope.functions.numbers import number_or_zero, rate_raw
 from drillscope.jobs import sqlparts as _sql
 from drillscope.operators import cleaning
-from drillscope.operators.joins import broadcast_if_small
 from drillscope.operators.weekly import study_hour, week_dates, week_monday
 from drillscope.sources import tables
 from drillscope.sources.selection import file_selection
@@ -51,8 +50,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     late = a.withColumn("_end", week_end).where(F.col("received_at") >= F.col("_end"))
     late = late.withColumn("_days", F.floor(
         F.timestamp_diff("SECOND", F.col("_end"), F.col("received_at")) / 86400).cast("long"))
-    wd = broadcast_if_small(week_dates(tables.report_weeks(spark, data_dir)))
-    return (late.join(wd, "study_date", "inner")
+    return (late.join(week_dates(tables.report_weeks(spark, data_dir)), "study_date", "inner")
             .groupBy("week_id")
             .agg(F.count(F.lit(1)).alias("late_rows"), F.count_distinct("source_file").alias("late_files"),
                  F.max("_days").alias("max_days_late")))

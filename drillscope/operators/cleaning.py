@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from drillscope.functions.dates import parse_date_lenient
 from drillscope.functions.numbers import is_junk, number_or_zero
 from drillscope.functions.text import name_collapse, strip_whitespace
-from drillscope.operators.joins import broadcast_if_small
 from drillscope.sources.selection import is_copy
 from drillscope.sources.tables import ATTEMPT_SOURCE_COLUMNS
 
@@ -37,10 +36,10 @@ def exclude_by_name(df: DataFrame, excluded: DataFrame, name_col: str = "name")
     """Drop rows whose (already cleaned) name equals a listed name exactly.
 
     The list itself is not cleaned. Rows with a null name never match and
-    stay. The list is a fixed configuration table, broadcast after a size check.
+    stay. Spark broadcasts the list while its size in bytes allows that.
     """
     names = excluded.select(F.col("name").alias("_xname")).where(F.col("_xname").isNotNull()).distinct()
-    return df.join(broadcast_if_small(names), F.col(name_col) == F.col("_xname"), "left_anti")
+    return df.join(names, F.col(name_col) == F.col("_xname"), "left_anti")
 
 
 def with_collapsed_name(df: DataFrame) -> DataFrame:

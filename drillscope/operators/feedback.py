@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from drillscope.functions.labels import volume_tier
 from drillscope.functions.numbers import format_one_decimal
-from drillscope.operators.joins import broadcast_if_small
 
 MAX_TIPS = 3
 
@@ -93,8 +92,7 @@ def comment_lines(profiles: DataFrame, templates: DataFrame, codes_col: str,
     p = _placeholders()
     rows = profiles.select(*by, "name", F.posexplode(codes_col).alias("_pos", "code"),
                            *[v.alias(f"_{k}") for k, v in p.items()])
-    tmpl = broadcast_if_small(templates.select("code", F.col("text").alias("_tmpl")))
-    rows = rows.join(tmpl, "code", "left")
+    rows = rows.join(templates.select("code", F.col("text").alias("_tmpl")), "code", "left")
     uses_best = F.col("code") == F.lit("warm_accuracy_1")
     values = {
         "correct": F.col("_correct"),

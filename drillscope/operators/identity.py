@@ -49,9 +49,8 @@ def unify_id_by_name(df: DataFrame, modal: DataFrame, name_col: str = "name",
                      salt_cols: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
     """Replace every row's ID with its name's modal ID (null names get null).
 
-    A row-level join: the per-name map is broadcast within its size bound and
-    salted beyond it (see ``joins.lookup_join``), so a hot name never lands
-    in one task.
+    A row-level join, salted (see ``joins.lookup_join``), so a hot name never
+    lands in one task.
     """
     from drillscope.operators.joins import lookup_join
 

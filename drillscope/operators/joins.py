@@ -1,47 +1,21 @@
-"""Join helpers with explicit size checks for the small side."""
+"""Join rows with a table of one row per key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Fixed lookup tables (exclusion list, report weeks, templates) are broadcast
-# only after their row count is checked against this bound.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hint ``df`` when it has at most ``max_rows`` rows.
-
-    Meant for the fixed configuration tables: counting them is a tiny job.
-    Beyond the bound the frame is returned unhinted and Spark plans a
-    shuffle join (adaptive execution may still broadcast it at runtime).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-# A per-key lookup table up to this many rows is broadcast; beyond it the
-# join is salted.
-LOOKUP_BROADCAST_ROWS = 2_000_000
 SALT_BUCKETS = 16
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], salt_cols: list[str], how: str = "left",
-                max_broadcast_rows: int = LOOKUP_BROADCAST_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
+                buckets: int = SALT_BUCKETS) -> DataFrame:
     """Attach a one-row-per-key lookup to every row, safe for a key holding a large share of rows.
 
-    The lookup is checkpointed once (it is an aggregate of the input) and
-    counted. Within the bound it is broadcast and ``rows`` is never shuffled.
-    Beyond it, the join is salted: each lookup row is copied into
-    ``buckets`` salt values and each input row picks one by hashing its
-    ``salt_cols``, so a hot key's rows spread over ``buckets`` tasks.
+    The join is salted: each lookup row is copied into ``buckets`` salt values and each input
+    row picks one by hashing its ``salt_cols``, so a hot key's rows spread over that many
+    tasks. Adaptive execution broadcasts the lookup instead when it turns out small.
     """
-    from drillscope.session import materialize
-
-    lookup = materialize(lookup)
-    if lookup.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(lookup), on, how)
     salt = "_salt"
     salted_rows = rows.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(buckets)))
     salted_lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))

@@ -15,7 +15,6 @@ from drillscope.functions.dates import format_date, parse_date_fixed
 from drillscope.functions.numbers import number_or_zero, rate_one_decimal
 from drillscope.operators.cleaning import dedupe_attempts, exclude_by_name
 from drillscope.functions.text import name_collapse
-from drillscope.operators.ordering import with_positions
 from drillscope.session import materialize
 
 MIN_ELIGIBLE_QUESTIONS = 10
@@ -134,31 +133,18 @@ def subject_overview(rows: DataFrame) -> DataFrame:
             .withColumn("rate", rate_one_decimal("correct", "questions")))
 
 
-def exact_median(values: DataFrame, col: str) -> float | None:
-    """Exact median of ``col`` without one task holding all values.
+def cohort_stats(summary: DataFrame) -> DataFrame:
+    """Mean, exact median and extremes of the learners' rounded rates.
 
-    The values are range-sorted and numbered across partitions; only the one
-    or two middle positions are read back and averaged.
+    Spark's median keeps one count per distinct value, and one-decimal rates have few.
     """
-    v = values.where(F.col(col).isNotNull()).select(F.col(col).alias("_v"))
-    n = v.count()
-    if n == 0:
-        return None
-    lo, hi = (n + 1) // 2, n // 2 + 1
-    middle = with_positions(v, [F.col("_v")], "_pos").where(F.col("_pos").isin(lo, hi))
-    return middle.agg(F.avg("_v")).first()[0]
-
-
-def cohort_stats(summary: DataFrame) -> DataFrame:
-    """Mean, exact median and extremes of the learners' rounded rates."""
-    basic = summary.agg(
+    return summary.agg(
         F.count("rate").alias("learners"),
         F.avg("rate").alias("mean"),
+        F.median("rate").alias("median"),
         F.max("rate").alias("max_rate"),
         F.min("rate").alias("min_rate"),
     )
-    med = exact_median(summary, "rate")
-    return basic.select("learners", "mean", F.lit(med).cast("double").alias("median"), "max_rate", "min_rate")
 
 
 def cohort_extremes(summary: DataFrame) -> DataFrame:
@@ -172,21 +158,21 @@ def cohort_extremes(summary: DataFrame) -> DataFrame:
 
 
 def stage_counts(selected: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Row counts through the summary job's cleaning stages, in one pass each."""
-    read = selected.agg(F.count(F.lit(1)).alias("n"))
-    deduped = dedupe_attempts(selected, keep_provenance=False).withColumn("name", name_collapse("name"))
-    kept = exclude_by_name(deduped, excluded, "name")
-    dedup_n = deduped.agg(F.count(F.lit(1)).alias("n"))
-    kept_n = kept.agg(
-        F.count(F.lit(1)).alias("after_exclusion"),
-        F.count_if(F.col("name").isNull()).alias("null_name"),
-        F.count_distinct("name").alias("learners"),
-    )
-    return (read.select(F.lit("read").alias("stage"), "n")
-            .unionByName(dedup_n.select(F.lit("deduplicated").alias("stage"), "n"))
-            .unionByName(kept_n.select(F.lit("after_exclusion").alias("stage"), F.col("after_exclusion").alias("n")))
-            .unionByName(kept_n.select(F.lit("null_name").alias("stage"), F.col("null_name").alias("n")))
-            .unionByName(kept_n.select(F.lit("learners").alias("stage"), F.col("learners").alias("n"))))
+    """Row counts through the summary job's cleaning stages, in one pass: counts per name, then over the names."""
+    deduped = dedupe_attempts(selected, keep_provenance=False)
+    names = deduped.groupBy(name_collapse("name").alias("name")).agg(
+        F.sum("copies").alias("read"), F.count(F.lit(1)).alias("rows"))
+    listed = excluded.where("name is not null").select("name", F.lit(True).alias("listed")).distinct()
+    kept = F.col("listed").isNull()
+    stages = {
+        "read": F.sum("read"),
+        "deduplicated": F.sum("rows"),
+        "after_exclusion": F.sum(F.when(kept, F.col("rows"))),
+        "null_name": F.sum(F.when(F.col("name").isNull(), F.col("rows"))),
+        "learners": F.count_if(kept & F.col("name").isNotNull()),
+    }
+    counts = names.join(listed, "name", "left").agg(*[F.coalesce(n, F.lit(0)).alias(stage) for stage, n in stages.items()])
+    return counts.select(F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("n")) for s in stages])).alias("s")).select("s.*")
 
 
 def all_rows_order() -> list:

@@ -2,8 +2,7 @@
 
 Report weeks are a small fixed table. Assigning a date to its week is done as
 an equi-join on the date: each week is expanded to its seven dates (a table
-of at most 7 x weeks rows, broadcast after a size check), never as a range
-join against every row.
+of 7 x weeks rows), never as a range join against every row.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drillscope.functions.numbers import rate_raw
-from drillscope.operators.joins import broadcast_if_small
 
 # 1970-01-05 was a Monday: day numbers counted from it give ISO weekdays.
 _MONDAY_EPOCH = "1970-01-05"
@@ -25,8 +23,7 @@ def week_dates(weeks: DataFrame) -> DataFrame:
 
 def assign_weeks(df: DataFrame, weeks: DataFrame, date_col: str = "study_date") -> DataFrame:
     """Attach week_id to rows whose date falls in a report week; others are left out."""
-    wd = broadcast_if_small(week_dates(weeks).withColumnRenamed("study_date", date_col))
-    return df.join(wd, date_col, "inner")
+    return df.join(week_dates(weeks).withColumnRenamed("study_date", date_col), date_col, "inner")
 
 
 def day_number(d: Column) -> Column:
@@ -71,3 +68,10 @@ HOUR_SHAPE = r"^(([01]?[0-9]|2[0-3]):[0-5][0-9]|([01][0-9]|2[0-3]):[0-5][0-9]:[0
 def study_hour(c: Column) -> Column:
     """Hour of day of an 'H:mm', 'HH:mm' or 'HH:mm:ss' time text, else null."""
     return F.when(c.rlike(HOUR_SHAPE), F.split(c, ":").getItem(0).cast("int"))
+
+
+def study_second(c: Column) -> Column:
+    """Second of the day of such a time text, else null."""
+    part = F.split(c, ":")
+    second = F.coalesce(F.get(part, F.lit(2)).cast("int"), F.lit(0))
+    return F.when(c.rlike(HOUR_SHAPE), part[0].cast("int") * 3600 + part[1].cast("int") * 60 + second)

@@ -22,6 +22,7 @@ from drillscope.operators import feedback as feedback_ops
 from drillscope.operators import summary as summary_ops
 from drillscope.operators.cleaning import dedupe_attempts
 from drillscope.operators.identity import first_by_order, modal_id_by_name, unify_id_by_name
+from drillscope.session import materialize
 from drillscope.sources.selection import select_files
 
 FEEDBACK_COLUMNS = [
@@ -54,17 +55,18 @@ def organize_rows(attempts: DataFrame) -> DataFrame:
 def organize_learners(attempts: DataFrame) -> DataFrame:
     """Per (unified ID, raw name, subject): summed questions and correct answers.
 
-    Aggregates per (name, subject) first and attaches the name's modal ID after,
-    so the identity join sees one row per learner and subject.
+    The rows are read and deduplicated once, into one small table per (name, typed ID,
+    subject); the ID election and the totals both come from it.
     """
     deduped = dedupe_attempts(select_files(attempts, "organize"), keep_provenance=False)
-    modal = modal_id_by_name(deduped, "name")
-    totals = (deduped.where(F.col("name").isNotNull() & F.col("subject").isNotNull())
-              .groupBy("name", "subject")
-              .agg(F.sum(number_or_zero("questions")).alias("questions"),
-                   F.sum(number_or_zero("correct")).alias("correct")))
-    out = totals.join(modal.select("name", F.col("modal_id").alias("learner_id")), "name", "inner")
-    return out.where(F.col("learner_id").isNotNull()).select("learner_id", "name", "subject", "questions", "correct")
+    cells = materialize(deduped.where(F.col("name").isNotNull())
+                        .groupBy("name", "learner_id", "subject")
+                        .agg(F.sum(number_or_zero("questions")).alias("questions"),
+                             F.sum(number_or_zero("correct")).alias("correct"), F.count(F.lit(1)).alias("attempts")))
+    totals = (cells.where(F.col("subject").isNotNull()).groupBy("name", "subject")
+              .agg(F.sum("questions").alias("questions"), F.sum("correct").alias("correct")))
+    out = totals.join(summary_ops.learner_modal_ids(cells), "name")
+    return out.select("learner_id", "name", "subject", "questions", "correct")
 
 
 def per_learner_split(rows: DataFrame) -> DataFrame:
@@ -117,7 +119,6 @@ def weekly_feedback_run(attempts: DataFrame, excluded: DataFrame, weeks: DataFra
     All weeks (or the listed ones) run in one pass, keyed by ``week_id``.
     An unparsable date in a week's exports fails the run, naming the week.
     """
-    from drillscope.operators.joins import broadcast_if_small
     from drillscope.sources.selection import by_name_rule
 
     w = weeks.select("week_id", "folder", F.col("label").alias("period"))
@@ -125,7 +126,7 @@ def weekly_feedback_run(attempts: DataFrame, excluded: DataFrame, weeks: DataFra
         w = w.where(F.col("week_id").isin(list(week_ids)))
     rows = attempts.where(by_name_rule("source_file")).withColumn(
         "folder", F.substring_index("source_file", "/", 1))
-    rows = rows.join(broadcast_if_small(w), "folder", "inner").drop("folder")
+    rows = rows.join(w, "folder", "inner").drop("folder")
     daily = daily_ops.daily_by_name(rows, by=["week_id", "period"], validate=validate)
     fb = learner_feedback(daily, excluded, by=["week_id", "period"])
     return fb.select("week_id", "period", *FEEDBACK_COLUMNS)

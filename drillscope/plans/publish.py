@@ -20,7 +20,7 @@ from drillscope.operators.joins import lookup_join
 from drillscope.operators.ordering import ranked_top, with_positions
 from drillscope.plans import pipelines
 from drillscope.reports.html import render_learner_html
-from drillscope.reports.markdown import render_summary_markdown
+from drillscope.reports.markdown import render_summary_markdown, report_lines
 from drillscope.sinks import writers
 from drillscope.sources import tables
 from drillscope.sources.selection import select_files
@@ -100,8 +100,8 @@ def summary_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     cells = summary_ops.learner_cells(rows)
     summary = summary_ops.learner_summary(cells)
     detail = summary_ops.learner_subject_stats(cells)
-    order = summary_ops.all_rows_order()
-    all_rows = with_positions(rows, order).select("pos", "name", "learner_id", "study_date", "study_time", "subject")
+    columns = ["name", "learner_id", "study_date", "study_time", "subject"]
+    all_rows = with_positions(rows, summary_ops.all_rows_order(), keep=columns).select("pos", *columns)
     return {"summary": summary, "detail": detail, "all_rows": all_rows}
 
 
@@ -118,11 +118,11 @@ def publish_summary(spark: SparkSession, data_dir: str, out_dir: str, period: st
                               [F.col("rate").asc_nulls_last(), F.col("subject").asc()])
     stages = summary_ops.stage_counts(select_files(tables.attempts(spark, data_dir), "summary"),
                                       tables.excluded_learners(spark, data_dir))
-    lines = render_summary_markdown(
+    body = report_lines(
         summary, summary_ops.cohort_stats(summary), summary_ops.cohort_extremes(summary),
         ranked_top(summary, [F.col("rate").desc(), F.col("name").asc()], 10),
-        ranked_top(summary, [F.col("rate").asc(), F.col("name").asc()], 10),
-        subjects, stages, period, _today(as_of))
+        ranked_top(summary, [F.col("rate").asc(), F.col("name").asc()], 10), subjects)
+    lines = render_summary_markdown(body, stages, period, _today(as_of))
     writers.write_lines(lines, f"{out_dir}/summary_md", ["section", "line_no"])
 
 

@@ -12,6 +12,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state grows with the distinct attempts: keep it on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Remove reliable-checkpoint files once their DataFrames are garbage collected.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

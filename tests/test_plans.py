@@ -45,7 +45,14 @@ def test_filters_reach_a_well_split_scan(spark, sf_small):
     assert "PushedFilters: [IsNotNull(learner_id), IsNotNull(name)]" in plan
 
 
-def test_lookup_join_salts_beyond_the_bound(spark):
+@pytest.mark.parametrize("job", [summary.stage_counts, integration.organize_learners, identity.modal_id_by_name,
+                                 identity.coerce_measures], ids=lambda j: j.__name__)
+def test_attempts_are_scanned_once(spark, sf_small, job):
+    # A checkpointed intermediate leaves no scan of the attempts in the final plan at all.
+    assert _plan(job(spark, sf_small)).count("drill_attempts.parquet") <= 1
+
+
+def test_lookup_join_keeps_every_row_of_a_hot_key(spark):
     from pyspark.sql import functions as F
 
     from drillscope.operators.joins import lookup_join
@@ -54,8 +61,7 @@ def test_lookup_join_salts_beyond_the_bound(spark):
     rows = spark.range(2000).select(F.when(F.col("id") % 3 == 0, F.lit("k1")).otherwise(F.lit("hot")).alias("k"),
                                     F.col("id").alias("line_no"), F.lit("f.csv").alias("source_file"))
     lookup = spark.createDataFrame([("hot", 1), ("k1", 2), ("k2", 3)], "k string, v int")
-    salted = lookup_join(rows, lookup, ["k"], ["source_file", "line_no"], max_broadcast_rows=1)
-    broadcast = lookup_join(rows, lookup, ["k"], ["source_file", "line_no"])
-    assert "_salt" in _plan(salted) and "BroadcastHashJoin" in _plan(broadcast)
-    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, broadcast.collect()))
+    salted = lookup_join(rows, lookup, ["k"], ["source_file", "line_no"])
+    assert "_salt" in _plan(salted)
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, rows.join(lookup, "k", "left").collect()))
     assert salted.count() == 2000

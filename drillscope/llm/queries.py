@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillscope.llm.contamination import find_leaks
+from drillscope.llm.licenses import license_notices
 from drillscope.llm.packing import pack, token_pieces
 from drillscope.llm.quality import score_quality
 from drillscope.llm.repeats import cut_spans, with_repeated_spans
@@ -97,3 +98,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_quality(load(spark, data_dir, "documents"), load(spark, data_dir, "labels").where(~held_out))
     return (scored.withColumnRenamed("doc", "doc_id").withColumn("held_out", held_out)
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+#: Licence phrases that every report lists, with the labels they stand for.
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names, and how often and where it uses one of the listed phrases."""
+    found = load(spark, data_dir, "documents").select("doc_id", license_notices(F.col("text"), LICENSE_PHRASES).alias("found"))
+    notices = F.col("found.notices")
+    asked = F.filter(notices, lambda n: n["asked"])
+    labels = [F.array_join(F.array_sort(F.array_distinct(part["label"])), ",") for part in (asked, notices)]
+    return found.select("doc_id", F.col("found.words").alias("n_words"), F.size(asked).cast("long").alias("n_base"),
+                        F.array_min(asked["start"]).alias("first_word"), F.array_max(asked["start"]).alias("last_word"),
+                        labels[0].alias("base_labels"), labels[1].alias("labels"), F.coalesce(F.array_max(notices["weight"]), F.lit(0.0)).alias("score"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +30,16 @@ def utf8_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def byte_slices(column: pa.Array, size: int) -> Iterator[pa.Array]:
+    """A text column in slices of about ``size`` bytes; a longer text is a slice of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield column.slice(at, to - at)
+        at = to
+
+
 @lru_cache(2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
@@ -43,11 +54,11 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def word_hashes(column: pa.Array, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, prefix: int | None = None, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of a text column, and the n + 1 offsets of the rows among them.
 
-    Words are runs of bytes without ASCII white space; A-Z count as lower case. With ``prefix``,
-    only so many bytes of each word count.
+    Words are runs of bytes without ASCII white space; A-Z count as lower case if ``fold``. With
+    ``prefix``, only so many bytes of each word count.
     """
     text, offsets = utf8_buffer(column)
     found, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -72,7 +83,7 @@ def word_hashes(column: pa.Array, prefix: int | None = None) -> tuple[np.ndarray
         final[rows - 1] = word[rows - 1]
         s, e = np.flatnonzero(first), np.flatnonzero(final)
         up, down = _powers(max(BLOCK, 1 << (len(block) - 1).bit_length()) + 1)
-        sums = np.cumsum((_LOWER[block].astype(np.uint64) + np.uint64(1)) * up[:len(block)])
+        sums = np.cumsum(((_LOWER[block] if fold else block).astype(np.uint64) + np.uint64(1)) * up[:len(block)])
         if prefix:
             e = np.minimum(e, s + prefix - 1)
         before = np.where(s > 0, sums[s - 1], np.uint64(0))

@@ -4,6 +4,7 @@
     python -m drillscope run learner_summary /data/drill --show 20
     python -m drillscope run learner_feedback /data/drill --out /out/feedback --format parquet
     python -m drillscope publish summary /data/drill /out/summary --period 2025年度
+    python -m drillscope publish feedback_from_exports /data/drill /out/feedback --exports /data/exports --period 2026年3月
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ PUBLISHERS = {
     "integration_by_id": lambda s, a: publish.publish_integration_by_id(s, a.data_dir, a.out_dir, a.as_of),
     "organize": lambda s, a: publish.publish_organize(s, a.data_dir, a.out_dir),
     "summary": lambda s, a: publish.publish_summary(s, a.data_dir, a.out_dir, a.period, a.as_of),
+    "summary_from_exports": lambda s, a: publish.publish_summary_from_exports(s, a.exports, a.data_dir, a.out_dir, a.period, a.as_of),
+    "feedback_from_exports": lambda s, a: publish.publish_feedback_from_exports(s, a.exports, a.data_dir, a.out_dir, a.period, a.as_of),
     "feedback": lambda s, a: publish.publish_feedback(s, a.data_dir, a.out_dir, a.period, a.as_of),
     "weekly_feedback": lambda s, a: publish.publish_weekly_feedback(s, a.data_dir, a.out_dir, a.week_id, a.as_of),
     "merge_exports": lambda s, a: publish.publish_merged_exports(s, a.data_dir, a.out_dir),
@@ -58,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     pub.add_argument("data_dir")
     pub.add_argument("out_dir")
     pub.add_argument("--period", default="")
+    pub.add_argument("--exports", help="folder of raw CSV exports, for the outputs made from one")
     pub.add_argument("--as-of", dest="as_of")
     pub.add_argument("--week-id", dest="week_id", type=int, default=1)
     for p in (run, pub):

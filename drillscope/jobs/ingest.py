@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drillscope.operators import summary as summary_ops
+from drillscope.plans import exports as export_plans
 from drillscope.plans import pipelines
+from drillscope.session import checkpoint_root, materialize
+from drillscope.sinks.writers import delete_folder
 from drillscope.sources import exports, tables
 
 
@@ -24,6 +30,21 @@ def merge_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.merge_new_exports(tables.attempts(spark, data_dir), tables.export_files(spark, data_dir))
 
 
+def feedback_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every learner's feedback from the raw export files, by way of the published daily CSV."""
+    folder = f"{checkpoint_root(spark).rstrip('/')}/daily-{uuid.uuid4().hex}"
+    found = materialize(export_plans.feedback_from_exports(spark, tables.export_files(spark, data_dir), tables.excluded_learners(spark, data_dir), folder))
+    delete_folder(spark, folder)  # written above
+    return found
+
+
+def summary_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per learner from the raw export files that the summary job reads."""
+    attempts, _ = export_plans.summary_attempts(tables.export_files(spark, data_dir))
+    rows = summary_ops.summary_rows(attempts, tables.excluded_learners(spark, data_dir))
+    return summary_ops.learner_summary(summary_ops.learner_cells(rows))
+
+
 def summary_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the summary job's three published tables, counted without building them.
 

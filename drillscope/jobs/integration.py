@@ -49,13 +49,13 @@ def organize_learners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_learner_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """One entry per unified ID of the per-learner export, with row counts."""
-    split = pipelines.per_learner_split(pipelines.organize_rows(tables.attempts(spark, data_dir)))
+    split = pipelines.per_learner_split(pipelines.organize_rows(tables.attempts(spark, data_dir), ["subject"]))
     return split.select("learner_id", "file_key", "n_rows", "subjects", "names")
 
 
 def first_name_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name used in each per-learner file name, from the ID's first landed row."""
-    split = pipelines.per_learner_split(pipelines.organize_rows(tables.attempts(spark, data_dir)))
+    split = pipelines.per_learner_split(pipelines.organize_rows(tables.attempts(spark, data_dir), ["subject"]))
     return split.select("learner_id", "name", "file_key", "n_rows")
 
 

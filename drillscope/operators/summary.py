@@ -44,13 +44,14 @@ def summary_rows(selected: DataFrame, excluded: DataFrame, keep_provenance: bool
     })
 
 
-def learner_cells(rows: DataFrame) -> DataFrame:
+def learner_cells(rows: DataFrame, unnamed: bool = False) -> DataFrame:
     """One checkpointed pass: per (name, typed ID, subject) sums, rows and date range.
 
-    Null IDs and null subjects stay as their own groups. The learner summary,
-    the subject detail and the ID election are all read from this table.
+    Null IDs and null subjects stay as their own groups, with ``unnamed`` also
+    null names. The learner summary, the subject tables and the ID election
+    are all read from this table.
     """
-    cells = (rows.where(F.col("name").isNotNull())
+    cells = ((rows if unnamed else rows.where(F.col("name").isNotNull()))
              .groupBy("name", "learner_id", "subject")
              .agg(F.sum("q").alias("questions"), F.sum("c").alias("correct"),
                   F.count(F.lit(1)).alias("attempts"),
@@ -121,13 +122,13 @@ def learner_summary(cells: DataFrame) -> DataFrame:
     return out.join(learner_modal_ids(cells), "name", "left").select(*SUMMARY_COLUMNS)
 
 
-def subject_overview(rows: DataFrame) -> DataFrame:
-    """Per non-null subject over the summary rows: sums, distinct learners, rate.
+def subject_overview(cells: DataFrame) -> DataFrame:
+    """Per non-null subject over ``learner_cells``: sums, distinct learners, rate.
 
     Rows with a null name count in the sums but not among the learners.
     """
-    per = (rows.where(F.col("subject").isNotNull())
-           .groupBy("subject", "name").agg(F.sum("q").alias("q"), F.sum("c").alias("c")))
+    per = (cells.where(F.col("subject").isNotNull())
+           .groupBy("subject", "name").agg(F.sum("questions").alias("q"), F.sum("correct").alias("c")))
     return (per.groupBy("subject")
             .agg(F.sum("q").alias("questions"), F.sum("c").alias("correct"), F.count("name").alias("learners"))
             .withColumn("rate", rate_one_decimal("correct", "questions")))

@@ -41,13 +41,17 @@ def integrate_by_id(attempts: DataFrame, by: list[str] | None = None) -> DataFra
     return daily_ops.daily_by_id(select_files(attempts, "by_id"), by=by)
 
 
-def organize_rows(attempts: DataFrame) -> DataFrame:
+def organize_rows(attempts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Deduplicated week-folder rows with each raw name's modal ID as learner_id.
 
-    Keeps every source column, the first copy's landing position and the
-    raw ID as ``typed_id``.
+    Keeps the source columns (all, or name, learner_id and ``columns``), the
+    first copy's landing position and the raw ID as ``typed_id``. The
+    deduplicated rows are stored, as both the ID votes and the result read them.
     """
     deduped = dedupe_attempts(select_files(attempts, "organize"), keep_provenance=True)
+    if columns is not None:
+        deduped = deduped.select("name", "learner_id", *columns, "source_file", "line_no", "received_at")
+    deduped = materialize(deduped)
     modal = modal_id_by_name(deduped, "name")
     return unify_id_by_name(deduped.withColumn("typed_id", F.col("learner_id")), modal, "name")
 

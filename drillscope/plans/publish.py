@@ -18,12 +18,18 @@ from drillscope.operators import matrices
 from drillscope.operators import summary as summary_ops
 from drillscope.operators.joins import lookup_join
 from drillscope.operators.ordering import ranked_top, with_positions
+from drillscope.plans import exports as export_plans
 from drillscope.plans import pipelines
 from drillscope.reports.html import render_learner_html
 from drillscope.reports.markdown import render_summary_markdown, report_lines
-from drillscope.sinks import writers
+from drillscope.session import materialize
+from drillscope.sinks import files, landed, writers
 from drillscope.sources import tables
-from drillscope.sources.selection import select_files
+from drillscope.sources.folders import read_export_tree
+
+
+#: Learners in the report's rankings.
+TOP_K = 10
 
 
 def _today(as_of: str | None) -> str:
@@ -80,99 +86,114 @@ def publish_organize(spark: SparkSession, data_dir: str, out_dir: str, named_fil
         raise ValueError(f"cannot split per learner without columns {sorted(missing)}")
     rows = pipelines.organize_rows(attempts)
     split = pipelines.per_learner_split(rows).select("learner_id", "file_key")
-    out = lookup_join(rows, split, ["learner_id"], ["source_file", "line_no"], "inner").select(
-        "file_key", F.col("typed_id").alias("learner_id_typed"), "learner_id", "name", "study_date", "study_time",
-        "subject", "questions", "correct", "rate", "note")
+    columns = ["learner_id_typed", "learner_id", "name", "study_date", "study_time", "subject", "questions", "correct", "rate", "note"]
+    order = ["received_at", "source_file", "line_no"]
+    out = lookup_join(rows, split, ["learner_id"], ["source_file", "line_no"], "inner").withColumnRenamed("typed_id", "learner_id_typed")
     if named_files:
-        writers.write_per_learner_files(out, f"{out_dir}/student_data")
+        files.write_csv_files(out, f"{out_dir}/student_data", columns, order)
     else:
-        writers.write_per_learner(out, f"{out_dir}/student_data")
+        writers.write_per_learner(out.select("file_key", *columns), f"{out_dir}/student_data")
     long = matrices.matrix_subject(pipelines.organize_learners(attempts))
     wide = matrices.to_wide(long, ["learner_id", "name"], ["subject"], F.col("subject"),
                             list(matrices.SUBJECT_MEASURES), measure_major=True)
     writers.publish_bundle({"subject_matrix": wide}, f"{out_dir}/subject_matrix")
 
 
-def summary_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The summary job's three published tables, in publishing order."""
-    rows = pipelines.learner_summary_rows(tables.attempts(spark, data_dir), tables.excluded_learners(spark, data_dir),
-                                          keep_provenance=True)
-    cells = summary_ops.learner_cells(rows)
-    summary = summary_ops.learner_summary(cells)
-    detail = summary_ops.learner_subject_stats(cells)
+def cohort_report(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The table lines of the cohort report, and the learner summary behind them, from ``learner_cells`` with unnamed rows."""
+    learners = materialize(summary_ops.learner_summary(cells.where("name is not null")))
+    subjects = with_positions(summary_ops.subject_overview(cells), [F.col("rate").asc_nulls_last(), F.col("subject").asc()])
+    lines = report_lines(learners, summary_ops.cohort_stats(learners), summary_ops.cohort_extremes(learners),
+                         ranked_top(learners, [F.col("rate").desc(), F.col("name").asc()], TOP_K),
+                         ranked_top(learners, [F.col("rate").asc(), F.col("name").asc()], TOP_K), subjects)
+    return lines, learners
+
+
+def write_summary(rows: DataFrame, out_dir: str, period: str = "", run_time: str | None = None) -> None:
+    """Publish cleaned summary rows: learner summary, learner-subject detail and all rows together, and one Markdown report."""
+    rows = materialize(rows)
+    cells = summary_ops.learner_cells(rows, unnamed=True)
+    lines, learners = cohort_report(cells)
     columns = ["name", "learner_id", "study_date", "study_time", "subject"]
     all_rows = with_positions(rows, summary_ops.all_rows_order(), keep=columns).select("pos", *columns)
-    return {"summary": summary, "detail": detail, "all_rows": all_rows}
-
-
-def publish_summary(spark: SparkSession, data_dir: str, out_dir: str, period: str = "",
-                    as_of: str | None = None) -> None:
-    """Summary, learner-subject detail and all cleaned rows together, plus the Markdown report."""
-    t = summary_tables(spark, data_dir)
-    published = {"summary": t["summary"].orderBy("name"), "detail": t["detail"],
-                 "all_rows": t["all_rows"].orderBy("pos")}
-    writers.publish_bundle(published, f"{out_dir}/summary_bundle")
-    summary = spark.read.parquet(f"{out_dir}/summary_bundle/summary")
-    rows = pipelines.learner_summary_rows(tables.attempts(spark, data_dir), tables.excluded_learners(spark, data_dir))
-    subjects = with_positions(summary_ops.subject_overview(rows),
-                              [F.col("rate").asc_nulls_last(), F.col("subject").asc()])
-    stages = summary_ops.stage_counts(select_files(tables.attempts(spark, data_dir), "summary"),
-                                      tables.excluded_learners(spark, data_dir))
-    body = report_lines(
-        summary, summary_ops.cohort_stats(summary), summary_ops.cohort_extremes(summary),
-        ranked_top(summary, [F.col("rate").desc(), F.col("name").asc()], 10),
-        ranked_top(summary, [F.col("rate").asc(), F.col("name").asc()], 10), subjects)
-    lines = render_summary_markdown(body, stages, period, _today(as_of))
-    writers.write_lines(lines, f"{out_dir}/summary_md", ["section", "line_no"])
-
-
-def feedback_documents(spark: SparkSession, data_dir: str, period: str, as_of: str | None = None,
-                       by_week: bool = False) -> DataFrame:
-    """(file_name, html) per learner of the name-keyed daily facts."""
-    attempts = tables.attempts(spark, data_dir)
-    excluded = tables.excluded_learners(spark, data_dir)
-    daily = pipelines.integrate_by_name(attempts)
+    writers.publish_bundle({"summary": learners.orderBy("name"), "detail": summary_ops.learner_subject_stats(cells.where("name is not null")),
+                            "all_rows": all_rows.orderBy("pos")}, f"{out_dir}/summary_bundle")
+    run_time = run_time or _dt.datetime.now().strftime("%Y-%m-%d %H:%M")
+    document = render_summary_markdown(lines, period, learners.count(), cells.agg(F.sum("attempts")).first()[0] or 0, run_time)
+    files.write_text_files(document.withColumn("file_name", F.lit("summary.md")), f"{out_dir}/report", ["section", "line_no"])
+
+
+def publish_summary(spark: SparkSession, data_dir: str, out_dir: str, period: str = "", run_time: str | None = None) -> None:
+    """Publish the summary of the landed attempts (see ``write_summary``)."""
+    write_summary(pipelines.learner_summary_rows(tables.attempts(spark, data_dir), tables.excluded_learners(spark, data_dir), keep_provenance=True),
+                  out_dir, period, run_time)
+
+
+def publish_summary_from_exports(spark: SparkSession, exports_dir: str, data_dir: str, out_dir: str, period: str = "",
+                                 run_time: str | None = None) -> DataFrame:
+    """Publish the summary of a folder of raw exports; returns each file with the reason if it was skipped.
+
+    ``data_dir`` holds the exclusion list.
+    """
+    attempts, report = export_plans.summary_attempts(read_export_tree(spark, exports_dir))
+    report.write.parquet(f"{out_dir}/files")
+    write_summary(summary_ops.summary_rows(attempts, tables.excluded_learners(spark, data_dir), keep_provenance=True), out_dir, period, run_time)
+    return spark.read.parquet(f"{out_dir}/files")
+
+
+def feedback_documents(daily: DataFrame, excluded: DataFrame, templates: DataFrame, period: str, as_of: str | None = None) -> DataFrame:
+    """(file_name, html, name) per learner of the daily facts."""
     compared = cohort_ops.compare_to_cohort(cohort_ops.feedback_rows(daily, excluded))
     profiles = feedback_ops.with_feedback_codes(cohort_ops.learner_profiles(compared))
-    texts = feedback_ops.with_comment_texts(profiles,
-                                            feedback_ops.template_map(tables.feedback_templates(spark, data_dir)))
-    return render_learner_html(texts, F.lit(period), F.lit(_today(as_of))).select("file_name", "html")
+    texts = feedback_ops.with_comment_texts(profiles, feedback_ops.template_map(templates))
+    return render_learner_html(texts, F.lit(period), F.lit(_today(as_of))).select("file_name", "html", "name")
 
 
-def publish_feedback(spark: SparkSession, data_dir: str, out_dir: str, period: str,
-                     as_of: str | None = None, html_files: bool = False) -> DataFrame:
-    """Write one HTML report per learner; returns the list of reports written.
+def write_feedback(docs: DataFrame, out_dir: str, html_files: bool = True) -> DataFrame:
+    """Store reports as the table ``reports`` and as one HTML file each under ``html``; returns the list of reports.
 
-    Reports are stored as a (file_name, html) table; with ``html_files`` each
-    is also written as its own ``{id}_{name}.html`` file under ``html/``.
+    Learners whose file names collide get numbered ones. Without ``html_files`` only the table is written.
     """
-    listing = writers.write_documents(feedback_documents(spark, data_dir, period, as_of), f"{out_dir}/reports")
+    listing = writers.write_documents(files.unique_file_names(docs, ["name"]), f"{out_dir}/reports")
     if html_files:
-        writers.write_document_files(spark.read.parquet(f"{out_dir}/reports"), f"{out_dir}/html")
+        stored = docs.sparkSession.read.parquet(f"{out_dir}/reports")
+        files.write_text_files(stored.select("file_name", F.col("html").alias("line")), f"{out_dir}/html")
     return listing
 
 
-def publish_merged_exports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Merge a new batch of raw export files into the landed attempts and publish it.
+def publish_feedback(spark: SparkSession, data_dir: str, out_dir: str, period: str, as_of: str | None = None, html_files: bool = True) -> DataFrame:
+    """Write one HTML report per learner of the landed attempts; returns the list of reports written."""
+    daily = pipelines.integrate_by_name(tables.attempts(spark, data_dir))
+    docs = feedback_documents(daily, tables.excluded_learners(spark, data_dir), tables.feedback_templates(spark, data_dir), period, as_of)
+    return write_feedback(docs, out_dir, html_files)
+
+
+def publish_feedback_from_exports(spark: SparkSession, exports_dir: str, data_dir: str, out_dir: str, period: str,
+                                  as_of: str | None = None) -> DataFrame:
+    """From a folder of raw exports to one HTML report per learner, by way of the daily CSV published under ``daily_csv``.
 
-    The batch is parsed and validated first (the manifest is computed before
-    any write); the merged table and the batch manifest are then published
-    together or not at all. Files replace earlier loads of the same path
-    wholly, so publishing the same batch again yields the same table.
-    Returns the manifest.
+    ``data_dir`` holds the exclusion list and the feedback templates. Unreadable exports are left
+    out and reported in the table ``files``. Returns the list of reports written.
     """
-    from drillscope.sources import exports
+    manifest = export_plans.publish_daily_csv(read_export_tree(spark, exports_dir), f"{out_dir}/daily_csv")
+    manifest.write.parquet(f"{out_dir}/files")
+    docs = feedback_documents(export_plans.daily_by_published_name(spark, f"{out_dir}/daily_csv"), tables.excluded_learners(spark, data_dir),
+                              tables.feedback_templates(spark, data_dir), period, as_of)
+    return write_feedback(docs, out_dir)
 
-    files = tables.export_files(spark, data_dir)
-    parsed = exports.parse_exports(files)
-    manifest = exports.ingest_manifest(files, parsed)
-    merged = exports.merge_new_exports(tables.attempts(spark, data_dir), files)
-    writers.publish_bundle({"drill_attempts": merged, "ingest_manifest": manifest}, f"{out_dir}/merged")
-    return spark.read.parquet(f"{out_dir}/merged/ingest_manifest")
 
+def publish_merged_exports(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """Merge a new batch of raw exports into the landed table at ``table_dir``, in place; returns the batch's manifest.
 
-def publish_weekly_feedback(spark: SparkSession, data_dir: str, out_dir: str, week_id: int,
-                            as_of: str | None = None) -> DataFrame:
+    The first run starts the table with the attempts in ``data_dir``.
+    """
+    if not landed.current_version(spark, table_dir)[0]:
+        landed.create_landed(tables.attempts(spark, data_dir), table_dir)
+    return landed.merge_landed(spark, table_dir, tables.export_files(spark, data_dir))
+
+
+def publish_weekly_feedback(spark: SparkSession, data_dir: str, out_dir: str, week_id: int, as_of: str | None = None,
+                            html_files: bool = True) -> DataFrame:
     """One report week: its daily facts (BOM CSV) and one HTML report per learner.
 
     Only rows whose source file lies in the week's folder count; the week's
@@ -183,13 +204,8 @@ def publish_weekly_feedback(spark: SparkSession, data_dir: str, out_dir: str, we
         raise ValueError(f"unknown report week {week_id}")
     week = weeks[0]
     attempts = tables.attempts(spark, data_dir).where(F.col("source_file").startswith(week["folder"] + "/"))
-    excluded = tables.excluded_learners(spark, data_dir)
     daily = pipelines.integrate_by_name(attempts)
     writers.write_flat_csv(daily.orderBy(F.col("learner_id").asc_nulls_last(), "study_date", "subject", "name"),
                            f"{out_dir}/week_{week_id}/daily_csv")
-    compared = cohort_ops.compare_to_cohort(cohort_ops.feedback_rows(daily, excluded))
-    profiles = feedback_ops.with_feedback_codes(cohort_ops.learner_profiles(compared))
-    texts = feedback_ops.with_comment_texts(profiles,
-                                            feedback_ops.template_map(tables.feedback_templates(spark, data_dir)))
-    docs = render_learner_html(texts, F.lit(week["label"]), F.lit(_today(as_of))).select("file_name", "html")
-    return writers.write_documents(docs, f"{out_dir}/week_{week_id}/reports")
+    docs = feedback_documents(daily, tables.excluded_learners(spark, data_dir), tables.feedback_templates(spark, data_dir), week["label"], as_of)
+    return write_feedback(docs, f"{out_dir}/week_{week_id}", html_files)

@@ -55,6 +55,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system, as Spark writes it in file listings."""
+    fs, p, _ = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def publish_bundle(tables: dict[str, DataFrame], path: str, fmt: str = "parquet") -> str:
     """Write several tables so that they appear together or not at all.
 
@@ -103,61 +115,3 @@ def write_documents(docs: DataFrame, path: str, mode: str = "errorifexists") ->
     docs.select("file_name", "html").write.mode(mode).parquet(path)
     spark = docs.sparkSession
     return spark.read.parquet(path).select("file_name", F.length("html").alias("chars"))
-
-
-def write_lines(lines: DataFrame, path: str, order: list[str], mode: str = "errorifexists") -> None:
-    """Write a text document from (..., line) rows in the given order."""
-    lines.orderBy(*order).select("line").write.mode(mode).text(path)
-
-
-def _unescape_partition_value(name: str) -> str:
-    """Undo the %XX escaping Spark applies to partition folder names."""
-    from urllib.parse import unquote
-
-    return unquote(name)
-
-
-def write_named_files(df: DataFrame, key: str, path: str, fmt: str = "csv", suffix: str = "",
-                      options: dict[str, str] | None = None) -> int:
-    """Write one file per value of ``key`` as ``{path}/{value}{suffix}``; returns the file count.
-
-    Rows are hash-partitioned by the key, written with ``partitionBy`` into a
-    staging folder that this call creates under ``path``, and each key's single
-    part file is then renamed to its final name (file-system metadata
-    operations only). The staging folder, made in this run, is removed.
-    """
-    spark = df.sparkSession
-    fs, target, jvm = _fs(spark, path)
-    staging = f"{path.rstrip('/')}/.staging-{uuid.uuid4().hex}"
-    fs_staging = jvm.org.apache.hadoop.fs.Path(staging)
-    count = 0
-    try:
-        writer = df.repartition(key).write.partitionBy(key).options(**(options or {}))
-        writer.format(fmt).save(staging)
-        for status in fs.listStatus(fs_staging):
-            name = status.getPath().getName()
-            if not status.isDirectory() or not name.startswith(f"{key}="):
-                continue
-            value = _unescape_partition_value(name[len(key) + 1:])
-            parts = [p for p in fs.listStatus(status.getPath()) if p.getPath().getName().startswith("part-")]
-            if len(parts) != 1:
-                raise OSError(f"expected one part file for {value!r}, found {len(parts)}")
-            dest = jvm.org.apache.hadoop.fs.Path(target, value + suffix)
-            if not fs.rename(parts[0].getPath(), dest):
-                raise OSError(f"could not move the file for {value!r}")
-            count += 1
-    finally:
-        # The staging folder was created by this call.
-        if fs.exists(fs_staging):
-            fs.delete(fs_staging, True)
-    return count
-
-
-def write_per_learner_files(rows: DataFrame, path: str, key: str = "file_key") -> int:
-    """One CSV per learner named ``{file_key}.csv`` holding all of its rows, values as landed."""
-    return write_named_files(rows, key, path, "csv", ".csv", CSV_OPTIONS)
-
-
-def write_document_files(docs: DataFrame, path: str) -> int:
-    """One file per document named by its ``file_name`` column (for example an HTML report)."""
-    return write_named_files(docs.select("file_name", "html"), "file_name", path, "text")

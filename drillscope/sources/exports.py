@@ -5,13 +5,12 @@ is not valid UTF-8, as cp932, then split into records by the RFC 4180 rules.
 Columns are matched by header text, so reordered headers, missing columns
 and an extra remarks column all line up.
 
-Decoding and CSV splitting run once per file inside ``mapInPandas``: a
-file is the natural unit of work, the per-file helper is a few lines of
-standard-library code, and Spark distributes the files over tasks. The
-helper emits one 'file' row (encoding, header, status, line count) and one
-'line' row per data record; everything after that - manifest flags,
-filtering of skipped files, the merge into the landed table - is ordinary
-DataFrame work.
+Decoding and CSV splitting run once per file inside ``mapInArrow``: a file is
+the natural unit of work, and only one is held at a time. Each gives one 'file'
+row (encoding, header, status, line count) and a 'line' row per data record;
+everything after that - manifest flags, filtering of skipped files, the merge
+into the landed table - is ordinary DataFrame work. A caller that needs both
+kinds of rows stores the parse first, so that no file is parsed twice.
 """
 
 from __future__ import annotations
@@ -21,11 +20,12 @@ import io
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drillscope.session import materialize
 from drillscope.sources.selection import is_copy
 from drillscope.sources.tables import ATTEMPT_COLUMNS, ATTEMPT_SOURCE_COLUMNS
 
@@ -51,11 +51,17 @@ PARSED_SCHEMA = (
     "n_lines long, line_no long, "
     + ", ".join(f"{c} string" for c in ATTEMPT_SOURCE_COLUMNS)
 )
+_PARSED_TYPES = {"file_id": pa.int64(), "kind": pa.string(), "encoding": pa.string(), "header": pa.list_(pa.string()), "status": pa.string(),
+                 "n_lines": pa.int64(), "line_no": pa.int64(), **dict.fromkeys(ATTEMPT_SOURCE_COLUMNS, pa.string())}
+# Lines handed on at a time.
+LINES = 10_000
+# Folder under which a batch of exports lies; landed paths begin below it.
+EXPORTS_FOLDER = "exports/"
 
 UTF8_BOM = b"\xef\xbb\xbf"
 
 # The per-file parser travels to the executors by value, so Python workers
-# need nothing installed beyond PySpark and pandas.
+# need nothing installed beyond PySpark and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -80,7 +86,7 @@ def parse_export(content: bytes) -> tuple[str, list[str], str, list[list[str]]]:
     if encoding == "empty":
         return encoding, [], "empty", []
     if text is None:
-        return encoding, [], "undecodable", []
+        return encoding, [], "bad_row", []
     csv.field_size_limit(sys.maxsize)
     try:
         records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
@@ -93,31 +99,32 @@ def parse_export(content: bytes) -> tuple[str, list[str], str, list[list[str]]]:
     return encoding, header, status, data
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = list(ATTEMPT_SOURCE_COLUMNS)
+def _rows(n: int, **columns) -> pa.RecordBatch:
+    """``n`` rows of the parse; other columns are null, and single values are repeated."""
+    arrays = []
+    for name, kind in _PARSED_TYPES.items():
+        value = columns.get(name)
+        arrays.append(pa.array(value if isinstance(value, list) else [value] * n, kind))
+    return pa.record_batch(arrays, names=list(_PARSED_TYPES))
+
+
+def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for file_id, content in zip(batch["file_id"], batch["content"]):
-            encoding, header, status, data = parse_export(bytes(content) if content is not None else b"")
-            base = {"file_id": int(file_id), "encoding": encoding, "header": header, "status": status,
-                    "n_lines": len(data), "line_no": None, **{c: None for c in cols}}
-            out.append({**base, "kind": "file"})
+        for file_id, content in zip(batch.column("file_id").to_pylist(), batch.column("content")):
+            encoding, header, status, data = parse_export(content.as_py() or b"")
+            yield _rows(1, file_id=file_id, kind="file", encoding=encoding, header=[header], status=status, n_lines=len(data))
             if status != "loaded":
                 continue
             positions = {HEADER_COLUMNS[h]: i for i, h in enumerate(header) if h in HEADER_COLUMNS}
-            for n, rec in enumerate(data, start=1):
-                row = {**base, "kind": "line", "header": None, "line_no": n}
-                for c, i in positions.items():
-                    v = rec[i] if i < len(rec) else ""
-                    row[c] = v if v != "" else None
-                out.append(row)
-        yield pd.DataFrame(out, columns=["file_id", "kind", "encoding", "header", "status", "n_lines",
-                                         "line_no", *cols])
+            for at in range(0, len(data), LINES):
+                part = data[at:at + LINES]
+                fields = {c: [r[i] or None if i < len(r) else None for r in part] for c, i in positions.items()}
+                yield _rows(len(part), file_id=file_id, kind="line", encoding=encoding, line_no=list(range(at + 1, at + len(part) + 1)), **fields)
 
 
 def parse_exports(export_files: DataFrame) -> DataFrame:
     """The per-file and per-line rows of every export file (see module docs)."""
-    return export_files.select("file_id", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return export_files.select("file_id", "content").mapInArrow(_parse_files, PARSED_SCHEMA)
 
 
 def ingest_manifest(export_files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
@@ -150,16 +157,25 @@ def ingest_exports(export_files: DataFrame, parsed: DataFrame | None = None,
     return lines.select("file_id", "line_no", *ATTEMPT_SOURCE_COLUMNS)
 
 
-def merge_new_exports(attempts: DataFrame, export_files: DataFrame) -> DataFrame:
+def landed_path(path: Column | str = "path") -> Column:
+    """An export's path as the landed table has it: without the leading folder of the batch."""
+    return F.regexp_replace(path, f"^{EXPORTS_FOLDER}", "")
+
+
+def landed_rows(export_files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The lines of every readable export in the shape of the landed attempts."""
+    meta = export_files.select("file_id", landed_path().alias("source_file"), F.col("modified_at").alias("received_at"))
+    return ingest_exports(export_files, parsed).join(meta, "file_id").select(*ATTEMPT_COLUMNS)
+
+
+def merge_new_exports(attempts: DataFrame, export_files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Landed attempts with every loaded export file's rows replaced by its new parse.
 
     A file path that landed before is replaced wholly, also by a file without
     data lines; files that fail to parse change nothing. Rerunning the same batch gives the same table.
     """
-    parsed = parse_exports(export_files)
-    meta = export_files.select("file_id", F.col("path").alias("source_file"), F.col("modified_at").alias("received_at"))
-    new_rows = ingest_exports(export_files, parsed).join(meta, "file_id", "inner").select(*ATTEMPT_COLUMNS)
+    parsed = parsed if parsed is not None else materialize(parse_exports(export_files))
     loaded = parsed.where((F.col("kind") == "file") & (F.col("status") == "loaded")).select("file_id")
-    loaded_paths = meta.join(loaded, "file_id", "left_semi").select("source_file")
-    old = attempts.join(loaded_paths, "source_file", "left_anti").select(*ATTEMPT_COLUMNS)
-    return old.unionByName(new_rows)
+    replaced = export_files.select("file_id", landed_path().alias("source_file")).join(loaded, "file_id", "left_semi")
+    old = attempts.join(replaced, "source_file", "left_anti").select(*ATTEMPT_COLUMNS)
+    return old.unionByName(landed_rows(export_files, parsed))

@@ -9,10 +9,13 @@ names start with '_' or '.', as it does for every file source.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillscope.sources.selection import COPY_MARKER, FILTERED_EXPORT_REGEX, SUBFOLDER
+from drillscope.sinks.writers import CSV_OPTIONS, qualified
+from drillscope.sources.selection import FILTERED_EXPORT_REGEX
 from drillscope.functions.text import file_name_of
 
 EXPORT_GLOB = "*.csv"
@@ -34,18 +37,18 @@ def read_export_folder(spark: SparkSession, roots: str | list[str], pattern: str
              .option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", str(recursive).lower())
              .load(paths))
+    # Spark lists empty files but doesn't read them; they are still to be reported.
+    listed = spark.createDataFrame([(unquote(f).replace("file:///", "file:/", 1),) for f in files.inputFiles()], "path string")
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    files = files.unionByName(empty, allowMissingColumns=True)
     return files.select(F.xxhash64("path").alias("file_id"), F.col("path"),
                         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content")
 
 
-def summary_job_files(spark: SparkSession, week_folder: str) -> DataFrame:
-    """A week folder's own files without 'コピー' in the name, plus its student_data/ files, if there are any."""
-    files = read_export_folder(spark, week_folder)
-    folder = F.split("path", "/")
-    week, parent = F.element_at(folder, -3), F.element_at(folder, -2)
-    name = F.lit(week_folder.rstrip("/").rpartition("/")[2])
-    own = (parent == name) & ~file_name_of(F.col("path")).contains(COPY_MARKER)
-    return files.where(own | ((parent == SUBFOLDER) & (week == name)))
+def read_export_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV export under ``root``, at any depth, with paths that begin below it, as the landed table has them."""
+    start = len(qualified(spark, root)) + 2
+    return read_export_folder(spark, root).withColumn("path", F.substring("path", start, 1 << 30))
 
 
 def filtered_exports(files: DataFrame) -> DataFrame:
@@ -54,6 +57,9 @@ def filtered_exports(files: DataFrame) -> DataFrame:
 
 
 def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read published name-keyed daily facts back (UTF-8 with BOM, slash dates)."""
-    return (spark.read.schema(DAILY_SCHEMA).option("header", "true").option("encoding", "UTF-8")
-            .option("dateFormat", "yyyy/MM/dd").csv(path))
+    """Published daily facts as they were before they were written: text with outer spaces, quotes and line breaks.
+
+    A field may hold a line break, so each part file is read as a whole by one task. Null is an
+    empty field; an empty text stands in quotes.
+    """
+    return spark.read.schema(DAILY_SCHEMA).options(**CSV_OPTIONS, multiLine="true", nullValue="\0").csv(path)

@@ -49,6 +49,22 @@ def summary_rule(path: Column | str = "source_file") -> Column:
     return in_subfolder(path) | ~is_copy(path)
 
 
+def summary_skip_reason(path: Column, encoding: Column, status: Column, header: Column) -> Column:
+    """Why the summary job leaves out an export, or null if it reads it.
+
+    It reads ``FOLDER/FILE.csv`` without 'コピー' in the file name and all ``FOLDER/student_data/FILE.csv``,
+    if they are UTF-8, well formed and have a name and a subject column. ``path`` begins with FOLDER.
+    """
+    parts = F.split(path, "/")
+    own = F.size(parts) == 2
+    return (F.when(~(own | ((F.size(parts) == 3) & (F.get(parts, F.lit(1)) == SUBFOLDER))), "other folder")
+            .when(own & is_copy(path), "copy")
+            .when(status == "empty", "empty")
+            .when(~encoding.startswith("utf-8"), "not UTF-8")
+            .when(status == "bad_row", "line with more fields than the header")
+            .when(~(F.array_contains(header, "氏名") & F.array_contains(header, "分野")), "no name or subject column"))
+
+
 RULES = {
     "by_name": by_name_rule,
     "by_id": by_id_rule,

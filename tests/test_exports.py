@@ -73,9 +73,9 @@ def test_spark_ingest_aligns_columns_by_header(spark):
 def test_merge_replaces_whole_files_and_is_repeatable(spark):
     ts = datetime.datetime(2026, 2, 14, 12, 0)
     landed = spark.createDataFrame(
-        [("exports/w1/a.csv", 1, "P90001", "旧", None, None, None, None, None, None, None, ts),
-         ("exports/w1/a.csv", 2, "P90001", "旧", None, None, None, None, None, None, None, ts),
-         ("exports/w1/z.csv", 1, "P90009", "残", None, None, None, None, None, None, None, ts)],
+        [("w1/a.csv", 1, "P90001", "旧", None, None, None, None, None, None, None, ts),
+         ("w1/a.csv", 2, "P90001", "旧", None, None, None, None, None, None, None, ts),
+         ("w1/z.csv", 1, "P90009", "残", None, None, None, None, None, None, None, ts)],
         "source_file string, line_no long, learner_id string, name string, study_date string, study_time string, "
         "subject string, questions string, correct string, rate string, note string, received_at timestamp_ntz")
     batch = spark.createDataFrame([(1, "exports/w1/a.csv", ts, bytearray(_file([HEADER, ROW]))),
@@ -83,7 +83,7 @@ def test_merge_replaces_whole_files_and_is_repeatable(spark):
                                   "file_id long, path string, modified_at timestamp_ntz, content binary")
     once = exports.merge_new_exports(landed, batch)
     got = sorted((r["source_file"], r["line_no"], r["name"]) for r in once.collect())
-    assert got == [("exports/w1/a.csv", 1, "試験 一郎"), ("exports/w1/z.csv", 1, "残")]
+    assert got == [("w1/a.csv", 1, "試験 一郎"), ("w1/z.csv", 1, "残")]
     twice = exports.merge_new_exports(once, batch)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
 
@@ -120,7 +120,7 @@ def test_unparsable_export_is_reported_and_others_load():
     # Made up for the test: a stray quotation mark opens a field that never ends, and a NUL-free long field.
     long_field = _file([HEADER + ",備考", ROW + ',"' + "x" * 200_000 + '"'])
     assert exports.parse_export(long_field)[2] == "loaded"
-    assert exports.parse_export(b"\x81\xff\xff")[:3] == ("cp932", [], "undecodable")
+    assert exports.parse_export(b"\x81\xff\xff")[:3] == ("cp932", [], "bad_row")
 
 
 def test_header_only_file_clears_its_old_rows(spark):

@@ -7,6 +7,7 @@ import tempfile
 
 from drillscope.operators import schema
 from drillscope.plans import pipelines
+from drillscope.plans.exports import summary_file_report
 from drillscope.sinks.writers import write_flat_csv
 from drillscope.sources import exports, folders, tables
 
@@ -34,9 +35,12 @@ def test_folder_rules_and_parsing(spark):
     only_top = folders.read_export_folder(spark, week, recursive=False)
     assert only_top.count() == 3
     assert folders.filtered_exports(only_top).count() == 2
-    summary_files = folders.summary_job_files(spark, week)
-    names = sorted(os.path.basename(r["path"]) for r in summary_files.collect())
-    assert names == ["学習記録_2.csv", "解剖学_学習記録_フィルター済み_1.csv", "試験_一郎_P90001 - コピー.csv"]
+    tree = folders.read_export_tree(spark, root)
+    skipped = {r["path"]: r["skipped"] for r in summary_file_report(tree, exports.parse_exports(tree)).collect()}
+    assert skipped == {
+        "20260209-0213/解剖学_学習記録_フィルター済み_1.csv": None, "20260209-0213/解剖学_学習記録_フィルター済み_1 - コピー.csv": "copy",
+        "20260209-0213/学習記録_2.csv": "not UTF-8", "20260209-0213/student_data/試験_一郎_P90001 - コピー.csv": None,
+        "archive/2025/old/学習記録_3.csv": "other folder"}
     rows = exports.ingest_exports(everything).collect()
     assert len(rows) == 6 and {r["name"] for r in rows} == {"試験 一郎"}
     manifest = {os.path.basename(r["path"]): r["encoding"] for r in exports.ingest_manifest(everything).collect()}

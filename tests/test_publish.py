@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+from drillscope.jobs import ingest
 from drillscope.plans import publish
+from drillscope.sinks import landed
 
 
 def _fresh() -> str:
@@ -50,11 +52,13 @@ def test_organize_writes_one_named_csv_per_learner(spark, sf_small):
 
     out = _fresh()
     publish.publish_organize(spark, sf_small, out)
-    files = sorted(f for f in os.listdir(f"{out}/student_data") if not f.startswith("."))
+    files = sorted(f for f in os.listdir(f"{out}/student_data") if f.endswith(".csv"))
     keys = sorted(r["file_key"] + ".csv" for r in integration.per_learner_split(spark, sf_small).collect())
     assert files == keys
-    text = open(os.path.join(out, "student_data", files[0]), encoding="utf-8").read()
+    text = open(os.path.join(out, "student_data", files[0]), encoding="utf-8-sig").read()
     assert text.startswith("learner_id_typed,")
+    counts = {r["file_key"] + ".csv": r["n_rows"] for r in integration.per_learner_split(spark, sf_small).collect()}
+    assert counts == {r["file_name"]: r["lines"] for r in spark.read.parquet(f"{out}/student_data/_files").collect()}
 
 
 def test_organize_writes_one_folder_per_learner(spark, sf_small):
@@ -72,34 +76,38 @@ def test_organize_writes_one_folder_per_learner(spark, sf_small):
 
 def test_summary_bundle_and_markdown(spark, sf_small):
     out = _fresh()
-    publish.publish_summary(spark, sf_small, out, period="2025/04/07-2026/03/13", as_of="2026-03-14")
+    publish.publish_summary(spark, sf_small, out, period="2025/04/07-2026/03/13", run_time="2026-03-14 12:00")
     for t in ("summary", "detail", "all_rows"):
         assert spark.read.parquet(f"{out}/summary_bundle/{t}").count() > 0
-    text = "".join(open(os.path.join(f"{out}/summary_md", f), encoding="utf-8").read()
-                   for f in sorted(os.listdir(f"{out}/summary_md")) if f.startswith("part-"))
-    assert text.startswith("# ")
-    assert "## 学習者一覧" in text
+    assert [f for f in os.listdir(f"{out}/report") if f.endswith(".md")] == ["summary.md"]
+    text = open(f"{out}/report/summary.md", encoding="utf-8").read()
+    learners = spark.read.parquet(f"{out}/summary_bundle/summary").count()
+    assert text.startswith("# ") and f"{learners}名" in text and "2026-03-14 12:00" in text
+    heads = [line for line in text.splitlines() if line.startswith("## ")]
+    assert len(heads) == 5 and text.index("## 学習者一覧") < text.index("## 分野別")
 
 
 def test_feedback_reports(spark, sf_small):
     out = _fresh()
-    listing = publish.publish_feedback(spark, sf_small, out, period="テスト期間", as_of="2026-03-14",
-                                       html_files=True)
+    listing = publish.publish_feedback(spark, sf_small, out, period="テスト期間", as_of="2026-03-14")
     rows = listing.collect()
     assert rows and all(r["file_name"].endswith(".html") for r in rows)
-    written = sorted(f for f in os.listdir(f"{out}/html") if not f.startswith("."))
+    written = sorted(f for f in os.listdir(f"{out}/html") if f.endswith(".html"))
     assert written == sorted(r["file_name"] for r in rows)
     doc = spark.read.parquet(f"{out}/reports").first()["html"]
     assert doc.startswith("<!DOCTYPE html>") and "テスト期間" in doc
 
 
-def test_merged_exports_publish_together(spark, sf_small):
-    out = _fresh()
-    manifest = publish.publish_merged_exports(spark, sf_small, out)
-    assert manifest.count() > 0
-    merged = spark.read.parquet(f"{out}/merged/drill_attempts")
-    loaded = manifest.where("status = 'loaded'").agg({"n_lines": "sum"}).first()[0]
-    assert merged.where(merged.source_file.startswith("exports/")).count() == loaded
+def test_exports_are_merged_in_place(spark, sf_small):
+    table = _fresh() + "/attempts"
+    manifest = publish.publish_merged_exports(spark, sf_small, table)
+    want = sorted(map(repr, ingest.merge_new_exports(spark, sf_small).collect()))
+    assert sorted(map(repr, landed.read_landed(spark, table).collect())) == want
+    assert manifest.where("merged").count() == manifest.where("status = 'loaded'").count() == landed.landed_files(spark, table).count()
+    version = landed.current_version(spark, table)
+    again = publish.publish_merged_exports(spark, sf_small, table)
+    assert landed.current_version(spark, table) == version and again.where("merged").count() == 0
+    assert sorted(map(repr, landed.read_landed(spark, table).collect())) == want
 
 
 def test_weekly_feedback_reports(spark, sf_small):

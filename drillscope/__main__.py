@@ -28,6 +28,7 @@ PUBLISHERS = {
     "feedback_from_exports": lambda s, a: publish.publish_feedback_from_exports(s, a.exports, a.data_dir, a.out_dir, a.period, a.as_of),
     "feedback": lambda s, a: publish.publish_feedback(s, a.data_dir, a.out_dir, a.period, a.as_of),
     "weekly_feedback": lambda s, a: publish.publish_weekly_feedback(s, a.data_dir, a.out_dir, a.week_id, a.as_of),
+    "adjusted_rates": lambda s, a: publish.publish_adjusted_rates(s, a.data_dir, a.out_dir),
     "merge_exports": lambda s, a: publish.publish_merged_exports(s, a.data_dir, a.out_dir),
 }
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from drillscope.functions.numbers import rate_raw
 from drillscope.jobs import sqlparts as _sql
-from drillscope.operators import weekly
+from drillscope.operators import ability, weekly
+from drillscope.operators.forecast import forecast_rates
 from drillscope.plans import pipelines
 from drillscope.sources import tables
 
@@ -38,6 +39,21 @@ def learner_weekly_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: First report week that is forecast; earlier weeks are learned from.
+FIRST_FORECAST_WEEK = 40
+
+
+def weekly_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each learner's rate in the last report weeks, forecast from earlier weeks, beside the actual one."""
+    found = forecast_rates(learner_weekly_progress(spark, data_dir), FIRST_FORECAST_WEEK)
+    return found.select("learner_id", "week_id", "predicted", "actual")
+
+
+def difficulty_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each learner's rate, and the rate to expect if everybody practised the same subjects."""
+    return ability.difficulty_adjusted_rates(ability.subject_totals(pipelines.integrate_by_id(tables.attempts(spark, data_dir))))[0]
+
+
 def learning_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per learner and subject active in two or more weeks: first and latest week rates."""
     wk = weekly.week_rates(_weekly_daily(spark, data_dir), ["learner_id", "subject", "week_id"])

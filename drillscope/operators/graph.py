@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drillscope.operators.joins import spread_join
 from drillscope.session import checkpoint_root
 
 
@@ -34,7 +35,8 @@ def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = both.distinct().checkpoint()
     labels = nodes.select("node", "label").checkpoint()
     while True:
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
+        # A node may have a great many neighbours, and a label as many nodes; both are spread over tasks.
+        offered = (spread_join(both, labels.withColumnRenamed("node", "src"), ["src"], "dst", "inner")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
         stepped = (labels.join(offered, "node", "left")
                    .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
@@ -42,7 +44,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         # Shortcut: a node also takes its label's own label (still in the same component),
         # so long chains converge in a logarithmic number of rounds.
         jumps = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        nxt = (stepped.join(jumps, "label", "left")
+        nxt = (spread_join(stepped, jumps, ["label"], "node")
                .select("node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"),
                        (F.col("changed") | F.coalesce(F.col("jump") < F.col("label"), F.lit(False))).alias("changed")))
         nxt = nxt.checkpoint()

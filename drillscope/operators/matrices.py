@@ -1,21 +1,33 @@
 """Learner-by-column matrices (the pivot sheets), in long form first.
 
-A matrix has one row per learner and one column per observed cell key
-(a (date, subject) pair or a subject). The long form emits every grid cell:
-the column list (bounded metadata, read once like pivot values) is a
-constant array that ``explode`` walks for every learner row; the learner's
-values are attached by an equi-join on the cell key. No Cartesian product
-of two tables is planned.
-
-The wide form - one physical column per cell key - is produced for
-publishing by ``pivot`` with the explicit, sorted list of keys.
+A matrix has one row per learner and one column per observed cell key (a (date, subject)
+pair or a subject). Columns are numbered in order and stored in blocks. Only the cells that
+exist are shuffled: each learner's cells are put in order, and each also stands for the gap
+since the one before. The gaps are filled last, from the block of columns in which they lie,
+so the full grid is written but never shuffled.
+
+The wide form - one physical column per cell key - is produced for publishing by ``pivot``
+over the existing cells, with the explicit, sorted list of keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from drillscope.operators.ordering import with_positions
+from drillscope.session import materialize
+
+
+#: Columns that are stored together.
+BLOCK = 1024
+
+
+def numbered_columns(cells: DataFrame, col_keys: list[str]) -> DataFrame:
+    """The distinct column keys with their number from 0 (``at``), in order."""
+    numbered = with_positions(cells.select(*col_keys).distinct(), [F.col(k).asc() for k in col_keys], "at")
+    return numbered.withColumn("at", F.col("at") - 1)
+
 
 def grid_long(cells: DataFrame, row_keys: list[str], col_keys: list[str],
               measures: dict[str, str], fill: Column | None) -> DataFrame:
@@ -24,48 +36,61 @@ def grid_long(cells: DataFrame, row_keys: list[str], col_keys: list[str],
     ``measures`` maps a measure label to a value column of ``cells``. With a
     single measure the output has ``value``; with several, ``measure`` and
     ``value``. Missing cells get ``fill`` (null when ``fill`` is None).
-
-    The grid is generated per matrix row by exploding the column universe
-    (one small array attached to every row), then the cells are attached by
-    an equi-join on the full cell key - linear in the grid size.
     """
-    rows = cells.select(*row_keys).distinct()
-    universe = cells.select(F.struct(*col_keys).alias("_col")).distinct().agg(F.collect_list("_col"))
-    grid = rows.select(*row_keys, F.explode(universe.scalar()).alias("_col"))
-    grid = grid.select(*row_keys, *[F.col("_col")[k].alias(k) for k in col_keys])
-    vals = cells.select(*row_keys, *col_keys, *[F.col(c).cast("double").alias(f"_m{i}")
-                                                for i, c in enumerate(measures.values())])
-    joined = grid.join(vals, [*row_keys, *col_keys], "left")
-    fill_value = fill if fill is not None else F.lit(None).cast("double")
+    cells = materialize(cells.select(*row_keys, *col_keys, F.array(*[F.col(c).cast("double") for c in measures.values()]).alias("values")))
+    columns = materialize(numbered_columns(cells, col_keys))
+    count = columns.count()
+    blocks = (columns.groupBy(F.floor(F.col("at") / BLOCK).alias("block"))
+              .agg(F.array_sort(F.collect_list(F.struct("at", *col_keys))).alias("columns")))
+    placed = cells.join(columns, col_keys).select(*row_keys, "at", "values")
+    row = Window.partitionBy(*row_keys).orderBy("at")
+    after = F.lead("at").over(row)
+    # From each cell to the next one; a learner's first cell also stands for the columns before it.
+    stretches = placed.select(*row_keys, "at", "values", F.when(F.row_number().over(row) == 1, F.lit(0)).otherwise(F.col("at")).alias("low"),
+                              (F.coalesce(after, F.lit(count)) - 1).alias("high"))
+    first, last = F.floor(F.col("low") / BLOCK), F.floor(F.col("high") / BLOCK)
+    pieces = stretches.withColumn("block", F.explode(F.sequence(first, last))).join(blocks, "block")
+    start = F.greatest(F.col("low") - F.col("block") * BLOCK, F.lit(0))
+    length = F.least(F.col("high") - F.col("block") * BLOCK + 1, F.lit(BLOCK)) - start
+    missing = F.array(*[fill if fill is not None else F.lit(None).cast("double")] * len(measures))
+    values = F.when(F.col("column.at") == F.col("at"), F.transform("values", lambda v: F.coalesce(v, fill)) if fill is not None else F.col("values")).otherwise(missing)
+    grid = (pieces.select(*row_keys, "at", "values", F.explode(F.slice("columns", (start + 1).cast("int"), length.cast("int"))).alias("column"))
+            .select(*row_keys, *[F.col(f"column.{k}") for k in col_keys], values.alias("values")))
     out_cols = [*row_keys, *col_keys]
     if len(measures) == 1:
-        return joined.select(*out_cols, F.coalesce(F.col("_m0"), fill_value).alias("value"))
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.coalesce(F.col(f"_m{i}"), fill_value).alias("value"))
-                      for i, m in enumerate(measures)])
-    return joined.select(*out_cols, F.inline(pairs))
+        return grid.select(*out_cols, F.col("values")[0].alias("value"))
+    return grid.select(*out_cols, F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col("values")[i].alias("value")) for i, m in enumerate(measures)])))
+
 
+def cells_long(cells: DataFrame, row_keys: list[str], col_keys: list[str], measures: dict[str, str], fill: Column | None) -> DataFrame:
+    """Only the cells that exist, in the same form as ``grid_long``; enough for the wide form."""
+    filled = [F.col(c).cast("double") if fill is None else F.coalesce(F.col(c).cast("double"), fill) for c in measures.values()]
+    if len(measures) == 1:
+        return cells.select(*row_keys, *col_keys, filled[0].alias("value"))
+    return cells.select(*row_keys, *col_keys, F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), v.alias("value")) for m, v in zip(measures, filled)])))
 
-def matrix_from_daily(daily: DataFrame, value: str, fill: float | None = 0.0, agg: str = "sum") -> DataFrame:
+
+def matrix_from_daily(daily: DataFrame, value: str, fill: float | None = 0.0, agg: str = "sum", form=grid_long) -> DataFrame:
     """Name-keyed learner x (date, subject) matrix of one measure, long form."""
     cells = daily.where(F.col("learner_id").isNotNull())
     fn = {"sum": F.sum, "avg": F.avg}[agg]
     cells = cells.groupBy("learner_id", "name", "study_date", "subject").agg(fn(value).alias("_v"))
-    return grid_long(cells, ["learner_id", "name"], ["study_date", "subject"], {"value": "_v"},
-                     None if fill is None else F.lit(fill).cast("double"))
+    return form(cells, ["learner_id", "name"], ["study_date", "subject"], {"value": "_v"},
+                None if fill is None else F.lit(fill).cast("double"))
 
 
 DAILY_MEASURES = {"問": "questions", "正": "correct", "率": "rate"}
 SUBJECT_MEASURES = {"questions": "questions", "correct": "correct"}
 
 
-def matrix_daily(daily_by_id: DataFrame) -> DataFrame:
+def matrix_daily(daily_by_id: DataFrame, form=grid_long) -> DataFrame:
     """ID-keyed matrix with questions, correct and integer rate per (date, subject)."""
-    return grid_long(daily_by_id, ["learner_id", "name"], ["study_date", "subject"], DAILY_MEASURES, None)
+    return form(daily_by_id, ["learner_id", "name"], ["study_date", "subject"], DAILY_MEASURES, None)
 
 
-def matrix_subject(totals: DataFrame) -> DataFrame:
+def matrix_subject(totals: DataFrame, form=grid_long) -> DataFrame:
     """Per (unified ID, raw name): questions and correct per subject."""
-    return grid_long(totals, ["learner_id", "name"], ["subject"], SUBJECT_MEASURES, None)
+    return form(totals, ["learner_id", "name"], ["subject"], SUBJECT_MEASURES, None)
 
 
 def column_labels(long: DataFrame, col_keys: list[str], label: Column) -> list[str]:
@@ -79,9 +104,11 @@ def column_labels(long: DataFrame, col_keys: list[str], label: Column) -> list[s
 
 
 def to_wide(long: DataFrame, row_keys: list[str], col_keys: list[str], label: Column,
-            measure_order: list[str] | None = None, measure_major: bool = False) -> DataFrame:
+            measure_order: list[str] | None = None, measure_major: bool = False, fill: float | None = None) -> DataFrame:
     """Publishable wide matrix: one column per label, in column-key order.
 
+    ``long`` needs only the cells that exist; the others get ``fill``.
+
     With ``measure_order`` each label gets one column per measure, named
     ``{label}_{measure}``: key-major (all measures of a key together) or,
     with ``measure_major``, all columns of the first measure first.
@@ -97,7 +124,8 @@ def to_wide(long: DataFrame, row_keys: list[str], col_keys: list[str], label: Co
         tagged = long.withColumn("_label", label)
         names = labels
     wide = tagged.groupBy(*row_keys).pivot("_label", names).agg(F.first("value"))
-    return wide.select(*row_keys, *[F.col(f"`{n}`") for n in names])
+    wide = wide.select(*row_keys, *[F.col(f"`{n}`") for n in names])
+    return wide if fill is None else wide.fillna(fill)
 
 
 def date_subject_label() -> Column:

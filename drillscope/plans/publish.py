@@ -16,6 +16,7 @@ from drillscope.operators import daily as daily_ops
 from drillscope.operators import feedback as feedback_ops
 from drillscope.operators import matrices
 from drillscope.operators import summary as summary_ops
+from drillscope.operators.ability import difficulty_adjusted_rates, subject_totals
 from drillscope.operators.joins import lookup_join
 from drillscope.operators.ordering import ranked_top, with_positions
 from drillscope.plans import exports as export_plans
@@ -43,20 +44,17 @@ def publish_integration_by_name(spark: SparkSession, data_dir: str, out_dir: str
     dataset profile (distinct IDs, dates, subjects).
     """
     daily = pipelines.integrate_by_name(tables.attempts(spark, data_dir))
-    daily = daily.persist()
-    try:
-        ordered = daily.orderBy(F.col("learner_id").asc_nulls_last(), "study_date", "subject", "name")
-        writers.write_flat_csv(ordered, f"{out_dir}/daily_csv")
-        label = matrices.date_subject_label()
-        bundle = {"detail": ordered}
-        for name, value, agg in [("questions", "questions", "sum"), ("correct", "correct", "sum"),
-                                 ("rate", "rate", "avg")]:
-            long = matrices.matrix_from_daily(daily, value, 0.0, agg)
-            bundle[name] = matrices.to_wide(long, ["learner_id", "name"], ["study_date", "subject"], label)
-        writers.publish_bundle(bundle, f"{out_dir}/bundle")
-        return daily_ops.dataset_profile(daily).first().asDict()
-    finally:
-        daily.unpersist()
+    daily = materialize(daily)
+    ordered = daily.orderBy(F.col("learner_id").asc_nulls_last(), "study_date", "subject", "name")
+    writers.write_flat_csv(ordered, f"{out_dir}/daily_csv")
+    label = matrices.date_subject_label()
+    bundle = {"detail": ordered}
+    for name, value, agg in [("questions", "questions", "sum"), ("correct", "correct", "sum"),
+                             ("rate", "rate", "avg")]:
+        long = matrices.matrix_from_daily(daily, value, 0.0, agg, matrices.cells_long)
+        bundle[name] = matrices.to_wide(long, ["learner_id", "name"], ["study_date", "subject"], label, fill=0.0)
+    writers.publish_bundle(bundle, f"{out_dir}/bundle")
+    return daily_ops.dataset_profile(daily).first().asDict()
 
 
 def publish_integration_by_id(spark: SparkSession, data_dir: str, out_dir: str,
@@ -66,7 +64,7 @@ def publish_integration_by_id(spark: SparkSession, data_dir: str, out_dir: str,
     daily = pipelines.integrate_by_id(tables.attempts(spark, data_dir))
     writers.write_flat_csv(daily.orderBy("learner_id", "study_date", "subject"),
                            f"{out_dir}/daily_by_id_{stamp}", date_format="yyyy/M/d")
-    long = matrices.matrix_daily(daily)
+    long = matrices.matrix_daily(daily, matrices.cells_long)
     wide = matrices.to_wide(long, ["learner_id", "name"], ["study_date", "subject"],
                             matrices.date_subject_label(), list(matrices.DAILY_MEASURES))
     totals = with_positions(daily_ops.learner_totals(daily), [F.col("rate").asc(), F.col("learner_id").asc()])
@@ -93,7 +91,7 @@ def publish_organize(spark: SparkSession, data_dir: str, out_dir: str, named_fil
         files.write_csv_files(out, f"{out_dir}/student_data", columns, order)
     else:
         writers.write_per_learner(out.select("file_key", *columns), f"{out_dir}/student_data")
-    long = matrices.matrix_subject(pipelines.organize_learners(attempts))
+    long = matrices.matrix_subject(pipelines.organize_learners(attempts), matrices.cells_long)
     wide = matrices.to_wide(long, ["learner_id", "name"], ["subject"], F.col("subject"),
                             list(matrices.SUBJECT_MEASURES), measure_major=True)
     writers.publish_bundle({"subject_matrix": wide}, f"{out_dir}/subject_matrix")
@@ -192,6 +190,12 @@ def publish_merged_exports(spark: SparkSession, data_dir: str, table_dir: str) -
     return landed.merge_landed(spark, table_dir, tables.export_files(spark, data_dir))
 
 
+def publish_adjusted_rates(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Learners' rates adjusted for subject difficulty, and each subject's difficulty, published together."""
+    rates, subjects = difficulty_adjusted_rates(subject_totals(pipelines.integrate_by_id(tables.attempts(spark, data_dir))))
+    writers.publish_bundle({"rates": rates, "difficulty": subjects}, f"{out_dir}/adjusted_rates")
+
+
 def publish_weekly_feedback(spark: SparkSession, data_dir: str, out_dir: str, week_id: int, as_of: str | None = None,
                             html_files: bool = True) -> DataFrame:
     """One report week: its daily facts (BOM CSV) and one HTML report per learner.

@@ -5,7 +5,7 @@ earlier: in a document with a smaller id, or earlier in the same document.
 
 One suffix array of a whole corpus fits on no machine, and most strings occur
 once. So the suffixes are dealt into buckets that can be sorted apart: a string's
-bucket is the smallest hash among its 32-byte substrings, which equal strings
+bucket is the smallest hash among its 24-byte substrings, which equal strings
 share. Neighbouring strings mostly share it too, so a *run* of them is one row.
 
 1. Every document gives its runs as (bucket, document, position). Only buckets
@@ -29,16 +29,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drillscope.llm.suffixes import deep_shallow_sort
-from drillscope.llm.texts import utf8_buffer
+from drillscope.llm.texts import byte_slices, utf8_buffer
 
 #: Bytes of the substrings whose smallest hash names a bucket.
-GRAM = 32
+GRAM = 24
 #: A bucket of more runs than this is split by whole strings.
 LARGE = 50_000
 #: Bytes of run texts that one task sorts at a time.
 SORTED_BYTES = 2 << 20
 #: Text bytes hashed at a time.
 BLOCK = 1 << 17
+#: Bits of a run's length; its position takes the bits above.
+RUN_BITS = 20
 
 _BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -79,66 +81,78 @@ def _find_runs(length: int):
         for batch in batches:
             doc = batch.column("doc").to_numpy(zero_copy_only=False)
             bucket, row, start, n = _runs(*utf8_buffer(batch.column("text")), length)
-            yield pa.record_batch({"bucket": bucket.view(np.int64), "doc": doc[row], "at": start << 8 | n})
+            # 48 bits keep buckets apart well enough, and chance meetings only cost time.
+            yield pa.record_batch({"bucket": (bucket >> np.uint64(16)).view(np.int64), "doc": doc[row], "at": start << RUN_BITS | n})
 
     return find
 
 
-def _first_copies(text: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Which of many strings are the first with their bytes."""
-    seen: dict[bytes, None] = {}
-    out = np.zeros(len(start), bool)
-    data = text.tobytes()
-    for i, (s, n) in enumerate(zip(start.tolist(), size.tolist())):
-        t = data[s:s + n]
-        if t not in seen:
-            seen[t] = None
-            out[i] = True
-    return out
+def _repeated(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Which of the strings of ``length`` bytes at ``starts`` equal an earlier one of them."""
+    order, group = deep_shallow_sort(text, starts, length)
+    repeated = np.ones(len(starts), bool)
+    if len(starts):
+        repeated[np.minimum.reduceat(order, np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])))] = False
+    return repeated
+
+
+def _strings(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The run of every string, and the string's number within it."""
+    run = np.repeat(np.arange(len(n)), n)
+    return run, np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
 
 
 def _cut_runs(length: int):
     """Texts of the runs in shared buckets; those of large buckets string by string.
 
-    Runs that a batch has already shown with the same bytes go on without text: all
-    their strings are repeats. So a text that many documents share is sent once a batch.
+    What repeats within a few documents is settled at once, by the same sorting as later for whole
+    buckets: a run all of whose strings occur earlier there goes on without its text. So a text that
+    many documents share is rarely sent.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, offsets = utf8_buffer(batch.column("text"))
-            lists = batch.column("runs")
-            runs = lists.flatten()
-            row = np.repeat(np.arange(len(batch)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            at, bucket, large = (runs.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-            doc = batch.column("doc").fill_null(0).to_numpy()  # rows without an id have no runs
-            start, n = at >> 8, at & 255
-            ok = start + n + length - 1 <= (offsets[1:] - offsets[:-1])[row]
-            order = np.flatnonzero(ok)
-            order = order[np.lexsort((start[order], doc[row[order]]))]
-            if len(order):  # a repeated row is not a repeat of its text
-                order = order[np.concatenate([[True], (doc[row[order[1:]]] != doc[row[order[:-1]]]) | (start[order[1:]] != start[order[:-1]])])]
-            row, start, n, bucket, large = (x[order] for x in (row, start, n, bucket, large))
-            new = _first_copies(text, offsets[row] + start, n + length - 1)
-            if len(row):  # neighbouring runs that are known to repeat go on as one
-                on = np.concatenate([[False], ~new[1:] & ~new[:-1] & (row[1:] == row[:-1]) & (start[1:] == start[:-1] + n[:-1])])
-                head = np.flatnonzero(~on)
-                n = np.add.reduceat(n, head)
-                row, start, bucket, large, new = (x[head] for x in (row, start, bucket, large, new))
-            split = new & large.astype(bool)
-            if split.any():
-                own = np.repeat(np.flatnonzero(split), n[split])
-                nth = np.arange(len(own)) - np.repeat(np.cumsum(n[split]) - n[split], n[split])
-                one = start[own] + nth
-                single = _first_copies(text, offsets[row[own]] + one, np.full(len(own), length))
-                keep = ~split
-                row, start, new, n, bucket = (np.concatenate([a[keep], b]) for a, b in (
-                    (row, row[own]), (start, one), (new, single), (n, np.ones(len(own), np.int64)),
-                    (bucket, _string_hashes(text, offsets[row[own]] + one, length))))
-            data = memoryview(text)
-            first = offsets[row] + start
-            yield pa.record_batch({
-                "bucket": np.where(new, bucket, row), "doc": doc[row], "start": start, "n": n,
-                "string": pa.array([data[s:e] if ok else None for s, e, ok in zip(first.tolist(), (first + n + length - 1).tolist(), new.tolist())], pa.binary())})
+            at = 0
+            for texts in byte_slices(batch.column("text"), SORTED_BYTES):
+                yield own_runs(batch.slice(at, len(texts)))
+                at += len(texts)
+
+    def own_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+        text, offsets = utf8_buffer(batch.column("text"))
+        lists = batch.column("runs")
+        runs = lists.flatten()
+        row = np.repeat(np.arange(len(batch)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        at, bucket, large = (runs.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+        doc = batch.column("doc").fill_null(0).to_numpy()  # rows without an id have no runs
+        start, n = at >> RUN_BITS, at & ((1 << RUN_BITS) - 1)
+        ok = start + n + length - 1 <= (offsets[1:] - offsets[:-1])[row]
+        order = np.flatnonzero(ok)
+        order = order[np.lexsort((start[order], doc[row[order]]))]
+        if len(order):  # a repeated row is not a repeat of its text
+            order = order[np.concatenate([[True], (doc[row[order[1:]]] != doc[row[order[:-1]]]) | (start[order[1:]] != start[order[:-1]])])]
+        row, start, n, bucket, large = (x[order] for x in (row, start, n, bucket, large))
+        run, nth = _strings(n)
+        first = ~_repeated(text, (offsets[row] + start)[run] + nth, length)
+        new = np.bincount(run[first], minlength=len(n)) > 0
+        if len(row):  # neighbouring runs that are known to repeat go on as one
+            on = np.concatenate([[False], ~new[1:] & ~new[:-1] & (row[1:] == row[:-1]) & (start[1:] == start[:-1] + n[:-1])])
+            head = np.flatnonzero(~on)
+            n = np.add.reduceat(n, head)
+            row, start, bucket, large, new = (x[head] for x in (row, start, bucket, large, new))
+        split = new & large.astype(bool)
+        if split.any():
+            run, nth = _strings(n[split])
+            own = np.flatnonzero(split)[run]
+            one = start[own] + nth
+            single = ~_repeated(text, offsets[row[own]] + one, length)
+            keep = ~split
+            row, start, new, n, bucket = (np.concatenate([a[keep], b]) for a, b in (
+                (row, row[own]), (start, one), (new, single), (n, np.ones(len(own), np.int64)),
+                (bucket, _string_hashes(text, offsets[row[own]] + one, length))))
+        data = memoryview(text)
+        first = offsets[row] + start
+        return pa.record_batch({
+            "bucket": np.where(new, bucket, row), "doc": doc[row], "start": start, "n": n,
+            "string": pa.array([data[s:e] if ok else None for s, e, ok in zip(first.tolist(), (first + n + length - 1).tolist(), new.tolist())], pa.binary())})
 
     return cut
 
@@ -182,11 +196,7 @@ def _find_repeats(length: int):
             again = np.concatenate([[False], (doc[1:] == doc[:-1]) & (start[1:] == start[:-1]) & (bucket[1:] == bucket[:-1])]) & ~known
             row = np.repeat(np.arange(len(chunk)), np.where(known | again, 0, n))
             nth = np.arange(len(row)) - np.searchsorted(row, row)
-            order, group = deep_shallow_sort(text, offsets[row] + nth, length)
-            heads = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else group
-            repeated = np.ones(len(row), bool)
-            if len(heads):
-                repeated[np.minimum.reduceat(order, heads)] = False
+            repeated = _repeated(text, offsets[row] + nth, length)
             firsts = np.zeros(len(chunk), bool)
             firsts[row[~repeated]] = True
             held = chunk.filter(pa.array(firsts & (bucket == bucket[-1])))
@@ -236,7 +246,9 @@ def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
 
 def cut_spans(text: Column, spans: Column) -> Column:
     """What is left of a text without some byte spans, as a struct: ``removed`` bytes, maximal ``spans``, ``kept`` (binary)."""
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    kind = pa.struct([("removed", pa.int64()), ("spans", pa.int64()), ("kept", pa.binary())])
+
+    def part(texts: pa.Array, spans: pa.Array) -> pa.Array:
         data, offsets = utf8_buffer(texts)
         rows = []
         for a, b, cuts in zip(offsets[:-1].tolist(), offsets[1:].tolist(), spans.to_pylist()):
@@ -244,7 +256,14 @@ def cut_spans(text: Column, spans: Column) -> Column:
             at = [0, *(x for span in cuts for x in span), b - a]
             kept = b"".join(own[s:e] for s, e in zip(at[::2], at[1::2]))
             rows.append({"removed": b - a - len(kept), "spans": len(cuts), "kept": kept})
-        return pa.array(rows, pa.struct([("removed", pa.int64()), ("spans", pa.int64()), ("kept", pa.binary())]))
+        return pa.array(rows, kind)
+
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        parts, at = [], 0
+        for some in byte_slices(texts, SORTED_BYTES):
+            parts.append(part(some, spans.slice(at, len(some))))
+            at += len(some)
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return F.arrow_udf(cut, "struct<removed: long, spans: long, kept: binary>")(text, spans)
 

@@ -4,23 +4,30 @@ Word sequences that a document shares with an item (seeds) point to the pairs wo
 comparing. These are compared by greedy string tiling: the longest common run of words
 that nothing covers yet is marked, again and again, down to the seeds' length. An item
 is given away when such tiles cover enough of its words, in whatever order.
+
+Seeds of items and documents meet in a join. A filter of fixed size, made from the items'
+seeds, keeps most of the documents' other sequences out of it; it may let some through,
+but none of the items' own is lost.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drillscope.llm.texts import word_hashes
+from drillscope.llm.texts import byte_slices, word_hashes
+from drillscope.operators.joins import spread_join
+from drillscope.session import materialize
 
-#: UTF-8 bytes of items that one pass over the documents looks for.
-PASS_BYTES = 16 << 20
+#: Bits of a seed that the filter looks at; it has two to this power places.
+FILTER_BITS = 22
+#: Text bytes looked at together.
+BLOCK = 1 << 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_FILTER = 20
 
 
 def _rolling(words: np.ndarray, length: int) -> np.ndarray:
@@ -68,76 +75,77 @@ def greedy_tiles(text: np.ndarray, item: np.ndarray, shortest: int) -> list[tupl
             length = max(shortest, length // 2)
 
 
-@dataclass
-class SeedIndex:
-    """Items as hashed words, and where each seed occurs in them."""
-
-    ids: list
-    words: list[np.ndarray]
-    seed: int
-
-    def __post_init__(self):
-        hashes = [_rolling(w, self.seed) for w in self.words]
-        seeds, owners = np.concatenate([np.zeros(0, np.uint64), *hashes]), np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
-        pairs = np.unique(np.rec.fromarrays([seeds, owners]))
-        self.seeds, self.owners = pairs["f0"].copy(), pairs["f1"].copy()
-        self.hint = np.zeros(1 << _FILTER, bool)
-        self.hint[self.seeds >> np.uint64(64 - _FILTER)] = True
-
-    def leaks(self, column: pa.Array, coverage: float) -> list[list[dict]]:
-        """For each text the items of which it holds at least the share ``coverage``."""
-        words, offsets = word_hashes(column)
-        windows = _rolling(words, self.seed)
-        hits = np.flatnonzero(self.hint[windows >> np.uint64(64 - _FILTER)])
-        first, last = (np.searchsorted(self.seeds, windows[hits], side) for side in ("left", "right"))
-        row = np.searchsorted(offsets, hits, "right") - 1
-        real = (last > first) & (hits + self.seed <= offsets[row + 1])
-        hits, first, last, row = hits[real], first[real], last[real], row[real]
-        each = np.repeat(np.arange(len(hits)), last - first)
-        owner = self.owners[first[each] + np.arange(len(each)) - np.searchsorted(each, each)]
-        order = np.lexsort((hits[each], owner, row[each]))
-        each, owner = each[order], owner[order]
-        groups = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (row[each[1:]] != row[each[:-1]])])[:len(each)])
-        out: list[list[dict]] = [[] for _ in range(len(column))]
-        for a, b in zip(groups, np.append(groups[1:], len(each))):
-            at, item = hits[each[a:b]], self.words[owner[a]]
-            if len(np.unique(windows[at])) + (self.seed - 1) * len(at) < coverage * len(item):
-                continue  # even apart from each other these seeds cover too little
-            # Tiles lie within runs of seeds; a word of no item stands between the runs.
-            runs = np.split(at, np.flatnonzero(np.diff(at) > 1) + 1)
-            text = np.concatenate([x for r in runs for x in (words[r[0]:r[-1] + self.seed], np.zeros(1, np.uint64))])
-            share = sum(n for n, _, _ in greedy_tiles(text, item, self.seed)) / len(item)
-            if share >= coverage:
-                out[row[each[a]]].append({"item": self.ids[owner[a]], "coverage": share})
-        return out
-
-
-def _leaks_udf(index: SeedIndex, coverage: float):
-    def leaks(texts: pa.Array) -> pa.Array:
-        blocks = (texts.slice(at, 256) for at in range(0, len(texts), 256))
-        return pa.array([x for block in blocks for x in index.leaks(block, coverage)], pa.list_(pa.struct([("item", pa.int64()), ("coverage", pa.float64())])))
-
-    return F.arrow_udf(leaks, "array<struct<item: long, coverage: double>>")
-
-
-def find_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 5, coverage: float = 0.8, text_col: str = "text",
-               item_id_col: str = "item_id", item_text_col: str = "text") -> Column:
-    """A column for ``docs``: the benchmark items that its text gives away, as an array of (item, coverage).
-
-    Null texts count as empty. Items with fewer than ``seed`` words, or without an id, are not
-    looked for. Items that repeat an id are listed each. A benchmark larger than ``PASS_BYTES`` is
-    looked for in several passes, each with a share of the items.
+def _hashed_items(seed: int):
+    """The words of each item and its seeds, as hashes."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, offsets = word_hashes(batch.column("text"))
+            own = [words[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+            yield pa.record_batch([batch.column("item"), batch.column("key"), pa.array([w.view(np.int64) for w in own], pa.list_(pa.int64())),
+                                   pa.array([np.unique(_rolling(w, seed).view(np.int64)) for w in own], pa.list_(pa.int64()))], ["item", "key", "words", "seeds"])
+
+    return hashed
+
+
+def _shared_runs(places: np.ndarray, seed: int):
+    """The stretches of each document in which every ``seed`` words pass the filter, with their words and seeds."""
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hint = np.zeros(1 << FILTER_BITS, bool)
+        hint[places] = True
+        for batch in batches:
+            at = 0
+            for texts in byte_slices(batch.column("text"), BLOCK):
+                docs = batch.column("doc").slice(at, len(texts))
+                at += len(texts)
+                words, offsets = word_hashes(texts)
+                windows = _rolling(words, seed)
+                hits = np.flatnonzero(hint[windows >> np.uint64(64 - FILTER_BITS)])
+                row = np.searchsorted(offsets, hits, "right") - 1
+                inside = hits + seed <= offsets[row + 1]
+                hits, row = hits[inside], row[inside]
+                new = np.flatnonzero(np.concatenate([[True], (np.diff(hits) != 1) | (np.diff(row) != 0)])[:len(hits)])
+                ends = np.append(new[1:], len(hits)) - 1
+                spans = list(zip(hits[new].tolist(), hits[ends[:len(new)]].tolist()))
+                yield pa.record_batch([docs.take(pa.array(row[new])), pa.array(hits[new] - offsets[row[new]]),
+                                       pa.array([words[a:b + seed].view(np.int64) for a, b in spans], pa.list_(pa.int64())),
+                                       pa.array([windows[a:b + 1].view(np.int64) for a, b in spans], pa.list_(pa.int64()))], ["doc", "start", "words", "seeds"])
+
+    return shared
+
+
+def _coverage(seed: int):
+    """The share of an item's words that tiles cover in a document's stretches."""
+    def coverage(runs: pa.Array, items: pa.Array) -> pa.Array:
+        found = []
+        for own, item in zip(runs, items):
+            # A word of no item stands between the stretches.
+            text = np.concatenate([x for r in own.as_py() for x in (np.array(r["words"], np.int64), np.zeros(1, np.int64))]).view(np.uint64)
+            words = item.values.to_numpy().view(np.uint64)
+            found.append(sum(n for n, _, _ in greedy_tiles(text, words, seed)) / len(words))
+        return pa.array(found, pa.float64())
+
+    return F.arrow_udf(coverage, "double")
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 5, coverage: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
+               item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """(doc, item, coverage) for every document and benchmark item of which it gives away the share ``coverage`` of words.
+
+    Null texts count as empty. Items of fewer than ``seed`` words are too short to tell, and neither
+    they nor items or documents without an id are looked at. Items that share an id but not their text are
+    listed each; repeated rows count once. An empty table gives an empty result.
     """
-    items = benchmark.select(F.col(item_id_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).dropna()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = 1 + total // PASS_BYTES
-    found = []
-    for i in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == i).orderBy("item", "text").toArrow()
-        words, offsets = word_hashes(part.column("text"))
-        long_enough = np.flatnonzero(np.diff(offsets) >= seed).tolist()
-        ids = part.column("item").to_pylist()
-        index = SeedIndex([ids[k] for k in long_enough], [words[offsets[k]:offsets[k + 1]] for k in long_enough], seed)
-
-        found.append(_leaks_udf(index, coverage)(F.col(text_col)))
-    return F.concat(*found)
+    items = benchmark.select(F.col(item_id_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).dropna().distinct()
+    items = materialize(items.withColumn("key", F.xxhash64("item", "text"))
+                        .mapInArrow(_hashed_items(seed), "item long, key long, words array<long>, seeds array<long>").where("size(seeds) > 0"))
+    seeds = items.select("key", F.size("words").alias("length"), F.explode("seeds").alias("seed"))
+    # One number for each place of the filter at most.
+    places = seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("place")).distinct().toArrow().column("place").to_numpy()
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
+    runs = materialize(texts.mapInArrow(_shared_runs(places, seed), "doc long, start long, words array<long>, seeds array<long>"))
+    hits = runs.select("doc", F.posexplode("seeds").alias("nth", "seed"), "start").select("doc", "seed", (F.col("start") + F.col("nth")).alias("at")).distinct()
+    pairs = (hits.join(seeds, "seed").groupBy("doc", "key", "length").agg(F.count("*").alias("hits"))
+             .where(F.col("hits") * seed >= F.col("length") * coverage))  # tiles lie within the hits
+    stretches = runs.select("doc", "start", "words").distinct().groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("start", "words"))).alias("runs"))
+    compared = spread_join(pairs.join(stretches, "doc"), items.select("key", "item", "words"), ["key"], "doc", "inner")
+    return compared.select("doc", "item", _coverage(seed)("runs", "words").alias("coverage")).where(F.col("coverage") >= coverage)

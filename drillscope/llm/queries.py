@@ -81,9 +81,8 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold most of a benchmark item, with the share of the item's words they hold."""
-    docs = load(spark, data_dir, "documents")
-    leaks = docs.select("doc_id", F.explode(find_leaks(docs, load(spark, data_dir, "benchmark"))).alias("leak"))
-    return leaks.select("doc_id", F.col("leak.item").alias("item_id"), "leak.coverage")
+    leaks = find_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    return leaks.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "coverage")
 
 
 def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from drillscope.llm.links import components, spanning_edges
 from drillscope.llm.texts import utf8_buffer
+from drillscope.operators.joins import spread_join
 from drillscope.session import materialize
 
 #: Fingerprints of a block, of which one task compares two at a time.
@@ -139,8 +140,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     linked = components(fingerprint_links(marks, distance)).withColumnRenamed("node", "fingerprint")
     named = marks.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
-    by_mark = named.join(smallest, "component").select("fingerprint", F.col("smallest").alias("component"))
-    return marked.join(by_mark, "fingerprint").select("doc", "fingerprint", "component")
+    # Many fingerprints may share a component, and many documents a fingerprint.
+    by_mark = spread_join(named, smallest, ["component"], "fingerprint", "inner").select("fingerprint", F.col("smallest").alias("component"))
+    return spread_join(marked, by_mark, ["fingerprint"], "doc", "inner").select("doc", "fingerprint", "component")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, distance: int = 4) -> DataFrame:

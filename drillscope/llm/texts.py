@@ -54,6 +54,14 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def span_hashes(text: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the bytes from each ``first`` place to its ``last`` one, both included."""
+    up, down = _powers(max(BLOCK, 1 << max(0, len(text) - 1).bit_length()) + 1)
+    sums = np.cumsum((text.astype(np.uint64) + np.uint64(1)) * up[:len(text)])
+    before = np.where(first > 0, sums[first - 1], np.uint64(0))
+    return _mixed((sums[last] - before) * down[first])
+
+
 def word_hashes(column: pa.Array, prefix: int | None = None, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of a text column, and the n + 1 offsets of the rows among them.
 
@@ -82,12 +90,9 @@ def word_hashes(column: pa.Array, prefix: int | None = None, fold: bool = True)
         first[rows] = word[rows]
         final[rows - 1] = word[rows - 1]
         s, e = np.flatnonzero(first), np.flatnonzero(final)
-        up, down = _powers(max(BLOCK, 1 << (len(block) - 1).bit_length()) + 1)
-        sums = np.cumsum(((_LOWER[block] if fold else block).astype(np.uint64) + np.uint64(1)) * up[:len(block)])
         if prefix:
             e = np.minimum(e, s + prefix - 1)
-        before = np.where(s > 0, sums[s - 1], np.uint64(0))
-        found.append(_mixed((sums[e] - before) * down[s]))
+        found.append(span_hashes(_LOWER[block] if fold else block, s, e))
         starts.append(s + at)
         at = end
     return np.concatenate(found), np.searchsorted(np.concatenate(starts), offsets)

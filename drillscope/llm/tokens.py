@@ -10,16 +10,12 @@ from itertools import chain, islice
 import numpy as np
 import pyarrow as pa
 
-from drillscope.llm.texts import utf8_buffer
+from drillscope.llm.texts import byte_slices, span_hashes, utf8_buffer
 
 #: Text bytes encoded at a time; a longer text is still encoded whole.
 BLOCK = 1 << 20
 #: Words, and parts of words, remembered by a process before it starts afresh.
-WORDS, PARTS = 150_000, 150_000
-
-#: Places where a tokenizer always cuts: before ASCII punctuation (without the apostrophe) that
-#: follows a letter or digit, and around a line break between other characters.
-_CUTS = re.compile(r"(?<=[^\W_])(?=[!-&(-/:-@\[-`{-~])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=[^\W_])")
+WORDS, PARTS = 500_000, 350_000
 
 
 def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -27,6 +23,24 @@ def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
+def _cuts(tokenizer) -> re.Pattern:
+    """Places within a word where the tokenizer always cuts.
+
+    These are before ASCII punctuation (without the apostrophe) that follows a letter or digit, and
+    around a line break between other characters. Some letters change before the text is split, so that
+    they no longer count as letters there; the tokenizer itself is asked after which letters it cuts.
+    """
+    def normal(text: str) -> str:
+        return tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+
+    def pieces(text: str) -> int:
+        return len(tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    letters = [c for c in map(chr, range(0x3000)) if c.isalnum() and len(normal(c)) == 1 and normal(c).isalnum() and pieces(normal(f"{c}.")) == 2 == pieces(normal(f"a{c}."))]
+    plain = "".join(letters)
+    return re.compile(rf"(?<=[{plain}])(?=[!-&(-/:-@\[-`{{-~])|(?<=[{plain}!-/:-@\[-`{{-~])(?=\n[{plain}!-/:-@\[-`{{-~])|(?<=[{plain}!-/:-@\[-`{{-~]\n)(?=[{plain}])")
+
+
 class _Codes(dict):
     """Numbers words in the order in which they are first asked for."""
 
@@ -35,11 +49,10 @@ class _Codes(dict):
         return code
 
 
-class _Memory:
-    """The ids of known words, in a row, by the number of each word."""
+class _Ids:
+    """Rows of ids, one after the other."""
 
     def __init__(self):
-        self.codes = _Codes()
         self.ids, self.start, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def add(self, ids: np.ndarray, size: np.ndarray) -> None:
@@ -64,13 +77,18 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.parts = _Memory()
+        self.cuts = _cuts(self.tokenizer)
         stop = self._encode([" ."])[0]
         self.stop = stop[0] if len(stop) == 1 else -1
-        self.forget()
+        self.forget_words()
+        self.forget_parts()
 
-    def forget(self) -> None:
-        self.words, self.opens, self.ends = _Memory(), np.zeros(0, bool), np.zeros(0, bool)
+    def forget_parts(self) -> None:
+        self.parts, self.part_codes = _Ids(), _Codes()
+
+    def forget_words(self) -> None:
+        self.words, self.opens, self.ends = _Ids(), np.zeros(0, bool), np.zeros(0, bool)
+        self.hashes, self.codes = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -81,7 +99,7 @@ class WordTokenizer:
         Those with a leading space and no punctuation are encoded as one text with a full stop
         between them, which is much cheaper than a text for each.
         """
-        new = list(islice(self.parts.codes, len(self.parts.size), None))
+        new = list(islice(self.part_codes, len(self.parts.size), None))
         plain = np.fromiter((p[:1] == " " and p[1:].isalnum() for p in new), bool, len(new))
         words = [p for p, x in zip(new, plain) if x]
         found = np.array(self._encode([" .".join(words)])[0], np.uint32)
@@ -98,43 +116,61 @@ class WordTokenizer:
         ids = np.concatenate([found, np.fromiter(chain.from_iterable(own), np.uint32, lengths.sum())])
         self.parts.add(ids[_runs(start, size)], size)
 
-    def _learn(self) -> None:
-        new = list(islice(self.words.codes, len(self.words.size), None))
+    def _learn(self, hashes: np.ndarray, new: list[str]) -> None:
         # Special tokens stay whole.
-        cut = [(w,) if w[1:].isalnum() or "<|" in w else _CUTS.split(w) for w in new]
+        cut = [(w,) if w[1:].isalnum() or "<|" in w else self.cuts.split(w) for w in new]
         count = np.fromiter(map(len, cut), np.int64, len(cut))
-        code = np.fromiter(map(self.parts.codes.__getitem__, chain.from_iterable(cut)), np.int64, count.sum())
-        if len(self.parts.codes) > len(self.parts.size):
+        code = np.fromiter(map(self.part_codes.__getitem__, chain.from_iterable(cut)), np.int64, count.sum())
+        if len(self.part_codes) > len(self.parts.size):
             self._learn_parts()
+        own = len(self.words.size) + np.arange(len(new))
         self.words.add(self.parts.found(code), np.add.reduceat(self.parts.size[code], np.cumsum(count) - count))
         self.opens = np.concatenate([self.opens, np.array([w[1:2].isspace() or w == " " for w in new], bool)])
-        self.ends = np.concatenate([self.ends, np.array([w[-1:].isspace() or not w for w in new], bool)])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self.ends = np.concatenate([self.ends, np.array([w[-1:].isspace() for w in new], bool)])
+        hashes, codes = np.concatenate([self.hashes, hashes]), np.concatenate([self.codes, own])
+        order = np.argsort(hashes)
+        self.hashes, self.codes = hashes[order], codes[order]
+
+    def _known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each word, and whether it is known."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return self.codes[at], self.hashes[at] == hashes
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the n + 1 offsets of the texts among them."""
         if len(self.words.size) > WORDS:
-            self.forget()
-        if len(self.parts.size) > PARTS:
-            self.parts = _Memory()
-        parts, counts = [], np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            first, *rest = text.split(" ")
-            parts.append(first)
-            parts.extend([" " + w for w in rest])
-            counts[i] = 1 + len(rest)
-        code = np.fromiter(map(self.words.codes.__getitem__, parts), np.int64, len(parts))
-        if len(self.words.codes) > len(self.words.size):
-            self._learn()
-        bounds = np.concatenate([[0], np.cumsum(counts)])
+            self.forget_words()
+        if len(self.part_codes) > PARTS:
+            self.forget_parts()
+        data, rows = utf8_buffer(texts)
+        # A word starts with a space or with its text.
+        begins = data == 32
+        begins[rows[:-1][rows[1:] > rows[:-1]]] = True
+        start = np.flatnonzero(begins)
+        end = np.append(start[1:], len(data))[:len(start)]
+        hashes = span_hashes(data, start, end - 1)
+        code, known = self._known(hashes)
+        if not known.all():
+            new, first = np.unique(hashes[~known], return_index=True)
+            at = np.flatnonzero(~known)[first]
+            self._learn(new, [data[s:e].tobytes().decode() for s, e in zip(start[at].tolist(), end[at].tolist())])
+            code, _ = self._known(hashes)
+        bounds = np.searchsorted(start, rows)
         ids = self.words.found(code)
         offsets = np.concatenate([[0], np.cumsum(self.words.size[code])])[bounds]
-        loose = np.flatnonzero(self.ends[code[:-1]] & self.opens[code[1:]]) + 1
-        whole = np.unique(np.searchsorted(bounds, loose[~np.isin(loose, bounds)], "right") - 1)
+        # White space before a space, or a text that starts with some: the whole text is encoded as it is.
+        opens = self.opens[code]
+        loose = np.flatnonzero(opens[1:] & self.ends[code[:-1]]) + 1
+        heads = bounds[:-1][bounds[1:] > bounds[:-1]]
+        loose = np.concatenate([loose[~np.isin(loose, heads)], heads[opens[heads]]])
+        whole = np.unique(np.searchsorted(bounds, loose, "right") - 1)
         if len(whole):
-            rows = [ids[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-            for i, own in zip(whole.tolist(), self._encode([texts[i] for i in whole.tolist()])):
-                rows[i] = np.array(own, np.uint32)
-            ids, offsets = np.concatenate(rows), np.concatenate([[0], np.cumsum([len(r) for r in rows])])
+            found = [ids[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+            for i, own in zip(whole.tolist(), self._encode(texts.take(pa.array(whole)).to_pylist())):
+                found[i] = np.array(own, np.uint32)
+            ids, offsets = np.concatenate(found), np.concatenate([[0], np.cumsum([len(r) for r in found])])
         return ids, offsets
 
 
@@ -157,11 +193,8 @@ def token_blocks(column: pa.Array, path: str, end_id: int) -> Iterator[tuple[sli
 
     Null texts count as empty.
     """
-    pa.default_memory_pool().release_unused()  # earlier work of this process may hold much
-    _, places = utf8_buffer(column)
     at = 0
-    while at < len(column):
-        to = max(at + 1, int(np.searchsorted(places, places[at] + BLOCK, "right")) - 1)
-        ids, offsets = _tokenizer(path).encode([t or "" for t in column.slice(at, to - at).to_pylist()])
-        yield slice(at, to), np.insert(ids, offsets[1:], end_id).astype(np.uint32), offsets + np.arange(len(offsets))
-        at = to
+    for texts in byte_slices(column, BLOCK):
+        ids, offsets = _tokenizer(path).encode(texts)
+        yield slice(at, at + len(texts)), np.insert(ids, offsets[1:], end_id).astype(np.uint32), offsets + np.arange(len(offsets))
+        at += len(texts)

@@ -14,11 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from drillscope.llm.links import components, spanning_edges
+from drillscope.operators.joins import spread_join
 from drillscope.session import materialize
 
 #: Vectors of a block, of which one task compares two at a time.
@@ -99,6 +100,12 @@ def _link_blocks(threshold: float):
     return link
 
 
+def _marks(vector: str) -> list[Column]:
+    """128 bits that tell vectors apart; negative zeros count as zeros."""
+    plain = F.transform(vector, lambda x: x + F.lit(0.0))
+    return [F.xxhash64(plain).alias("mark0"), F.xxhash64(F.lit(1), plain).alias("mark1")]
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
                  threshold: float = 0.98, cells: int | None = None, sample: int = 20_000) -> DataFrame:
     """(vec, links, component, kept) for every row.
@@ -137,7 +144,9 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     linked = components(found.where("root is not null").select(F.col("node").alias("a"), F.col("root").alias("b")))
     sums = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = (nodes.join(sums, "node", "left").join(linked, "node", "left")
-             .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "node").alias("component")))
-    return (rows.withColumn("sound", sound).join(named.withColumn("sound", F.lit(True)), ["sound", "label", "vector"], "left")
+             .select("label", *_marks("vector"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "node").alias("component")))
+    # Copies find their node by two hashes of the vector, a few of them in each task.
+    marked = rows.select("vec", "label", *[F.when(sound, m).alias(f"mark{i}") for i, m in enumerate(_marks("vector"))])
+    return (spread_join(marked, named, ["label", "mark0", "mark1"], "vec")
             .select("vec", F.coalesce("links", F.lit(0)).cast("long").alias("links"), F.coalesce("component", "vec").alias("component"))
             .withColumn("kept", F.col("vec").eqNullSafe(F.col("component"))))

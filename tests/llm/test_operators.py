@@ -7,8 +7,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from drillscope.llm.contamination import find_leaks, greedy_tiles
 from drillscope.llm.packing import pack, packing_patterns, token_pieces
@@ -18,6 +20,7 @@ from drillscope.llm.sharding import shard_documents
 from drillscope.llm.simhash import drop_near_copies, fingerprint, near_copies
 from drillscope.llm.suffixes import deep_shallow_sort
 from drillscope.llm.tokenfiles import read_token_files, write_token_files
+from drillscope.llm.tokens import WordTokenizer
 from drillscope.llm.toxicity import severity
 from drillscope.llm.urls import judge_urls, url_rules
 from drillscope.llm.vectors import near_vectors
@@ -39,8 +42,6 @@ def corpus() -> list[tuple]:
 
 
 def encode(name: str, text: str | None) -> list[int]:
-    from tokenizers import Tokenizer
-
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)).encode(text or "", add_special_tokens=False).ids
 
 
@@ -117,16 +118,50 @@ def test_token_files_hold_the_corpus_in_order(spark, tmp_path):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_character_gets_the_ids_of_the_library(name):
+    texts = [f"a{c}. b{c}..\n{c}c {c} ({c}){c}\nx\n{c} {c}a,{c}" for c in map(chr, range(0x3400)) if c.isprintable() or c.isspace()]
+    texts += ["", " a", "  a", "a  b   c", "\n\n a\t b \n", "<|endoftext|> BİLGİ.", "don't. it's,x"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    ids, offsets = WordTokenizer(path).encode(pa.array(texts))
+    want = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [e.ids for e in want]
+
+
 def test_reordered_benchmark_item_is_found(spark):
     item = prose(9, 30).split()
     texts = [" ".join(item[15:] + ["between"] + item[:15]), " ".join(item[:12]), prose(10, 500), "", None, " ".join(item[::-1])]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     items = spark.createDataFrame([(7, " ".join(item)), (8, "too short"), (9, None), (None, "a b c d e f")], "item_id long, text string")
-    got = docs.select("doc_id", find_leaks(docs, items).alias("found")).collect()
-    assert {r.doc_id: [(f.item, f.coverage) for f in r.found] for r in got} == {0: [(7, 1.0)], **{i: [] for i in range(1, 6)}}
+    assert [tuple(r) for r in find_leaks(docs, items).collect()] == [(0, 7, 1.0)]
     assert greedy_tiles(np.array([1, 2, 3, 9, 4, 5], np.uint64), np.array([4, 5, 1, 2, 3], np.uint64), 2) == [(3, 0, 2), (2, 4, 0)]
 
 
+def test_leaks_match_all_pairs(spark):
+    chosen = random.Random(8)
+    passage = prose(20, 8)
+    items = [(1, " ".join([passage] * 3)), (2, prose(21, 30)), (2, prose(22, 12)), (3, prose(23, 5)), (4, prose(24, 40)), (4, prose(24, 40))]
+    texts = [f"{passage} x {passage} y {passage}", f"{passage} x {passage}", None, ""]
+    for _ in range(60):
+        parts = [text.split() for _, text in chosen.sample(items, 2)]
+        cuts = [p[(at := chosen.randrange(len(p))):at + chosen.randrange(3, 40)] for p in parts * 2]
+        texts.append(f" {prose(chosen.randrange(99), 3)} ".join(" ".join(c) for c in cuts))
+    names = {w: i + 1 for i, w in enumerate(sorted({w for t in [*texts, *(t for _, t in items)] for w in (t or "").split()}))}
+    coded = [np.array([names[w] for w in (t or "").split()], np.uint64) for t in texts]
+    want = []
+    for item, text in set(items):
+        words = np.array([names[w] for w in text.split()], np.uint64)
+        for doc, own in enumerate(coded):
+            share = sum(n for n, _, _ in greedy_tiles(own, words, 5)) / len(words)
+            want += [(doc, item, share)] if share >= 0.8 else []
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)] + [(0, texts[0], "x", "y"), (None, texts[0], None, None)],
+                                 "doc_id long, text string, item string, key string")
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert len(want) > 20 and sorted(map(tuple, found.collect())) == sorted(want)
+    assert find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
+    assert find_leaks(docs.where("false"), spark.createDataFrame(items, "item_id long, text string")).count() == 0
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://a.example.org/es/1", "http://EXAMPLE.org/en/12?q", "https://notorg/x", "https://x.org", "no scheme", None, "ftp://ads.b.com/x/banner/1"]
     rules = url_rules(spark, {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "ads.*/banner": "block"})

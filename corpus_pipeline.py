@@ -19,6 +19,7 @@ from drillscope.llm.repeats import cut_spans, whole_characters, with_repeated_sp
 from drillscope.llm.simhash import drop_near_copies
 from drillscope.llm.toxicity import severity
 from drillscope.session import checkpoint_root, materialize
+from drillscope.sinks.writers import delete_folder
 from drillscope.sources.tables import load
 
 
@@ -41,8 +42,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that give away no item of ``benchmark``."""
-    return docs.where(F.size(find_leaks(docs, load(spark, data_dir, "benchmark"))) == 0)
+    """Documents that give away no item of ``benchmark``; those without an id stay."""
+    return docs.join(find_leaks(docs, load(spark, data_dir, "benchmark")).select(F.col("doc").alias("doc_id")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -68,4 +69,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
+        if i:
+            delete_folder(spark, f"{folder}/{i - 1}")  # written above and read for the last time
     return docs

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drillscope.llm.texts import byte_slices, word_hashes
+from drillscope.llm.texts import byte_slices, tidy, word_hashes
 from drillscope.operators.joins import spread_join
 from drillscope.session import materialize
 
@@ -142,7 +142,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 5, coverage: f
     # One number for each place of the filter at most.
     places = seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("place")).distinct().toArrow().column("place").to_numpy()
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
-    runs = materialize(texts.mapInArrow(_shared_runs(places, seed), "doc long, start long, words array<long>, seeds array<long>"))
+    runs = materialize(texts.mapInArrow(tidy(_shared_runs(places, seed)), "doc long, start long, words array<long>, seeds array<long>"))
     hits = runs.select("doc", F.posexplode("seeds").alias("nth", "seed"), "start").select("doc", "seed", (F.col("start") + F.col("nth")).alias("at")).distinct()
     pairs = (hits.join(seeds, "seed").groupBy("doc", "key", "length").agg(F.count("*").alias("hits"))
              .where(F.col("hits") * seed >= F.col("length") * coverage))  # tiles lie within the hits

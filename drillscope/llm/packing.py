@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drillscope.llm.ranks import with_rank
-from drillscope.llm.tokens import token_blocks
+from drillscope.llm.tokens import encoding, token_blocks
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -41,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int
                                       names=["doc", "start", "length", "doc_tokens", "ids"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(cut, "doc long, start long, length long, doc_tokens long, ids binary")
+    return texts.mapInArrow(encoding(cut), "doc long, start long, length long, doc_tokens long, ids binary")
 
 
 def packing_patterns(counts: dict[int, int], size: int) -> list[tuple[tuple[int, ...], int]]:

@@ -29,14 +29,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drillscope.llm.suffixes import deep_shallow_sort
-from drillscope.llm.texts import byte_slices, utf8_buffer
+from drillscope.llm.texts import byte_slices, return_memory, tidy, utf8_buffer
 
 #: Bytes of the substrings whose smallest hash names a bucket.
 GRAM = 24
 #: A bucket of more runs than this is split by whole strings.
 LARGE = 50_000
 #: Bytes of run texts that one task sorts at a time.
-SORTED_BYTES = 2 << 20
+SORTED_BYTES = 1 << 20
 #: Text bytes hashed at a time.
 BLOCK = 1 << 17
 #: Bits of a run's length; its position takes the bits above.
@@ -222,13 +222,13 @@ def with_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     others = [F.struct(*rest).alias("others")] if (rest := [c for c in docs.columns if c not in (id_col, text_col)]) else []
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"), *others)
-    found = docs.where("doc is not null").select("doc", "text").mapInArrow(_find_runs(length), "bucket long, doc long, at long")
+    found = docs.where("doc is not null").select("doc", "text").mapInArrow(tidy(_find_runs(length)), "bucket long, doc long, at long")
     shared = (found.withColumn("runs", F.count("*").over(Window.partitionBy("bucket"))).where("runs > 1")
               .groupBy("doc").agg(F.collect_set(F.struct("at", "bucket", (F.col("runs") > LARGE).alias("large"))).alias("runs")))
     # Both joins deal out the same columns of ``docs``, so Spark shuffles the texts once.
-    spans = (docs.join(shared, "doc", "left").mapInArrow(_cut_runs(length), "bucket long, doc long, start long, n long, string binary")
+    spans = (docs.join(shared, "doc", "left").mapInArrow(tidy(_cut_runs(length)), "bucket long, doc long, start long, n long, string binary")
              .repartition("bucket").sortWithinPartitions("bucket", "doc", "start")
-             .mapInArrow(_find_repeats(length), "doc long, start long, end long")
+             .mapInArrow(tidy(_find_repeats(length)), "doc long, start long, end long")
              .groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return docs.join(spans, "doc", "left")
 
@@ -263,6 +263,7 @@ def cut_spans(text: Column, spans: Column) -> Column:
         for some in byte_slices(texts, SORTED_BYTES):
             parts.append(part(some, spans.slice(at, len(some))))
             at += len(some)
+        return_memory()
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return F.arrow_udf(cut, "struct<removed: long, spans: long, kept: binary>")(text, spans)

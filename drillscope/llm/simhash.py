@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drillscope.llm.links import components, spanning_edges
-from drillscope.llm.texts import utf8_buffer
+from drillscope.llm.texts import tidy, utf8_buffer
 from drillscope.operators.joins import spread_join
 from drillscope.session import materialize
 
@@ -59,7 +59,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             marks = [fingerprint(bytes(data[a:b]), words) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
             yield pa.record_batch([batch.column("doc"), pa.array(np.array(marks, np.uint64).view(np.int64))], names=["doc", "fingerprint"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).mapInArrow(hashed, "doc long, fingerprint long")
+    return docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).mapInArrow(tidy(hashed), "doc long, fingerprint long")
 
 
 def variant_keys(fingerprint: str, distance: int) -> F.Column:
@@ -125,7 +125,7 @@ def fingerprint_links(marks: DataFrame, distance: int = 4) -> DataFrame:
     pairs = (rows.withColumn("own", F.pmod(F.xxhash64("fingerprint"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("bit", "rest", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "fingerprint"))
     keys = ["bit", "rest", "i", "j"]
-    return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare(distance), "a long, b long")
+    return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(tidy(_compare(distance)), "a long, b long")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, distance: int = 4) -> DataFrame:

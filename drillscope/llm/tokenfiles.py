@@ -18,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drillscope.llm.tokens import token_blocks, vocabulary_size
+from drillscope.llm.texts import tidy
+from drillscope.llm.tokens import encoding, token_blocks, vocabulary_size
 from drillscope.session import materialize
 
 #: Sequences of a record batch.
@@ -87,7 +88,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     place, path = store(folder)
     place.create_dir(path, recursive=True)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    files = materialize(texts.repartitionByRange("doc").sortWithinPartitions("doc").mapInArrow(write, "part int, file string, tokens long"))
+    files = materialize(texts.repartitionByRange("doc").sortWithinPartitions("doc").mapInArrow(encoding(write), "part int, file string, tokens long"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one small row for each file
     return files.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"), "tokens")
 
@@ -122,7 +123,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     held.append(ids)
 
     # As many tasks as files: the rows are too small for Spark to see the work behind them.
-    return files.repartition(max(1, files.count()), "file").mapInArrow(read, "doc long, start long, n_tokens long, ids binary")
+    return files.repartition(max(1, files.count()), "file").mapInArrow(tidy(read), "doc long, start long, n_tokens long, ids binary")
 
 
 def scratch_folder(root: str) -> str:

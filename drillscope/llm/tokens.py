@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 
-from drillscope.llm.texts import byte_slices, span_hashes, utf8_buffer
+from drillscope.llm.texts import byte_slices, span_hashes, tidy, utf8_buffer
 
 #: Text bytes encoded at a time; a longer text is still encoded whole.
 BLOCK = 1 << 20
@@ -184,6 +184,17 @@ def _tokenizer(path: str) -> WordTokenizer:
     return _LOADED[path]
 
 
+def encoding(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` on the batches of a partition, which leaves no tokenizer with its memory behind."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            _LOADED.clear()
+
+    return tidy(run)
+
+
 def vocabulary_size(path: str) -> int:
     return _tokenizer(path).tokenizer.get_vocab_size()
 

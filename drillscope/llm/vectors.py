@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from drillscope.llm.links import components, spanning_edges
+from drillscope.llm.texts import tidy
 from drillscope.operators.joins import spread_join
 from drillscope.session import materialize
 
@@ -134,7 +135,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         centres[dims] = spherical_kmeans(known, min(len(known), cells or 1 + int(count ** 0.5) // 16))
 
     schema = StructType([*nodes.schema.fields, StructField("cell", IntegerType()), StructField("guest", BooleanType())])
-    dealt = nodes.mapInArrow(_deal(centres, threshold), schema)
+    dealt = nodes.mapInArrow(tidy(_deal(centres, threshold)), schema)
     group = ["label", "size", "cell"]
     blocks = F.ceil(F.count("*").over(Window.partitionBy(*group)) / BLOCK)
     dealt = dealt.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drillscope.llm.texts import word_hashes
+from drillscope.llm.texts import tidy, word_hashes
 
 #: Feature numbers have so many bits.
 BITS = 20
@@ -73,7 +73,7 @@ class WordFeatures:
                     yield pa.record_batch([batch.column("label")[rows], pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary()),
                                            pa.array([sums[a:b].tobytes() for a, b in spans], pa.binary())], names=["label", "ids", "values"])
 
-        return texts.mapInArrow(count, "label int, ids binary, values binary")
+        return texts.mapInArrow(tidy(count), "label int, ids binary, values binary")
 
 
 @dataclass

@@ -54,7 +54,8 @@ def deep_shallow_sort(text: np.ndarray, starts: np.ndarray, length: int) -> tupl
         return sort.order, sort.group
     four, eight = _characters(text, 4), _characters(text, 8)
     for depth in range(0, SHALLOW, 4):
-        sort.partition(four[starts[sort.live] + depth])
+        if len(sort.live):
+            sort.partition(four[starts[sort.live] + depth])
     while len(sort.live):
         heads = np.flatnonzero(np.concatenate([[True], sort.ties[1:] != sort.ties[:-1]]))
         sizes = np.diff(np.append(heads, len(sort.live)))

@@ -52,6 +52,7 @@ def test_suffixes_are_sorted_and_ties_known():
     found = [text[s:s + 20].tobytes() for s in order]
     assert found == sorted(found)
     assert all((a == b) == (g == h) for a, b, g, h in zip(found, found[1:], group, group[1:]))
+    assert deep_shallow_sort(text, np.array([3]), 20)[0].tolist() == [0] and not len(deep_shallow_sort(text, starts[:0], 20)[0])
 
 
 @pytest.mark.parametrize("rows", [corpus(), []])

@@ -269,9 +269,18 @@ def cut_spans(text: Column, spans: Column) -> Column:
     return F.arrow_udf(cut, "struct<removed: long, spans: long, kept: binary>")(text, spans)
 
 
-def whole_characters(data: Column) -> Column:
-    """UTF-8 bytes as a string, without characters that a cut has split."""
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array([v.decode("utf-8", "ignore") for v in values.to_pylist()], pa.string())
+def text_without_spans(text: Column, spans: Column) -> Column:
+    """What is left of a text without some byte spans, as a string without characters that a cut has split."""
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        parts, at = [], 0
+        for some in byte_slices(texts, SORTED_BYTES):
+            rows = []
+            for own, cuts in zip(some.cast(pa.binary()).to_pylist(), spans.slice(at, len(some)).to_pylist()):
+                ends = [0, *(x for span in _merged(cuts) for x in span), len(own or b"")]
+                rows.append(None if own is None else b"".join(own[s:e] for s, e in zip(ends[::2], ends[1::2])).decode("utf-8", "ignore"))
+            parts.append(pa.array(rows, pa.string()))
+            at += len(some)
+        return_memory()
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
-    return F.arrow_udf(decode, "string")(data)
+    return F.arrow_udf(cut, "string")(text, spans)

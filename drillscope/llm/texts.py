@@ -31,6 +31,7 @@ def return_memory() -> None:
 def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """``work`` on the batches of a partition, which leaves no freed memory behind."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_memory_pool(pa.system_memory_pool())  # Arrow's own pool keeps much of what is freed
         try:
             yield from work(batches)
         finally:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from drillscope.llm.contamination import find_leaks, greedy_tiles
 from drillscope.llm.packing import pack, packing_patterns, token_pieces
 from drillscope.llm.quality import score_quality
-from drillscope.llm.repeats import cut_spans, with_repeated_spans
+from drillscope.llm.repeats import cut_spans, text_without_spans, with_repeated_spans
 from drillscope.llm.sharding import shard_documents
 from drillscope.llm.simhash import drop_near_copies, fingerprint, near_copies
 from drillscope.llm.suffixes import deep_shallow_sort
@@ -58,8 +58,10 @@ def test_suffixes_are_sorted_and_ties_known():
 @pytest.mark.parametrize("rows", [corpus(), []])
 def test_repeated_text_is_cut_to_the_byte(spark, rows):
     docs = with_repeated_spans(spark.createDataFrame(rows, DOCS))
-    got = docs.select("doc", "text", cut_spans(F.col("text"), F.col("spans"))["kept"].alias("kept")).collect()
+    left = text_without_spans(F.col("text"), F.col("spans")).alias("left")
+    got = docs.select("doc", "text", cut_spans(F.col("text"), F.col("spans"))["kept"].alias("kept"), left).collect()
     assert len(got) == len(rows)
+    assert all(r.left == (None if r.text is None else r.kept.decode("utf-8", "ignore")) for r in got)
     seen, want = set(), {}
     for doc, text in sorted({r[:2] for r in rows if r[0] is not None}):
         data = (text or "").encode()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from drillscope.llm.contamination import find_leaks
 from drillscope.llm.packing import pack, token_pieces
 from drillscope.llm.queries import tokenizer_file
-from drillscope.llm.repeats import cut_spans, whole_characters, with_repeated_spans
+from drillscope.llm.repeats import text_without_spans, with_repeated_spans
 from drillscope.llm.simhash import drop_near_copies
 from drillscope.llm.toxicity import severity
 from drillscope.session import checkpoint_root, materialize
@@ -36,7 +36,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without text of 100 bytes or more that occurred before; ``n_chars`` follows the text."""
     found = with_repeated_spans(docs, length=100)
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(whole_characters(cut_spans(F.col("text"), F.col("spans"))["kept"]))
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(text_without_spans(F.col("text"), F.col("spans")))
     found = found.withColumn("text", text).select(F.col("doc").alias("doc_id"), "text", "others.*")
     return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

@@ -37,6 +37,8 @@ GRAM = 24
 LARGE = 50_000
 #: Bytes of run texts that one task sorts at a time.
 SORTED_BYTES = 1 << 20
+#: Bytes of documents whose repeats are settled together before runs are sent.
+LOCAL_BYTES = 1 << 18
 #: Text bytes hashed at a time.
 BLOCK = 1 << 17
 #: Bits of a run's length; its position takes the bits above.
@@ -112,7 +114,7 @@ def _cut_runs(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in byte_slices(batch.column("text"), SORTED_BYTES):
+            for texts in byte_slices(batch.column("text"), LOCAL_BYTES):
                 yield own_runs(batch.slice(at, len(texts)))
                 at += len(texts)
 

@@ -83,3 +83,18 @@ def test_compaction_keeps_the_current_state(spark):
     before = sorted(map(tuple, changelog.current(spark, f"{base}/log", ["k"]).collect()))
     after = sorted(map(tuple, changelog.current(spark, f"{base}/compacted", ["k"]).collect()))
     assert before == after == [("a", 5.0), ("b", 2.0)]
+
+
+def test_new_query_keeps_its_state_on_disk(spark):
+    base = tempfile.mkdtemp(prefix="drillscope-state-")
+    provider, state = "spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state."
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, f"{state}HDFSBackedStateStoreProvider")
+    try:
+        _land(spark, f"{base}/landing", "f1", _rows(9, 1))
+        jobs.run_dedupe(spark, f"{base}/landing/*", f"{base}/table", f"{base}/ckpt", 1)
+        assert spark.conf.get(provider) == f"{state}HDFSBackedStateStoreProvider"
+    finally:
+        spark.conf.set(provider, before)
+    with open(f"{base}/ckpt/offsets/0", encoding="utf-8") as f:
+        assert "RocksDBStateStoreProvider" in f.read()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 
 import pytest
 
 from drillscope.jobs import quality
 from drillscope.operators import summary as summary_ops
 from drillscope.plans import pipelines
+from drillscope.sources import tables
 
 
 def _plan(df) -> str:
@@ -38,3 +40,16 @@ def test_attempts_are_dealt_out_before_they_are_grouped(spark, sf_small, job, mo
         monkeypatch.setattr(module, "materialize", lambda df, own=module.materialize: seen.append(df) or own(df))
     result = job(spark, sf_small)
     assert "Aggregate" not in _before_shuffle(_plan((seen or [result])[0]))
+
+
+def test_split_reads_one_row_per_name_id_and_subject(spark):
+    # Learners and files made up for the test.
+    at = datetime.datetime(2026, 2, 9, 12)
+    rows = [("w1/a.csv", i, "P900011", name, "2026/2/9", f"09:0{i}", subject, "10", "7", None, None, at)
+            for i, (name, subject) in enumerate([("試験 二郎", "解剖"), ("試験 二郎", "解剖"), ("試験 一郎", "解剖"), ("試験 一郎", None)])]
+    attempts = spark.createDataFrame(rows, tables.ATTEMPTS_SCHEMA)
+    groups = pipelines.organize_rows(attempts, ["subject"])
+    assert sorted(r["attempts"] for r in groups.collect()) == [1, 1, 2]
+    split = pipelines.per_learner_split(groups).collect()
+    assert split == pipelines.per_learner_split(pipelines.organize_rows(attempts)).collect()
+    assert [(r["name"], r["n_rows"], r["subjects"]) for r in split] == [("試験 二郎", 4, 1)]

@@ -28,6 +28,7 @@ def _before_shuffle(plan: str) -> str:
 
 
 GROUPING = [
+    quality.dedupe_attempts,
     quality.duplicate_sources,
 ]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 
@@ -43,6 +44,11 @@ def test_attempts_are_dealt_out_before_they_are_grouped(spark, sf_small, job, mo
     assert "Aggregate" not in _before_shuffle(_plan((seen or [result])[0]))
 
 
+def test_published_order_sorts_by_parsed_dates(spark, sf_small):
+    rows = pipelines.learner_summary_rows(tables.attempts(spark, sf_small), tables.excluded_learners(spark, sf_small), keep_provenance=True)
+    assert re.search(r"Sort \[name#\d+ ASC NULLS LAST, date#\d+ ASC NULLS LAST", _plan(rows.orderBy(*summary_ops.all_rows_order())))
+
+
 def test_split_reads_one_row_per_name_id_and_subject(spark):
     # Learners and files made up for the test.
     at = datetime.datetime(2026, 2, 9, 12)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drillscope.functions.numbers import rate_raw
@@ -52,18 +52,26 @@ def subject_difficulty_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("rate") - F.col("year_rate")).alias("difference"))
 
 
+def _original() -> Column:
+    """The path of the file that a hand copy was made from."""
+    return F.regexp_replace("source_file", f"{COPY_SUFFIX}( \\([0-9]+\\))?(\\.csv)$", "$2")
+
+
 def copy_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hand-copied file: its original, its lines, and how many of them the original also holds.
 
     The original is the same path without ' - コピー' or ' - コピー (2)' before '.csv'.
     A line that the copy repeats must be repeated as often in the original.
     Lines are compared over the nine source columns (nulls equal); a copy is
-    safe to drop when every line is matched and the original landed.
+    safe to drop when every line is matched and the original landed. Only the
+    lines of copies and their originals are compared.
     """
     a = tables.attempts(spark, data_dir)
-    per_file = a.groupBy("source_file", *ATTEMPT_SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    pairs = a.select("source_file").distinct().where(is_copy("source_file")).select("source_file", _original().alias("original"))
+    compared = pairs.where("original <> source_file").select(F.explode(F.array("source_file", "original")).alias("source_file"))
+    per_file = a.join(compared, "source_file", "left_semi").groupBy("source_file", *ATTEMPT_SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     copies = per_file.where(is_copy("source_file")).withColumn(
-        "original", F.regexp_replace("source_file", f"{COPY_SUFFIX}( \\([0-9]+\\))?(\\.csv)$", "$2")).where("original <> source_file")
+        "original", _original()).where("original <> source_file")
     originals = per_file.select(F.col("source_file").alias("o_original"),
                                 *[F.col(c).alias(f"o_{c}") for c in ATTEMPT_SOURCE_COLUMNS],
                                 F.col("n").alias("o_n"))

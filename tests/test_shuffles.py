@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from drillscope.jobs import quality
+from drillscope.jobs import quality, trends
 from drillscope.operators import summary as summary_ops
 from drillscope.plans import pipelines
 from drillscope.sources import tables
@@ -60,3 +60,7 @@ def test_split_reads_one_row_per_name_id_and_subject(spark):
     split = pipelines.per_learner_split(groups).collect()
     assert split == pipelines.per_learner_split(pipelines.organize_rows(attempts)).collect()
     assert [(r["name"], r["n_rows"], r["subjects"]) for r in split] == [("試験 二郎", 4, 1)]
+
+
+def test_copy_audit_compares_only_copies_and_originals(spark, sf_small):
+    assert "LeftSemi" in _plan(trends.copy_file_audit(spark, sf_small))

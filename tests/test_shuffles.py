@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from drillscope.jobs import quality, trends
+from drillscope.jobs import integration, quality, trends
 from drillscope.operators import summary as summary_ops
 from drillscope.plans import pipelines
 from drillscope.sources import tables
@@ -31,6 +31,7 @@ def _before_shuffle(plan: str) -> str:
 GROUPING = [
     quality.dedupe_attempts,
     quality.duplicate_sources,
+    integration.first_name_per_id,
 ]
 
 

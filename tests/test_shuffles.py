@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from drillscope.jobs import integration, quality, trends
+from drillscope.jobs import integration, quality, review, trends
 from drillscope.operators import summary as summary_ops
 from drillscope.plans import pipelines
 from drillscope.sources import tables
@@ -32,6 +32,7 @@ GROUPING = [
     quality.dedupe_attempts,
     quality.duplicate_sources,
     integration.first_name_per_id,
+    review.time_of_day_effect,
 ]
 
 

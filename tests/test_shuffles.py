@@ -33,6 +33,7 @@ GROUPING = [
     quality.duplicate_sources,
     integration.first_name_per_id,
     review.time_of_day_effect,
+    quality.study_hour_profile,
 ]
 
 

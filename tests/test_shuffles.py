@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from drillscope.jobs import integration, quality, review, trends
+from drillscope.jobs import integration, matrices, quality, review, trends
 from drillscope.operators import summary as summary_ops
 from drillscope.plans import pipelines
 from drillscope.sources import tables
@@ -34,6 +34,7 @@ GROUPING = [
     integration.first_name_per_id,
     review.time_of_day_effect,
     quality.study_hour_profile,
+    matrices.matrix_subject,
 ]
 
 

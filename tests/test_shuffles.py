@@ -35,6 +35,7 @@ GROUPING = [
     review.time_of_day_effect,
     quality.study_hour_profile,
     matrices.matrix_subject,
+    integration.organize_learners,
 ]
 
 

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from drillscope.jobs import integration, matrices, quality, review, trends
+from drillscope.jobs import integration, matrices, quality, review, summary, trends
 from drillscope.operators import summary as summary_ops
 from drillscope.plans import pipelines
 from drillscope.sources import tables
@@ -36,6 +36,7 @@ GROUPING = [
     quality.study_hour_profile,
     matrices.matrix_subject,
     integration.organize_learners,
+    summary.stage_counts,
 ]
 
 

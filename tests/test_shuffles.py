@@ -37,6 +37,7 @@ GROUPING = [
     matrices.matrix_subject,
     integration.organize_learners,
     summary.stage_counts,
+    review.repeat_attempt_gain,
 ]
 
 

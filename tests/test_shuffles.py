@@ -38,6 +38,7 @@ GROUPING = [
     integration.organize_learners,
     summary.stage_counts,
     review.repeat_attempt_gain,
+    summary.bottom_learners,
 ]
 
 

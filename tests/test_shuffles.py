@@ -39,6 +39,7 @@ GROUPING = [
     summary.stage_counts,
     review.repeat_attempt_gain,
     summary.bottom_learners,
+    summary.cohort_extremes,
 ]
 
 

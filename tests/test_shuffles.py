@@ -40,6 +40,7 @@ GROUPING = [
     review.repeat_attempt_gain,
     summary.bottom_learners,
     summary.cohort_extremes,
+    summary.cohort_stats,
 ]
 
 

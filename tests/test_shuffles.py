@@ -41,6 +41,7 @@ GROUPING = [
     summary.bottom_learners,
     summary.cohort_extremes,
     summary.cohort_stats,
+    summary.learner_subject_stats,
 ]
 
 

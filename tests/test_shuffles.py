@@ -42,6 +42,7 @@ GROUPING = [
     summary.cohort_extremes,
     summary.cohort_stats,
     summary.learner_subject_stats,
+    summary.learner_summary,
 ]
 
 

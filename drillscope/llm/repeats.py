@@ -150,7 +150,7 @@ def _cut_runs(length: int):
             row, start, new, n, bucket = (np.concatenate([a[keep], b]) for a, b in (
                 (row, row[own]), (start, one), (new, single), (n, np.ones(len(own), np.int64)),
                 (bucket, _string_hashes(text, offsets[row[own]] + one, length))))
-        data = memoryview(text)
+        data = text.tobytes()  # pyarrow never frees the slices of a memoryview that it is given
         first = offsets[row] + start
         return pa.record_batch({
             "bucket": np.where(new, bucket, row), "doc": doc[row], "start": start, "n": n,

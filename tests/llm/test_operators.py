@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 import zlib
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from drillscope.llm import repeats
 from drillscope.llm.contamination import find_leaks, greedy_tiles
 from drillscope.llm.packing import pack, packing_patterns, token_pieces
 from drillscope.llm.quality import score_quality
@@ -192,3 +194,23 @@ def test_classifiers_learn_held_out_labels(spark):
     held = [(i, bad) for i, _, bad in rows if i % 3 == 0]
     assert np.mean([judged[i].toxic == bad for i, bad in held]) > 0.95 and np.mean([(scores[i] < 0.5) == bad for i, bad in held]) > 0.95
     assert not judged[600].toxic and 0 <= scores[600] == scores[601] <= 1
+
+
+def _runs_to_cut(texts: list[str]) -> pa.RecordBatch:
+    """Texts with all their runs, as if every bucket were shared."""
+    column = pa.array(texts)
+    bucket, row, start, n = repeats._runs(*repeats.utf8_buffer(column), 100)
+    runs = [[{"at": int(s) << repeats.RUN_BITS | int(k), "bucket": int(b >> np.uint64(16)), "large": False}
+             for b, r, s, k in zip(bucket, row, start, n) if r == i] for i in range(len(texts))]
+    return pa.record_batch({"doc": pa.array(range(len(texts)), pa.int64()), "text": column, "runs": runs})
+
+
+def test_cutting_runs_leaves_no_memory_behind():
+    rng = random.Random(5)
+    batch = _runs_to_cut(["".join(rng.choices("abcdefgh ", k=4000)) for _ in range(20)])
+    cut = repeats._cut_runs(100)
+    rows = sum(len(b) for b in cut([batch]))
+    before = sys.getallocatedblocks()
+    for _ in range(10):
+        list(cut([batch]))
+    assert rows > 1000 and sys.getallocatedblocks() - before < rows

@@ -132,9 +132,13 @@ def _cut_runs(length: int):
         if len(order):  # a repeated row is not a repeat of its text
             order = order[np.concatenate([[True], (doc[row[order[1:]]] != doc[row[order[:-1]]]) | (start[order[1:]] != start[order[:-1]])])]
         row, start, n, bucket, large = (x[order] for x in (row, start, n, bucket, large))
-        run, nth = _strings(n)
-        first = ~_repeated(text, (offsets[row] + start)[run] + nth, length)
-        new = np.bincount(run[first], minlength=len(n)) > 0
+        # Equal strings share a bucket, so runs that are alone in theirs repeat nothing here.
+        _, own, met = np.unique(bucket, return_inverse=True, return_counts=True)
+        several = np.flatnonzero(met[own] > 1)
+        run, nth = _strings(n[several])
+        first = ~_repeated(text, (offsets[row] + start)[several][run] + nth, length)
+        new = np.ones(len(n), bool)
+        new[several] = np.bincount(run[first], minlength=len(several)) > 0
         if len(row):  # neighbouring runs that are known to repeat go on as one
             on = np.concatenate([[False], ~new[1:] & ~new[:-1] & (row[1:] == row[:-1]) & (start[1:] == start[:-1] + n[:-1])])
             head = np.flatnonzero(~on)

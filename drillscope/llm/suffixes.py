@@ -10,18 +10,22 @@ SHALLOW = 16
 
 def _characters(text: np.ndarray, width: int) -> np.ndarray:
     """At every position the next ``width`` bytes as one big-endian number; zeros follow the text."""
-    return np.ndarray(len(text) + 1, f">u{width}", np.concatenate([text, np.zeros(width, np.uint8)]), strides=(1,))
+    at_all = np.ndarray(len(text) + 1, f">u{width}", np.concatenate([text, np.zeros(width, np.uint8)]), strides=(1,))
+    return at_all.astype(f"u{width}")  # aligned and in the machine's own byte order, as they are read many times
 
 
 class _Order:
-    """Sorted places of suffixes; ``live`` are those that still tie with another, in groups of ties."""
+    """Sorted places of suffixes; ``live`` are those that still tie with another, in groups of ties.
+
+    ``depth`` is the number of bytes that the members of a group are known to share.
+    """
 
     def __init__(self, n: int):
         self.order, self.group = np.arange(n), np.zeros(n, np.int64)
-        self.live, self.ties, self.place = self.order.copy(), self.group.copy(), self.order.copy()
+        self.live, self.ties, self.place, self.depth = self.order.copy(), self.group.copy(), self.order.copy(), self.group.copy()
 
-    def partition(self, keys: np.ndarray) -> None:
-        """Sort every group of ties by 32-bit keys and go on with the ties that are left."""
+    def partition(self, keys: np.ndarray, at: np.ndarray | int) -> None:
+        """Sort every group of ties by the 32-bit keys that stand ``at`` bytes in and go on with the ties that are left."""
         joint = (self.ties.astype(np.uint64) << np.uint64(32)) | keys.astype(np.uint64)
         by = np.argsort(joint)
         joint, live = joint[by], self.live[by]
@@ -30,10 +34,11 @@ class _Order:
         self.order[self.place] = live
         self.group[self.place] = self.place[new][ties]
         tied = ~(new & np.append(new[1:], True))
+        self.depth = np.broadcast_to(at + 4, len(tied))[tied]  # the same throughout a group, which keeps its places
         self.live, self.ties, self.place = live[tied], ties[tied], self.place[tied]
 
     def close(self, done: np.ndarray) -> None:
-        self.live, self.ties, self.place = self.live[~done], self.ties[~done], self.place[~done]
+        self.live, self.ties, self.place, self.depth = (x[~done] for x in (self.live, self.ties, self.place, self.depth))
 
 
 def deep_shallow_sort(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +53,7 @@ def deep_shallow_sort(text: np.ndarray, starts: np.ndarray, length: int) -> tupl
     part: the groups left have long common prefixes. Each is a node of a blind
     trie: comparing its members with one of them gives the first character at
     which any differs, what lies before is skipped, and the node branches there.
+    A node is compared only from where its parent branched.
     """
     sort = _Order(len(starts))
     if not len(starts):
@@ -55,21 +61,23 @@ def deep_shallow_sort(text: np.ndarray, starts: np.ndarray, length: int) -> tupl
     four, eight = _characters(text, 4), _characters(text, 8)
     for depth in range(0, SHALLOW, 4):
         if len(sort.live):
-            sort.partition(four[starts[sort.live] + depth])
+            sort.partition(four[starts[sort.live] + depth], depth)
     while len(sort.live):
         heads = np.flatnonzero(np.concatenate([[True], sort.ties[1:] != sort.ties[:-1]]))
         sizes = np.diff(np.append(heads, len(sort.live)))
         own, leader = starts[sort.live], starts[np.repeat(sort.live[heads], sizes)]
         common = np.full(len(own), length)
         equal = np.flatnonzero(own != leader)
-        for at in (*range(SHALLOW, length - 8, 8), length - 8):
+        at = np.minimum(sort.depth[equal], length - 8)
+        while len(equal):
             differ = eight[own[equal] + at] ^ eight[leader[equal] + at]
             split = differ != 0
-            common[equal[split]] = np.where(differ[split] >> np.uint64(32), at, at + 4)
-            equal = equal[~split]
+            common[equal[split]] = np.where(differ[split] >> np.uint64(32), at[split], at[split] + 4)
+            on = ~split & (at < length - 8)
+            equal, at = equal[on], np.minimum(at[on] + 8, length - 8)
         branch = np.repeat(np.minimum.reduceat(common, heads), sizes)
         sort.close(branch == length)
         if len(sort.live):
             at = branch[branch < length]
-            sort.partition(four[starts[sort.live] + at])
+            sort.partition(four[starts[sort.live] + at], at)
     return sort.order, sort.group

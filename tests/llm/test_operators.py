@@ -214,3 +214,14 @@ def test_cutting_runs_leaves_no_memory_behind():
     for _ in range(10):
         list(cut([batch]))
     assert rows > 1000 and sys.getallocatedblocks() - before < rows
+
+
+def test_only_runs_that_meet_in_a_bucket_are_sorted_before_they_are_sent(monkeypatch):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefgh ", k=600)) for _ in range(8)]
+    sizes = []
+    monkeypatch.setattr(repeats, "_repeated", lambda text, starts, length, own=repeats._repeated: sizes.append(len(starts)) or own(text, starts, length))
+    for batch, most in ((_runs_to_cut(texts), 0), (_runs_to_cut([*texts, texts[3]]), 2 * 501)):
+        sizes.clear()
+        list(repeats._cut_runs(100)([batch]))
+        assert sum(sizes) == most

@@ -55,6 +55,8 @@ _PARSED_TYPES = {"file_id": pa.int64(), "kind": pa.string(), "encoding": pa.stri
                  "n_lines": pa.int64(), "line_no": pa.int64(), **dict.fromkeys(ATTEMPT_SOURCE_COLUMNS, pa.string())}
 # Lines handed on at a time.
 LINES = 10_000
+# So many paths are sent to every task; for more, the landed rows are shuffled by path.
+FEW_PATHS = 100_000
 # Folder under which a batch of exports lies; landed paths begin below it.
 EXPORTS_FOLDER = "exports/"
 
@@ -173,9 +175,15 @@ def merge_new_exports(attempts: DataFrame, export_files: DataFrame, parsed: Data
 
     A file path that landed before is replaced wholly, also by a file without
     data lines; files that fail to parse change nothing. Rerunning the same batch gives the same table.
+
+    Most files of a batch are new, however large it is. The few that landed before are found by path
+    alone, so that the landed rows need not be shuffled to leave theirs out.
     """
     parsed = parsed if parsed is not None else materialize(parse_exports(export_files))
     loaded = parsed.where((F.col("kind") == "file") & (F.col("status") == "loaded")).select("file_id")
-    replaced = export_files.select("file_id", landed_path().alias("source_file")).join(loaded, "file_id", "left_semi")
+    paths = export_files.select("file_id", landed_path().alias("source_file")).join(loaded, "file_id", "left_semi")
+    replaced = materialize(attempts.select("source_file").distinct().join(paths, "source_file", "left_semi"))
+    if replaced.count() <= FEW_PATHS:
+        replaced = F.broadcast(replaced)
     old = attempts.join(replaced, "source_file", "left_anti").select(*ATTEMPT_COLUMNS)
     return old.unionByName(landed_rows(export_files, parsed))

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from drillscope.jobs import integration, matrices, quality, review, summary, trends
+from drillscope.jobs import ingest, integration, matrices, quality, review, summary, trends
 from drillscope.operators import summary as summary_ops
 from drillscope.plans import pipelines
 from drillscope.sources import tables
@@ -76,3 +76,14 @@ def test_split_reads_one_row_per_name_id_and_subject(spark):
 
 def test_copy_audit_compares_only_copies_and_originals(spark, sf_small):
     assert "LeftSemi" in _plan(trends.copy_file_audit(spark, sf_small))
+
+
+def test_merge_leaves_landed_rows_where_they_are(spark, sf_small):
+    # A batch with too many paths for Spark to broadcast them by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(ingest.merge_new_exports(spark, sf_small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = [i for i, line in enumerate(plan.splitlines()) if "FileScan" in line and "drill_attempts" in line]
+    assert len(scan) == 1 and "BroadcastHashJoin" in plan.splitlines()[scan[0] - 1]

@@ -11,10 +11,11 @@ from drillscope.functions.numbers import number_or_zero, rate_raw
 from drillscope.functions.text import id_prefix, name_collapse, name_squash
 from drillscope.jobs import sqlparts as _sql
 from drillscope.jobs.identity import identity_components
-from drillscope.jobs.integration import integrate_by_id, integrate_by_name, organize_learners
-from drillscope.jobs.summary import learner_summary
+from drillscope.jobs.integration import integrate_by_id, integrate_by_name
 from drillscope.operators.cleaning import dedupe_attempts
+from drillscope.operators.summary import learner_summary
 from drillscope.operators.weekly import assign_weeks, study_second
+from drillscope.plans import pipelines
 from drillscope.sources import tables
 from drillscope.sources.tables import ATTEMPT_SOURCE_COLUMNS
 
@@ -117,12 +118,13 @@ def exclusion_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The questions and rate that each of the four batch jobs reports for a learner, side by side."""
     nodes = identity_components(spark, data_dir)
-    outputs = {"by_name": (integrate_by_name, "name"), "by_id": (integrate_by_id, "id"),
-               "organized": (organize_learners, "name"), "summary": (learner_summary, "name")}
+    organized, summarised = pipelines.organize_and_summary_cells(tables.attempts(spark, data_dir), tables.excluded_learners(spark, data_dir))
+    outputs = {"by_name": (integrate_by_name(spark, data_dir), "name"), "by_id": (integrate_by_id(spark, data_dir), "id"),
+               "organized": (pipelines.organize_totals(organized), "name"), "summary": (learner_summary(summarised), "name")}
     rows = None
-    for job, (run, kind) in outputs.items():
+    for job, (output, kind) in outputs.items():
         node = F.col("learner_id") if kind == "id" else name_squash("name")
-        part = run(spark, data_dir).groupBy(node.alias("node")).agg(F.sum("questions").alias("questions"), F.sum("correct").alias("correct"))
+        part = output.groupBy(node.alias("node")).agg(F.sum("questions").alias("questions"), F.sum("correct").alias("correct"))
         part = part.select(F.lit(kind).alias("node_kind"), "node", F.lit(job).alias("job"), "questions", "correct")
         rows = part if rows is None else rows.unionByName(part)
     sums = [F.sum(F.when(F.col("job") == job, F.col(c)).otherwise(0.0)).alias(f"{c}_{job}") for job in outputs for c in ("questions", "correct")]

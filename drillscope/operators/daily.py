@@ -38,20 +38,19 @@ def name_day_cells(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
     and ``bad_dates`` counts every non-null date text that did not parse.
     """
     by = list(by or [])
-    date = parse_date_strict("study_date")
     prepared = rows.select(
         *by,
         name_squash("name").alias("name"),
         "learner_id",
-        date.alias("study_date"),
+        parse_date_strict("study_date").alias("study_date"),
         "subject",
         number_or_zero("questions").alias("questions"),
         number_or_zero("correct").alias("correct"),
-        (F.col("study_date").isNotNull() & date.isNull()).alias("_bad"),
+        F.col("study_date").isNotNull().alias("_dated"),
     )
     return prepared.groupBy(*by, "name", "learner_id", "study_date", "subject").agg(
         F.sum("questions").alias("questions"), F.sum("correct").alias("correct"),
-        F.count(F.lit(1)).alias("n_rows"), F.count_if("_bad").alias("bad_dates"),
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("_dated") & F.col("study_date").isNull()).alias("bad_dates"),
     )
 
 

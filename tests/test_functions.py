@@ -128,3 +128,15 @@ def test_count_format_and_run_stamp(spark):
                   fx.run_stamp(None).alias("now")).first()
     assert (r["c"], r["d"]) == ("12,345", "20260314")
     assert len(r["now"]) == 10
+
+
+def test_dates_parse_as_with_a_pattern(spark):
+    # Every shape of the year, month and day, valid or not, with and without a time.
+    days = [f"{y}/{m}/{d}" for y in ("0000", "0001", "1582", "1900", "2024", "2025", "9999") for m in ("0", "00", "1", "02", "2", "10", "12", "13")
+            for d in ("0", "1", "05", "10", "15", "28", "29", "30", "31", "32")]
+    df = spark.createDataFrame([(d,) for d in days], "d string")
+    want = F.try_to_date("d", "yyyy/M/d")
+    forms = {"strict": fx.parse_date_strict("d"), "slash": fx.parse_date_lenient("d"), "dash": fx.parse_date_lenient(F.replace("d", F.lit("/"), F.lit("-"))),
+             "timed": fx.parse_date_lenient(F.concat("d", F.lit(" 9:05")))}
+    assert df.where(want.isNotNull()).count() > 200
+    assert [form for form, date in forms.items() if df.where(~want.eqNullSafe(date)).count()] == []

@@ -87,3 +87,11 @@ def test_merge_leaves_landed_rows_where_they_are(spark, sf_small):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     scan = [i for i, line in enumerate(plan.splitlines()) if "FileScan" in line and "drill_attempts" in line]
     assert len(scan) == 1 and "BroadcastHashJoin" in plan.splitlines()[scan[0] - 1]
+
+
+def test_reconciliation_finds_distinct_attempts_once(spark, sf_small, monkeypatch):
+    # Two of its four jobs need them, and grouping all attempts is most of their work.
+    calls = []
+    for module in (pipelines, summary_ops):
+        monkeypatch.setattr(module, "dedupe_attempts", lambda *args, own=module.dedupe_attempts, **kw: calls.append(1) or own(*args, **kw))
+    assert review.report_reconciliation(spark, sf_small).count() and len(calls) == 1

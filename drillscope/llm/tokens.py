@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterator
-from itertools import chain, islice
+from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,10 @@ from drillscope.llm.texts import byte_slices, span_hashes, tidy, utf8_buffer
 
 #: Text bytes encoded at a time; a longer text is still encoded whole.
 BLOCK = 1 << 20
-#: Words, and parts of words, remembered by a process before it starts afresh.
-WORDS, PARTS = 500_000, 350_000
+#: Parts of words remembered by a process before it starts afresh.
+PARTS = 500_000
+#: Kinds of characters.
+OTHER, LETTER, MARK, SPACE = range(4)
 
 
 def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -23,30 +25,25 @@ def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
-def _cuts(tokenizer) -> re.Pattern:
-    """Places within a word where the tokenizer always cuts.
+def _kinds(tokenizer) -> np.ndarray:
+    """What each character below U+4000 is to the tokenizer.
 
-    These are before ASCII punctuation (without the apostrophe) that follows a letter or digit, and
-    around a line break between other characters. Some letters change before the text is split, so that
-    they no longer count as letters there; the tokenizer itself is asked after which letters it cuts.
+    A letter here is one that stays in a word with a letter before it and is always cut from punctuation
+    after it. Some letters change before the text is split, so the tokenizer itself is asked.
     """
-    def normal(text: str) -> str:
-        return tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-
-    def pieces(text: str) -> int:
-        return len(tokenizer.pre_tokenizer.pre_tokenize_str(text))
-
-    letters = [c for c in map(chr, range(0x3000)) if c.isalnum() and len(normal(c)) == 1 and normal(c).isalnum() and pieces(normal(f"{c}.")) == 2 == pieces(normal(f"a{c}."))]
-    plain = "".join(letters)
-    return re.compile(rf"(?<=[{plain}])(?=[!-&(-/:-@\[-`{{-~])|(?<=[{plain}!-/:-@\[-`{{-~])(?=\n[{plain}!-/:-@\[-`{{-~])|(?<=[{plain}!-/:-@\[-`{{-~]\n)(?=[{plain}])")
-
-
-class _Codes(dict):
-    """Numbers words in the order in which they are first asked for."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = code = len(self)
-        return code
+    kinds = np.full(0x4000, OTHER, np.uint8)
+    kinds[[i for i in range(len(kinds)) if chr(i).isspace()]] = SPACE
+    kinds[[i for i in range(33, 127) if not chr(i).isalnum()]] = MARK
+    letters = [c for c in map(chr, range(0x3000)) if c.isalnum()]
+    changed = tokenizer.normalizer.normalize_str(".".join(letters)).split(".") if tokenizer.normalizer else letters
+    kept = [(c, n) for c, n in zip(letters, changed) if len(n) == 1 and n.isalnum()]
+    # Eight characters for each letter: it stands at the first place and, after another letter, at the fifth.
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str("".join(f"{n}.\n\na{n}.\n" for _, n in kept))
+    begins = np.zeros(8 * len(kept) + 1, bool)
+    begins[[start for _, (start, _) in pieces]] = True
+    cut = begins[:-1].reshape(-1, 8)
+    kinds[[ord(c) for (c, _), x in zip(kept, cut[:, 1] & ~cut[:, 5] & cut[:, 6]) if x]] = LETTER
+    return kinds
 
 
 class _Ids:
@@ -64,12 +61,14 @@ class _Ids:
 
 
 class WordTokenizer:
-    """Encodes texts word by word and remembers the ids of each word.
+    """Encodes texts in parts of words and remembers the ids of each part.
 
     The tokenizer files this is for split a text before each space that stands between other
     characters, so a word with its leading space gets the same ids wherever it occurs. White space
-    on both sides of a space may be grouped otherwise; such a text is encoded as a whole. A new word
-    is put together from parts without punctuation, which are known more often.
+    on both sides of a space may be grouped otherwise; such a text is encoded as a whole. Words are cut
+    further where the tokenizer always cuts: before ASCII punctuation (without the apostrophe) that
+    follows a letter, and around a line break between other characters. Where the tokenizer drops
+    white space or capitals, parts that differ only in them are one.
     """
 
     def __init__(self, path: str):
@@ -77,62 +76,88 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.cuts = _cuts(self.tokenizer)
-        stop = self._encode([" ."])[0]
+        self.kinds = _kinds(self.tokenizer)
+        self.byte_kinds = np.concatenate([self.kinds[:128], np.full(128, OTHER, np.uint8)])
+        stop, blank, spaced, bare = self._encode([" .", " \n ", " a", "a"])
         self.stop = stop[0] if len(stop) == 1 else -1
-        self.forget_words()
-        self.forget_parts()
-
-    def forget_parts(self) -> None:
-        self.parts, self.part_codes = _Ids(), _Codes()
+        self.drops_space = not blank and spaced == bare
+        self.drops_case = bool(self.tokenizer.normalizer) and self.tokenizer.normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.forget()
 
-    def forget_words(self) -> None:
-        self.words, self.opens, self.ends = _Ids(), np.zeros(0, bool), np.zeros(0, bool)
-        self.hashes, self.codes = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    def forget(self) -> None:
+        self.parts, self.hashes, self.codes = _Ids(), np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_parts(self) -> None:
-        """Encode the parts that are new.
-
-        Those with a leading space and no punctuation are encoded as one text with a full stop
-        between them, which is much cheaper than a text for each.
+    def _byte_kinds(self, data: np.ndarray) -> np.ndarray:
+        """For each byte, the kind of its character."""
+        kind = self.byte_kinds[data]
+        high = np.flatnonzero(data >= 0xC2)
+        for low, top, size in ((0xC0, 0xE0, 2), (0xE0, 0xE4, 3)):
+            lead = high[(data[high] >= low) & (data[high] < top)]
+            code = data[lead].astype(np.int64) - low
+            for i in range(1, size):
+                code = code << 6 | data[lead + i] & 63
+            for i in range(size):
+                kind[lead + i] = self.kinds[code]
+        return kind
+
+    def _split(self, data: np.ndarray, kind: np.ndarray, head: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes to look up, where words start and where parts start; ``head`` marks the starts of texts."""
+        word = head | (data == 32)
+        words = np.flatnonzero(word)
+        mark = np.flatnonzero(kind == MARK)
+        part = word.copy()
+        part[mark[(kind[mark - 1] == LETTER) & (data[mark] != 39)]] = True
+        line = np.flatnonzero(data[1:-1] == 10) + 1
+        inner = np.isin([OTHER, LETTER, MARK, SPACE], [LETTER, MARK])
+        line = line[inner[kind[line - 1]] & inner[kind[line + 1]] & ~head[line] & ~head[line + 1]]
+        part[line] = True
+        part[line[kind[line + 1] == LETTER] + 1] = True
+        # Special tokens stay as they are.
+        special = mark[data[mark] == 60]
+        special = special[data[np.minimum(special + 1, len(data) - 1)] == 124]
+        at = np.unique(np.searchsorted(words, special, "right") - 1)
+        whole = _runs(words[at], np.append(words, len(data))[at + 1] - words[at])
+        part[whole] = word[whole]
+        text = data
+        if self.drops_case:
+            text = np.where((data > 64) & (data < 91), data + 32, data)
+            kept = np.append(whole, np.flatnonzero(data[1:] > 127))  # some accents join a capital or a small letter only
+            text[kept] = data[kept]
+        return text, words, np.flatnonzero(part)
+
+    def _learn(self, text: np.ndarray, kind: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Encode new parts.
+
+        Those that may follow a space are encoded as one text with a full stop between them, which
+        is much cheaper than a text for each.
         """
-        new = list(islice(self.part_codes, len(self.parts.size), None))
-        plain = np.fromiter((p[:1] == " " and p[1:].isalnum() for p in new), bool, len(new))
-        words = [p for p, x in zip(new, plain) if x]
-        found = np.array(self._encode([" .".join(words)])[0], np.uint32)
+        first = start + (text[start] == 32)
+        other = np.concatenate([[0], np.cumsum((kind == SPACE) | (text == 46) | (text == 60))])
+        plain = (other[end] == other[first]) & (end > first) & (self.drops_space | (first > start))
+        size = np.zeros(len(start), np.int64)
+        length = (end - first)[plain]
+        at = np.cumsum(length + 3) - length - 3
+        joined = np.full(int((length + 3).sum()), 32, np.uint8)
+        joined[at + length + 2] = 46
+        joined[_runs(at + 1, length)] = text[_runs(first[plain], length)]
+        found = np.array(self._encode([joined.tobytes().decode()])[0], np.uint32)
         stops = np.flatnonzero(found == self.stop)
-        if len(stops) != len(words) - 1:  # no words, or a tokenizer without such a full stop
+        if len(stops) != len(length):  # a tokenizer without such a full stop
             plain[:], found, stops = False, found[:0], stops[:0]
-        own = self._encode([p for p, x in zip(new, plain) if not x])
-        size, start = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
-        if plain.any():
-            start[plain] = np.concatenate([[0], stops + 1])
-            size[plain] = np.diff(np.concatenate([[-1], stops, [len(found)]])) - 1
+        own = self._encode([text[s:e].tobytes().decode() for s, e in zip(start[~plain].tolist(), end[~plain].tolist())])
+        size[plain] = np.diff(stops, prepend=-1) - 1
         size[~plain] = lengths = np.fromiter(map(len, own), np.int64, len(own))
-        start[~plain] = len(found) + np.cumsum(lengths) - lengths
+        place = np.zeros(len(start), np.int64)
+        place[plain] = stops - size[plain]
+        place[~plain] = len(found) + np.cumsum(lengths) - lengths
         ids = np.concatenate([found, np.fromiter(chain.from_iterable(own), np.uint32, lengths.sum())])
-        self.parts.add(ids[_runs(start, size)], size)
-
-    def _learn(self, hashes: np.ndarray, new: list[str]) -> None:
-        # Special tokens stay whole.
-        cut = [(w,) if w[1:].isalnum() or "<|" in w else self.cuts.split(w) for w in new]
-        count = np.fromiter(map(len, cut), np.int64, len(cut))
-        code = np.fromiter(map(self.part_codes.__getitem__, chain.from_iterable(cut)), np.int64, count.sum())
-        if len(self.part_codes) > len(self.parts.size):
-            self._learn_parts()
-        own = len(self.words.size) + np.arange(len(new))
-        self.words.add(self.parts.found(code), np.add.reduceat(self.parts.size[code], np.cumsum(count) - count))
-        self.opens = np.concatenate([self.opens, np.array([w[1:2].isspace() or w == " " for w in new], bool)])
-        self.ends = np.concatenate([self.ends, np.array([w[-1:].isspace() for w in new], bool)])
-        hashes, codes = np.concatenate([self.hashes, hashes]), np.concatenate([self.codes, own])
-        order = np.argsort(hashes)
-        self.hashes, self.codes = hashes[order], codes[order]
+        self.parts.add(ids[_runs(place, size)], size)
 
     def _known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each word, and whether it is known."""
+        """The number of each part, and whether it is known."""
         if not len(self.hashes):
             return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
@@ -140,32 +165,36 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the n + 1 offsets of the texts among them."""
-        if len(self.words.size) > WORDS:
-            self.forget_words()
-        if len(self.part_codes) > PARTS:
-            self.forget_parts()
+        if len(self.hashes) > PARTS:
+            self.forget()
         data, rows = utf8_buffer(texts)
-        # A word starts with a space or with its text.
-        begins = data == 32
-        begins[rows[:-1][rows[1:] > rows[:-1]]] = True
-        start = np.flatnonzero(begins)
-        end = np.append(start[1:], len(data))[:len(start)]
-        hashes = span_hashes(data, start, end - 1)
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(rows), np.int64)
+        head = np.zeros(len(data) + 1, bool)
+        head[rows] = True
+        kind = self._byte_kinds(data)
+        text, words, start = self._split(data, kind, head[:-1])
+        end = np.append(start[1:], len(data))
+        first = start + ((data[start] == 32) & (end > start + 1)) if self.drops_space else start
+        hashes = span_hashes(text, first, end - 1)
         code, known = self._known(hashes)
         if not known.all():
-            new, first = np.unique(hashes[~known], return_index=True)
-            at = np.flatnonzero(~known)[first]
-            self._learn(new, [data[s:e].tobytes().decode() for s, e in zip(start[at].tolist(), end[at].tolist())])
-            code, _ = self._known(hashes)
-        bounds = np.searchsorted(start, rows)
-        ids = self.words.found(code)
-        offsets = np.concatenate([[0], np.cumsum(self.words.size[code])])[bounds]
+            missing = np.flatnonzero(~known)
+            new, at, again = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            own = len(self.codes) + np.arange(len(new))
+            self._learn(text, kind, first[missing[at]], end[missing[at]])
+            code[missing] = own[again]
+            place = np.searchsorted(self.hashes, new)
+            self.hashes, self.codes = np.insert(self.hashes, place, new), np.insert(self.codes, place, own)
+        ids = self.parts.found(code)
+        offsets = np.concatenate([[0], np.cumsum(self.parts.size[code])])[np.searchsorted(start, rows)]
+        if self.drops_space:
+            return ids, offsets
         # White space before a space, or a text that starts with some: the whole text is encoded as it is.
-        opens = self.opens[code]
-        loose = np.flatnonzero(opens[1:] & self.ends[code[:-1]]) + 1
-        heads = bounds[:-1][bounds[1:] > bounds[:-1]]
-        loose = np.concatenate([loose[~np.isin(loose, heads)], heads[opens[heads]]])
-        whole = np.unique(np.searchsorted(bounds, loose, "right") - 1)
+        space = np.append(kind == SPACE, True)
+        opens = words[space[words] & (space[words + 1] | head[words + 1])]
+        loose = opens[head[opens] | space[opens - 1]]
+        whole = np.unique(np.searchsorted(rows, loose, "right") - 1)
         if len(whole):
             found = [ids[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
             for i, own in zip(whole.tolist(), self._encode(texts.take(pa.array(whole)).to_pylist())):

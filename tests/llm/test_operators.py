@@ -133,6 +133,15 @@ def test_every_character_gets_the_ids_of_the_library(name):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [e.ids for e in want]
 
 
+def test_known_words_are_not_encoded_again(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = WordTokenizer(path)
+    tokenizer.encode(pa.array(["amber birch, cedar.\ndelta"]))
+    monkeypatch.setattr(tokenizer, "_encode", lambda texts: pytest.fail(f"encoded again: {texts}"))
+    text = "Delta, BIRCH.\nCedar amber"
+    assert tokenizer.encode(pa.array([text]))[0].tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_reordered_benchmark_item_is_found(spark):
     item = prose(9, 30).split()
     texts = [" ".join(item[15:] + ["between"] + item[:15]), " ".join(item[:12]), prose(10, 500), "", None, " ".join(item[::-1])]
